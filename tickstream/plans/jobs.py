@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
-from tickstream.operators import movers, prices, ticks
+from tickstream.operators import compaction, features, lake_reports, movers, normalize, prices, ticks
+from tickstream.operators import frames as frames_ops
+from tickstream.schemas import ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
+from tickstream.sources import lake, topic
 from tickstream.sources.tables import read_input, read_table, replace_table
 
 
@@ -95,3 +98,176 @@ def rolling_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     env = _envelopes(spark, data_dir)
     return movers.movers_24h(env, latest_receipt_ms(env))
+
+
+# -- features -----------------------------------------------------------------
+
+def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.tick_features(_envelopes(spark, data_dir))
+
+
+def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the training rows and replace the training feature table with them."""
+    root = session.run_dir(spark, "train_features")
+    replace_table(features.train_features(_envelopes(spark, data_dir)), root)
+    return read_table(spark, root)
+
+
+def infer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the inference rows for the two days before the newest receipt and replace that table."""
+    env = _envelopes(spark, data_dir)
+    root = session.run_dir(spark, "infer_features")
+    replace_table(features.infer_features(env, latest_receipt_ms(env)), root)
+    return read_table(spark, root)
+
+
+def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.label_balance(features.train_features(_envelopes(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    env = _envelopes(spark, data_dir)
+    return features.feature_drift(features.train_features(env), features.infer_features(env, latest_receipt_ms(env)))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rolling_volatility(_envelopes(spark, data_dir))
+
+
+def ewma_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.ewma_prices(_envelopes(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.volume_spikes(_envelopes(spark, data_dir))
+
+
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.price_jumps(_envelopes(spark, data_dir))
+
+
+# -- feed frames --------------------------------------------------------------
+
+def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    return spark.read.schema(FEED_FRAMES).parquet(f"{data_dir.rstrip('/')}/feed_frames.parquet")
+
+
+def ingest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize every captured frame and write the envelope table; returns the table."""
+    root = session.run_dir(spark, "envelopes")
+    replace_table(normalize.ingest_frames(_frames(spark, data_dir)), root)
+    return read_table(spark, root)
+
+
+def quarantine_malformed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send good frames to the envelope table and malformed ones to the quarantine table."""
+    good, bad = normalize.split_frames(_frames(spark, data_dir))
+    root = session.run_dir(spark, "frames")
+    replace_table(good, f"{root}/envelopes")
+    replace_table(bad, f"{root}/quarantine")
+    return read_table(spark, f"{root}/quarantine")
+
+
+def frame_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frames_ops.frame_quality_report(_frames(spark, data_dir))
+
+
+def frame_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frames_ops.frame_throughput(_frames(spark, data_dir))
+
+
+def frame_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.frame_preview(normalize.ingest_frames(_frames(spark, data_dir)))
+
+
+def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records the producer sends: one unkeyed JSON value per frame, in frame order.
+
+    ``tickstream.sources.topic.publish(records, brokers)`` sends them.
+    """
+    env = normalize.ingest_frames(_frames(spark, data_dir))
+    return normalize.encode_envelopes(env).select("frame_seq", "record_key", "record_value").orderBy("frame_seq")
+
+
+# -- topic --------------------------------------------------------------------
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    return spark.read.schema(TOPIC_RECORDS).parquet(f"{data_dir.rstrip('/')}/topic_records.parquet")
+
+
+def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.decode_records(_records(spark, data_dir))
+
+
+def topic_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.topic_redeliveries(_records(spark, data_dir))
+
+
+def dedupe_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.dedupe_records(_records(spark, data_dir))
+
+
+# -- lake ---------------------------------------------------------------------
+
+def _lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    return spark.read.schema(LAKE_FILES).parquet(f"{data_dir.rstrip('/')}/lake_files.parquet")
+
+
+def lake_partition_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.partition_paths(_envelopes(spark, data_dir))
+
+
+def land_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the decoded topic into a new lake folder and read the lake back."""
+    root = session.run_dir(spark, "lake")
+    lake.write_lake(topic.decode_records(_records(spark, data_dir)).drop("record_offset"), root)
+    return lake.landed_envelopes(spark, root)
+
+
+def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every envelope line of the lake; undecodable lines go to a quarantine table."""
+    objects = _lake_files(spark, data_dir)
+    replace_table(lake.undecodable_lines(objects), session.run_dir(spark, "lake_quarantine"))
+    return lake.read_lake(objects)
+
+
+def infer_lake_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's envelope lines read with a schema inferred from the data.
+
+    The lines are staged as text in a run folder and read by Spark's JSON
+    reader with inference; the returned DataFrame's ``schema`` is the
+    inferred envelope schema.
+    """
+    root = session.run_dir(spark, "lake_lines")
+    lake.lake_lines(_lake_files(spark, data_dir)).select(F.col("line").alias("value")).write.text(root)
+    return spark.read.json(root)
+
+
+def reload_envelope_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the envelope table with every decodable line of the lake."""
+    objects = _lake_files(spark, data_dir)
+    root = session.run_dir(spark, "reload")
+    replace_table(lake.undecodable_lines(objects), f"{root}/quarantine")
+    replace_table(lake.read_lake(objects).select(*ENVELOPE_COLUMNS), f"{root}/envelopes")
+    return read_table(spark, f"{root}/envelopes")
+
+
+def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.file_inventory(_lake_files(spark, data_dir))
+
+
+def lake_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.late_files(_lake_files(spark, data_dir))
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = session.run_dir(spark, "compacted")
+    compaction.compact_lake(_lake_files(spark, data_dir), root)
+    return compaction.compacted_records(spark, root)
+
+
+def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.reconcile(_records(spark, data_dir), _lake_files(spark, data_dir))

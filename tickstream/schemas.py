@@ -81,3 +81,10 @@ FLAT_TICK_COLUMNS = [
     "high_24h",
     "low_24h",
 ]
+
+
+def null_tick():
+    """The all-NULL tick that stands for a malformed frame (a struct of NULLs, not a NULL struct)."""
+    from pyspark.sql import functions as F
+
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TICK.fields])
