@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
-from tickstream.operators import compaction, features, lake_reports, movers, normalize, prices, ticks
+from tickstream.operators import activity, candles, compaction, features, lake_reports, market, model, movers, normalize, prices, quality, ticks
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
@@ -271,3 +271,139 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_reports.reconcile(_records(spark, data_dir), _lake_files(spark, data_dir))
+
+
+# -- candles and market statistics ---------------------------------------------
+
+def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.minute_candles(_envelopes(spark, data_dir))
+
+
+def candles_5m(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.candles(_envelopes(spark, data_dir))
+
+
+def minute_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.minute_price_grid(_envelopes(spark, data_dir))
+
+
+def vwap_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.vwap_24h(_envelopes(spark, data_dir))
+
+
+def ticks_with_btc_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candles.ticks_with_btc_price(_envelopes(spark, data_dir))
+
+
+def symbol_base_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.symbol_base_quote(_envelopes(spark, data_dir))
+
+
+def implied_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.implied_cross_rates(_envelopes(spark, data_dir))
+
+
+def same_base_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.same_base_spreads(_envelopes(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.return_correlations(_envelopes(spark, data_dir))
+
+
+def beta_to_btc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.beta_to_btc(_envelopes(spark, data_dir))
+
+
+def co_movement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.shared_dir(spark)
+    return market.co_movement_groups(market.return_correlations(_envelopes(spark, data_dir)))
+
+
+def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.symbol_return_clusters(_envelopes(spark, data_dir))
+
+
+# -- activity, feed health, quality ---------------------------------------------
+
+def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.symbol_universe(_envelopes(spark, data_dir))
+
+
+def symbol_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.symbol_activity_daily(_envelopes(spark, data_dir))
+
+
+def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    env = _envelopes(spark, data_dir)
+    return activity.stale_symbols(env, latest_receipt_ms(env))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.feed_gaps(_envelopes(spark, data_dir))
+
+
+def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.feed_sessions(_envelopes(spark, data_dir))
+
+
+def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.ingest_latency(_envelopes(spark, data_dir))
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_ticks(_envelopes(spark, data_dir))
+
+
+def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_symbols(_envelopes(spark, data_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_latency_quantiles(_envelopes(spark, data_dir))
+
+
+def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.heavy_hitter_symbols(_envelopes(spark, data_dir))
+
+
+def sample_ticks(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of the flat ticks; the same seed and input give the same rows."""
+    return ticks.flat_ticks(_envelopes(spark, data_dir)).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.envelope_quality_report(_envelopes(spark, data_dir))
+
+
+def distinct_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the envelope table without exact repeats and return it."""
+    root = session.run_dir(spark, "distinct_envelopes")
+    replace_table(quality.distinct_envelopes(_envelopes(spark, data_dir)), root)
+    return read_table(spark, root)
+
+
+# -- direction model -------------------------------------------------------------
+
+def _train_and_save(spark: SparkSession, env: DataFrame) -> tuple[str, DataFrame]:
+    train = features.train_features(env)
+    fit, held = model.holdout_split(train)
+    path = session.run_dir(spark, "direction_model")
+    model.save_model(model.fit_direction_model(fit), path)
+    return path, held
+
+
+def direction_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all but the last day of training rows, save the model, score the held-out day."""
+    path, held = _train_and_save(spark, _envelopes(spark, data_dir))
+    return model.score(model.load_model(path), held, ["ts", "symbol", "target"])
+
+
+def direction_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the inference rows with the saved model and write the scores table."""
+    env = _envelopes(spark, data_dir)
+    path, _ = _train_and_save(spark, env)
+    rows = features.infer_features(env, latest_receipt_ms(env))
+    root = session.run_dir(spark, "direction_scores")
+    replace_table(model.score(model.load_model(path), rows, ["ts", "symbol", "close_24h"]), root)
+    return read_table(spark, root)
