@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tickstream import session
 from tickstream.operators import activity, candles, compaction, features, lake_reports, market, model, movers, normalize, prices, quality, ticks
 from tickstream.operators import frames as frames_ops
-from tickstream.schemas import ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
+from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
+from tickstream.streaming import pipeline
+from tickstream.streaming import sources as stream_sources
 from tickstream.sources.tables import read_input, read_table, replace_table
 
 
@@ -407,3 +409,69 @@ def direction_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.run_dir(spark, "direction_scores")
     replace_table(model.score(model.load_model(path), rows, ["ts", "symbol", "close_24h"]), root)
     return read_table(spark, root)
+
+
+# -- streams ------------------------------------------------------------------
+# Each stream job reads the captured table as a file stream, drains it with
+# an available-now trigger, and returns the sink's contents.
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def ingest_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "ingest_stream")
+    frames = stream_sources.table_stream(spark, data_dir, "feed_frames", FEED_FRAMES)
+    _drain(pipeline.ingest_stream(frames, f"{root}/envelopes", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/envelopes")
+
+
+def publish_envelopes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "publish_stream")
+    frames = stream_sources.table_stream(spark, data_dir, "feed_frames", FEED_FRAMES)
+    _drain(pipeline.publish_outbox_stream(frames, f"{root}/outbox", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/outbox")
+
+
+def land_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "land_stream")
+    records = stream_sources.table_stream(spark, data_dir, "topic_records", TOPIC_RECORDS)
+    _drain(pipeline.land_stream(records, f"{root}/lake", f"{root}/checkpoint", trigger={"availableNow": True}))
+    return lake.landed_envelopes(spark, f"{root}/lake")
+
+
+def refresh_envelope_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "refresh_stream")
+    objects = stream_sources.table_stream(spark, data_dir, "lake_files", LAKE_FILES)
+    _drain(pipeline.refresh_stream(objects, f"{root}/envelopes", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/envelopes")
+
+
+def minute_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "minute_prices_stream")
+    env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
+    _drain(pipeline.minute_prices_stream(env, f"{root}/table", f"{root}/checkpoint"))
+    return read_table(spark, f"{root}/table")
+
+
+def top_movers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "top_movers_stream")
+    env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
+    _drain(pipeline.top_movers_stream(env, f"{root}/table", f"{root}/checkpoint"))
+    return read_table(spark, f"{root}/table")
+
+
+def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.configure(spark)
+    root = session.run_dir(spark, "latest_prices")
+    env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
+    _drain(pipeline.latest_price_upsert_stream(env, f"{root}/table", f"{root}/checkpoint"))
+    return pipeline.latest_price_table(read_table(spark, f"{root}/table"))

@@ -52,12 +52,15 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | None = None) -> str:
     """Replace the table's contents with ``df`` in one step; returns the new version's folder.
 
-    An empty ``df`` gives an empty table.  Write errors raise.
+    An empty ``df`` gives an empty table.  Write errors raise.  ``tag`` is
+    appended to the version name (streaming writers record their batch id).
     """
     version = f"{root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    if tag:
+        version += f"-{tag}"
     df.write.format(fmt).mode("errorifexists").save(version)
     return version
 
