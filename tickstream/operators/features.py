@@ -56,7 +56,12 @@ def _label(ret: F.Column, threshold: float) -> F.Column:
 
 def tick_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
     """Every flat tick with its features, the next-row return and the label; nothing filtered."""
-    h = _segmented(flat_ticks_with_keys(envelopes), before=9, after=1, segment_ms=segment_ms)
+    return tick_features_of(flat_ticks_with_keys(envelopes), threshold, segment_ms)
+
+
+def tick_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+    """:func:`tick_features` over flat ticks that carry their ordering keys."""
+    h = _segmented(flat, before=9, after=1, segment_ms=segment_ms)
     w = segment_window("symbol")
     feats = _back_features(h).withColumn(
         "ret_5m_future", safe_log_ratio(F.lead("close_24h").over(w), F.col("close_24h"))
@@ -66,7 +71,12 @@ def tick_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms
 
 def train_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
     """Labelled training rows: complete features and a next-row move beyond the dead band."""
-    feats = tick_features(envelopes, threshold, segment_ms)
+    return train_features_of(flat_ticks_with_keys(envelopes), threshold, segment_ms)
+
+
+def train_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+    """:func:`train_features` over flat ticks that carry their ordering keys."""
+    feats = tick_features_of(flat, threshold, segment_ms)
     complete = F.col("ret_5m_future").isNotNull()
     for c in ("ret_5m_back", "sma_3", "sma_10", "vol_chg"):
         complete = complete & F.col(c).isNotNull()
@@ -202,3 +212,20 @@ def feature_drift(train: DataFrame, infer: DataFrame) -> DataFrame:
         "infer_std",
         F.when(F.col("train_std") != 0, (F.col("infer_mean") - F.col("train_mean")) / F.col("train_std")).alias("shift"),
     )
+
+
+def merge_train_features(current: DataFrame, old_envelopes: DataFrame, new_envelopes: DataFrame,
+                         threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+    """The training table after new envelopes arrive, equal to a rebuild over old and new together.
+
+    New ticks can add a next row to an old row, slot in between old rows or
+    change moving averages after them, but only within their own symbol.
+    Rows of symbols without new ticks are kept as they are; only the
+    symbols that received ticks are recomputed.
+    """
+    new_flat = flat_ticks_with_keys(new_envelopes)
+    touched = new_flat.select("symbol").distinct()
+    old_flat = flat_ticks_with_keys(old_envelopes).join(touched, "symbol", "left_semi")
+    recomputed = train_features_of(old_flat.unionByName(new_flat), threshold, segment_ms)
+    kept = current.join(touched, "symbol", "left_anti")
+    return kept.select(*TRAIN_COLUMNS).unionByName(recomputed)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
+from tickstream.plans import cycle
 from tickstream.operators import activity, candles, compaction, features, lake_reports, market, model, movers, normalize, prices, quality, ticks
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
@@ -475,3 +476,24 @@ def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
     _drain(pipeline.latest_price_upsert_stream(env, f"{root}/table", f"{root}/checkpoint"))
     return pipeline.latest_price_table(read_table(spark, f"{root}/table"))
+
+
+# -- incremental and scheduled maintenance ------------------------------------------
+
+def merge_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the training table from all but the last day of receipts, then merge in the rest."""
+    env = _envelopes(spark, data_dir)
+    cut = latest_receipt_ms(env) - 86_400_000
+    old = env.where(F.col("t_ms") < cut)
+    new = env.where(~(F.col("t_ms") < cut) | F.col("t_ms").isNull())
+    root = session.run_dir(spark, "train_merge")
+    replace_table(features.train_features(old), root)
+    merged = features.merge_train_features(read_table(spark, root), old, new)
+    replace_table(merged, root)
+    return read_table(spark, root)
+
+
+def refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled cycle over the captured lake listing; returns the new rankings."""
+    tables = cycle.CycleTables(session.run_dir(spark, "cycle"))
+    return cycle.run_cycle(spark, _lake_files(spark, data_dir), tables)
