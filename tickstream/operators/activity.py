@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.numeric import strict_double
 from tickstream.functions.timebuckets import MINUTE_MS, utc_day
 from tickstream.operators.candles import timed_flat_ticks
-from tickstream.operators.ticks import explode_ticks
+from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, TICKS_CTE, explode_ticks
 
 
 def symbol_universe(envelopes: DataFrame) -> DataFrame:
@@ -148,3 +148,47 @@ def heavy_hitter_symbols(envelopes: DataFrame, share: float = 0.01) -> DataFrame
     counts = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("_c"))
     with_total = counts.withColumn("_n", F.sum("_c").over(Window.partitionBy()))
     return with_total.where(F.col("_c") >= F.col("_n") * share).select("symbol", F.col("_c").cast("double").alias("ticks_est"))
+
+
+SYMBOL_UNIVERSE_SQL = "WITH " + TICKS_CTE + """
+SELECT tk.symbol AS symbol, epoch_ms(min(t_ms)) AS first_seen, epoch_ms(max(t_ms)) AS last_seen,
+       count(*) AS n_ticks, count(CAST(tk.close AS DOUBLE)) AS n_priced
+FROM ticks WHERE tk.symbol IS NOT NULL GROUP BY 1"""
+
+SYMBOL_ACTIVITY_DAILY_SQL = "WITH " + TICKS_CTE + """
+SELECT tk.symbol AS symbol, CAST(epoch_ms(t_ms) AS DATE) AS day, count(*) AS n_ticks,
+       count(CAST(tk.close AS DOUBLE)) AS n_priced, min(CAST(tk.close AS DOUBLE)) AS min_close,
+       max(CAST(tk.close AS DOUBLE)) AS max_close
+FROM ticks WHERE tk.symbol IS NOT NULL AND t_ms IS NOT NULL GROUP BY 1, 2"""
+
+STALE_SYMBOLS_SQL = "WITH " + TICKS_CTE + f""",
+last AS (SELECT tk.symbol AS symbol, max(t_ms) AS l FROM ticks
+         WHERE tk.symbol IS NOT NULL AND t_ms <= {AS_OF_SQL} GROUP BY 1)
+SELECT symbol, epoch_ms(l) AS last_seen, ({AS_OF_SQL} - l) / 60000.0 AS minutes_silent
+FROM last WHERE l < {AS_OF_SQL} - 1800000"""
+
+FEED_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT t_ms FROM ticker_envelopes WHERE t_ms IS NOT NULL),
+p AS (SELECT t_ms, lag(t_ms) OVER (ORDER BY t_ms) AS prev FROM d)
+SELECT epoch_ms(prev) AS gap_start, epoch_ms(t_ms) AS gap_end, (t_ms - prev) / 1000.0 AS gap_seconds
+FROM p WHERE t_ms - prev > 60000"""
+
+FEED_SESSIONS_SQL = """
+WITH e AS (SELECT t_ms, coalesce(len(payload), 0) AS n FROM ticker_envelopes WHERE t_ms IS NOT NULL),
+p AS (SELECT *, CASE WHEN lag(t_ms) OVER (ORDER BY t_ms) IS NULL OR t_ms - lag(t_ms) OVER (ORDER BY t_ms) > 60000
+                     THEN 1 ELSE 0 END AS new_session FROM e),
+s AS (SELECT *, sum(new_session) OVER (ORDER BY t_ms ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM p)
+SELECT epoch_ms(min(t_ms)) AS session_start, epoch_ms(max(t_ms)) AS session_end, count(*) AS envelopes, sum(n) AS ticks
+FROM s GROUP BY sid"""
+
+INGEST_LATENCY_SQL = "WITH " + FLAT_CTE + """,
+l AS (SELECT symbol, t_ms - ts_ms AS latency_ms FROM flat WHERE ts_ms IS NOT NULL AND t_ms IS NOT NULL)
+SELECT symbol, count(*) AS n_ticks,
+       CAST(quantile_disc(latency_ms, 0.5) AS BIGINT) AS p50_ms,
+       CAST(quantile_disc(latency_ms, 0.99) AS BIGINT) AS p99_ms,
+       max(latency_ms) AS max_ms
+FROM l GROUP BY symbol"""
+
+LATE_TICKS_SQL = "WITH " + FLAT_CTE + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, t_ms, pos, t_ms - ts_ms AS latency_ms
+FROM flat WHERE ts_ms IS NOT NULL AND t_ms - ts_ms > 60000"""

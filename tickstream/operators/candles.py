@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.timebuckets import MINUTE_MS, floor_ms, utc_day
-from tickstream.operators.ticks import FLAT_ORDER, flat_ticks_with_keys
+from tickstream.operators.ticks import FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
 
 
 def timed_flat_ticks(envelopes: DataFrame) -> DataFrame:
@@ -127,3 +127,28 @@ def ticks_with_btc_price(envelopes: DataFrame, reference: str = "BTCUSDT", bucke
     return out.select("ts", "symbol", "t_ms", "pos", "close_24h", F.col("_m.btc_close").alias("btc_close"), F.col("_m.btc_ts").alias("btc_ts"))
 
 
+
+
+def _candles_sql(width_ms: int, start_name: str) -> str:
+    return "WITH " + FLAT_CTE + f"""
+SELECT symbol, epoch_ms(ts_ms - (((ts_ms % {width_ms}) + {width_ms}) % {width_ms})) AS {start_name},
+       arg_min(close_24h, (ts_ms, t_ms, pos, close_24h)) AS open, max(close_24h) AS high, min(close_24h) AS low,
+       arg_max(close_24h, (ts_ms, t_ms, pos, close_24h)) AS close, count(*) AS n_ticks
+FROM flat WHERE ts_ms IS NOT NULL GROUP BY 1, 2"""
+
+
+MINUTE_CANDLES_SQL = _candles_sql(MINUTE_MS, "minute")
+CANDLES_5M_SQL = _candles_sql(5 * MINUTE_MS, "window_start")
+
+VWAP_24H_SQL = "WITH " + FLAT_CTE + """,
+last AS (
+  SELECT symbol, CAST(epoch_ms(ts_ms) AS DATE) AS day,
+         arg_max(struct_pack(close_24h, quote_volume_24h, base_volume_24h),
+                 (ts_ms, t_ms, pos, close_24h, quote_volume_24h, base_volume_24h)) AS l
+  FROM flat WHERE ts_ms IS NOT NULL GROUP BY 1, 2
+)
+SELECT symbol, day, l.close_24h AS close_24h,
+       CASE WHEN l.base_volume_24h <> 0 THEN l.quote_volume_24h / l.base_volume_24h END AS vwap_24h,
+       CASE WHEN l.base_volume_24h <> 0 AND l.quote_volume_24h <> 0
+            THEN (l.close_24h / (l.quote_volume_24h / l.base_volume_24h) - 1) * 100 END AS premium_pct
+FROM last"""

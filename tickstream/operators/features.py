@@ -23,7 +23,7 @@ from tickstream.functions.numeric import finite, safe_div, safe_log_ratio
 from tickstream.functions.timebuckets import HOUR_MS
 from tickstream.operators.movers import _ms
 from tickstream.operators.ordered import IDX, SEG, drop_halo, segment_window, time_segment, with_halo
-from tickstream.operators.ticks import FLAT_ORDER, flat_ticks_with_keys
+from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
 
 THRESHOLD = 0.0002
 FEATURES = ["close_24h", "base_volume_24h", "quote_volume_24h", "ret_5m_back", "sma_3", "sma_10", "vol_chg"]
@@ -229,3 +229,63 @@ def merge_train_features(current: DataFrame, old_envelopes: DataFrame, new_envel
     recomputed = train_features_of(old_flat.unionByName(new_flat), threshold, segment_ms)
     kept = current.join(touched, "symbol", "left_anti")
     return kept.select(*TRAIN_COLUMNS).unionByName(recomputed)
+
+
+_FEATURE_ORDER_SQL = (
+    "PARTITION BY symbol ORDER BY ts_ms ASC NULLS FIRST, t_ms ASC NULLS FIRST, pos, close_24h, "
+    "quote_volume_24h ASC NULLS FIRST, base_volume_24h ASC NULLS FIRST"
+)
+
+
+def _features_sql(source: str, with_future: bool) -> str:
+    future = f", lead(close_24h) OVER ({_FEATURE_ORDER_SQL}) AS _next" if with_future else ""
+    return f"""
+w AS (
+  SELECT *, lag(close_24h) OVER ({_FEATURE_ORDER_SQL}) AS _prev,
+         lag(quote_volume_24h) OVER ({_FEATURE_ORDER_SQL}) AS _prev_q,
+         avg(close_24h) OVER ({_FEATURE_ORDER_SQL} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS sma_3,
+         avg(close_24h) OVER ({_FEATURE_ORDER_SQL} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sma_10{future}
+  FROM {source}
+),
+f AS (
+  SELECT *,
+    CASE WHEN _prev <> 0 AND close_24h / _prev > 0 AND isfinite(close_24h / _prev) THEN ln(close_24h / _prev) END AS ret_5m_back,
+    CASE WHEN _prev_q <> 0 AND isfinite((quote_volume_24h - _prev_q) / _prev_q) THEN (quote_volume_24h - _prev_q) / _prev_q END AS vol_chg
+    {", CASE WHEN close_24h <> 0 AND _next / close_24h > 0 AND isfinite(_next / close_24h) THEN ln(_next / close_24h) END AS ret_5m_future" if with_future else ""}
+  FROM w
+)"""
+
+
+TICK_FEATURES_SQL = "WITH " + FLAT_CTE + "," + _features_sql("flat", True) + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, close_24h, base_volume_24h, quote_volume_24h, ret_5m_back, sma_3, sma_10, vol_chg,
+       t_ms, pos, ret_5m_future,
+       CASE WHEN ret_5m_future > 0.0002 THEN 'SUBE' WHEN ret_5m_future < -0.0002 THEN 'BAJA' END AS target
+FROM f"""
+
+TRAIN_FEATURES_SQL = "WITH " + FLAT_CTE + "," + _features_sql("flat", True) + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, close_24h, base_volume_24h, quote_volume_24h, ret_5m_back, sma_3, sma_10, vol_chg,
+       CASE WHEN ret_5m_future > 0.0002 THEN 'SUBE' ELSE 'BAJA' END AS target
+FROM f
+WHERE ret_5m_back IS NOT NULL AND sma_3 IS NOT NULL AND sma_10 IS NOT NULL AND vol_chg IS NOT NULL
+  AND ret_5m_future IS NOT NULL AND abs(ret_5m_future) > 0.0002"""
+
+INFER_FEATURES_SQL = "WITH " + FLAT_CTE + f""",
+recent AS (SELECT * FROM flat WHERE ts_ms >= {AS_OF_SQL} - 172800000),""" + _features_sql("recent", False) + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, close_24h, base_volume_24h, quote_volume_24h, ret_5m_back, sma_3, sma_10, vol_chg
+FROM f
+WHERE ret_5m_back IS NOT NULL AND sma_3 IS NOT NULL AND sma_10 IS NOT NULL AND vol_chg IS NOT NULL"""
+
+LABEL_BALANCE_SQL = "WITH train AS (" + TRAIN_FEATURES_SQL + """)
+SELECT symbol, count(*) AS n_rows, count(*) FILTER (WHERE target = 'SUBE') AS n_sube,
+       count(*) FILTER (WHERE target = 'BAJA') AS n_baja,
+       count(*) FILTER (WHERE target = 'SUBE') / count(*) AS share_sube
+FROM train GROUP BY symbol"""
+
+VOLUME_SPIKES_SQL = "WITH " + FLAT_CTE + "," + _features_sql("flat", False) + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, t_ms, pos, quote_volume_24h, vol_chg FROM f WHERE vol_chg > 0.5"""
+
+ROLLING_VOLATILITY_SQL = "WITH " + FLAT_CTE + "," + _features_sql("flat", False) + f"""
+SELECT epoch_ms(ts_ms) AS ts, symbol, t_ms, pos, close_24h,
+       CASE WHEN count(ret_5m_back) OVER ({_FEATURE_ORDER_SQL} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) >= 2
+            THEN stddev_samp(ret_5m_back) OVER ({_FEATURE_ORDER_SQL} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS vol_30
+FROM f"""

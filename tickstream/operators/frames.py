@@ -50,3 +50,9 @@ def frame_throughput(frames: DataFrame, interval_ms: int = 250) -> DataFrame:
             (F.col("frames") / F.lit(interval_ms / 1000.0)).alias("frames_per_sec"),
         )
     )
+
+
+FRAME_THROUGHPUT_SQL = """
+SELECT epoch_ms(received_ms - (((received_ms % 250) + 250) % 250)) AS window_start, count(*) AS frames,
+       count(*) / 0.25 AS frames_per_sec
+FROM feed_frames GROUP BY 1"""

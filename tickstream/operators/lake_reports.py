@@ -108,3 +108,38 @@ def reconcile(records: DataFrame, objects: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return both.withColumn("status", status)
+
+
+TOPIC_REDELIVERY_REPORT_SQL = """
+WITH r AS (SELECT record_offset, append_ts, record_value FROM topic_records WHERE record_value IS NOT NULL),
+f AS (SELECT record_value, min(record_offset) AS first_offset, arg_min(append_ts, record_offset) AS first_ts
+      FROM r GROUP BY record_value)
+SELECT r.record_offset, f.first_offset, r.record_offset - f.first_offset AS offset_gap,
+       epoch_ms(r.append_ts) - epoch_ms(f.first_ts) AS append_delay_ms
+FROM r JOIN f USING (record_value) WHERE r.record_offset > f.first_offset"""
+
+DEDUPE_TOPIC_RECORDS_SQL = """
+SELECT min(record_offset) AS record_offset, arg_min(append_ts, record_offset) AS append_ts,
+       decode(record_value) AS record_value
+FROM topic_records WHERE record_value IS NOT NULL GROUP BY record_value"""
+
+LAKE_PARTITION_PATHS_SQL = """
+SELECT t_ms, strftime(epoch_ms((t_ms - 18000000) - (((t_ms - 18000000) % 300000) + 300000) % 300000), '%Y/%m/%d/%H/%M') AS folder
+FROM ticker_envelopes WHERE t_ms IS NOT NULL"""
+
+LAKE_FILE_INVENTORY_SQL = r"""
+WITH o AS (
+  SELECT regexp_extract(object_path, '^(.*)/[^/]*$', 1) AS folder, object_path, written_ms, body,
+         object_path LIKE '%.json' AS is_json
+  FROM lake_files
+),
+lines AS (
+  SELECT folder, count(*) AS n FROM (
+    SELECT folder, unnest(string_split(body, chr(10))) AS line FROM o WHERE is_json)
+  WHERE regexp_replace(line, '\r$', '') <> '' GROUP BY folder
+)
+SELECT o.folder, count(*) AS objects, count(*) FILTER (WHERE is_json) AS json_objects,
+       count(*) FILTER (WHERE NOT is_json) AS other_objects, coalesce(any_value(lines.n), 0) AS records,
+       sum(octet_length(encode(body))) AS bytes, epoch_ms(min(written_ms)) AS first_written,
+       epoch_ms(max(written_ms)) AS last_written
+FROM o LEFT JOIN lines USING (folder) GROUP BY o.folder"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.numeric import pct_change, strict_double
-from tickstream.operators.ticks import explode_ticks, flat_ticks_with_keys
+from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, TICKS_CTE, explode_ticks, flat_ticks_with_keys
 
 RANKING_COLUMNS = ["symbol", "pct_change", "direction", "rank", "window_ts", "n_events"]
 
@@ -139,3 +139,48 @@ def movers_24h(envelopes: DataFrame, as_of_ms: int, k: int = 10) -> DataFrame:
     )
     ranked = _ranked(changes, "change_pct", k)
     return ranked.select("direction", "rank", "symbol", "change_pct", "last_ts")
+
+
+SYMBOL_WINDOW_STATS_SQL = "WITH " + TICKS_CTE + f"""
+SELECT tk.symbol AS symbol, avg(CAST(tk.close AS DOUBLE)) AS avg_price,
+       arg_max(CAST(tk.close AS DOUBLE), (t_ms, pos)) AS last_price,
+       arg_min(CAST(tk.close AS DOUBLE), (t_ms, pos)) AS first_price,
+       count(*) AS n_events
+FROM ticks WHERE t_ms >= {AS_OF_SQL} - 600000
+GROUP BY 1"""
+
+TOP_MOVERS_SQL = "WITH " + TICKS_CTE + f""",
+stats AS (
+  SELECT tk.symbol AS symbol,
+         arg_max(CAST(tk.close AS DOUBLE), (t_ms, pos)) AS last_price,
+         arg_min(CAST(tk.close AS DOUBLE), (t_ms, pos)) AS first_price,
+         count(*) AS n_events
+  FROM ticks WHERE t_ms >= {AS_OF_SQL} - 600000 GROUP BY 1
+),
+scored AS (
+  SELECT symbol, CASE WHEN first_price <> 0 THEN (last_price - first_price) / first_price * 100 END AS pct_change, n_events
+  FROM stats
+),
+ranked AS (
+  SELECT *, 'up' AS direction, row_number() OVER (ORDER BY pct_change DESC NULLS LAST, symbol ASC NULLS FIRST) AS rank FROM scored
+  UNION ALL
+  SELECT *, 'down' AS direction, row_number() OVER (ORDER BY pct_change ASC NULLS LAST, symbol ASC NULLS FIRST) AS rank FROM scored
+)
+SELECT symbol, pct_change, direction, CAST(rank AS BIGINT) AS rank, epoch_ms({AS_OF_SQL}) AS window_ts, n_events
+FROM ranked WHERE rank <= 5"""
+
+MOVERS_24H_SQL = "WITH " + FLAT_CTE + f""",
+last AS (
+  SELECT symbol, arg_max(struct_pack(close_24h, open_24h, ts_ms), (ts_ms, t_ms, pos, -close_24h)) AS l
+  FROM flat WHERE ts_ms <= {AS_OF_SQL} GROUP BY 1
+),
+scored AS (
+  SELECT symbol, CASE WHEN l.open_24h <> 0 THEN (l.close_24h - l.open_24h) / l.open_24h * 100 END AS change_pct,
+         epoch_ms(l.ts_ms) AS last_ts FROM last
+),
+ranked AS (
+  SELECT *, 'up' AS direction, row_number() OVER (ORDER BY change_pct DESC NULLS LAST, symbol ASC NULLS FIRST) AS rank FROM scored
+  UNION ALL
+  SELECT *, 'down' AS direction, row_number() OVER (ORDER BY change_pct ASC NULLS LAST, symbol ASC NULLS FIRST) AS rank FROM scored
+)
+SELECT direction, CAST(rank AS BIGINT) AS rank, symbol, change_pct, last_ts FROM ranked WHERE rank <= 10"""

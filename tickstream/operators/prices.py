@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.numeric import strict_double
 from tickstream.operators.movers import _ms
-from tickstream.operators.ticks import explode_ticks, typed_ticks
+from tickstream.operators.ticks import AS_OF_SQL, TICKS_CTE, explode_ticks, typed_ticks
 from tickstream.schemas import ENVELOPE_COLUMNS
 
 
@@ -81,3 +81,18 @@ def symbol_minute_stats(envelopes: DataFrame, symbol: str = "BTCUSDT") -> DataFr
         .select("time_bucket", F.lit(symbol).alias("symbol"), "avg_close_price", "avg_volume")
         .orderBy("time_bucket")
     )
+
+
+MINUTE_PRICES_SQL = "WITH " + TICKS_CTE + """
+SELECT date_trunc('minute', epoch_ms(t_ms)) AS time_bucket, tk.symbol AS symbol, avg(CAST(tk.close AS DOUBLE)) AS avg_price
+FROM ticks GROUP BY 1, 2"""
+
+RECENT_MINUTE_PRICES_SQL = "WITH " + TICKS_CTE + f"""
+SELECT date_trunc('minute', epoch_ms(t_ms)) AS time_bucket, tk.symbol AS symbol, avg(CAST(tk.close AS DOUBLE)) AS avg_price
+FROM ticks WHERE t_ms BETWEEN {AS_OF_SQL} - 1800000 AND {AS_OF_SQL}
+GROUP BY 1, 2"""
+
+SYMBOL_MINUTE_STATS_SQL = "WITH " + TICKS_CTE + """
+SELECT date_trunc('minute', epoch_ms(t_ms)) AS time_bucket, 'BTCUSDT' AS symbol,
+       avg(CAST(tk.close AS DOUBLE)) AS avg_close_price, avg(CAST(tk.raw['volume'] AS DOUBLE)) AS avg_volume
+FROM ticks WHERE tk.symbol = 'BTCUSDT' GROUP BY 1"""

@@ -82,3 +82,34 @@ def register_flat_ticks(envelopes: DataFrame, view: str = "flat_ticks") -> DataF
 # receipt, position, and finally the values themselves so that exact repeats
 # are the only ties left.
 FLAT_ORDER = ["ts_ms", "t_ms", "pos", "close_24h", "quote_volume_24h", "base_volume_24h"]
+
+
+# DuckDB statements that state the same results over the captured tables
+# (registered as views under their table names); tests compare the jobs
+# with them.  ``TICKS_CTE`` and ``FLAT_CTE`` are shared WITH-clause parts.
+TICKS_CTE = """
+ticks AS (
+  SELECT t_ms, pos, payload[pos + 1] AS tk
+  FROM (SELECT t_ms, payload, CAST(unnest(generate_series(0, len(payload) - 1)) AS INTEGER) AS pos
+        FROM ticker_envelopes)
+)"""
+
+FLAT_CTE = TICKS_CTE + """,
+flat AS (
+  SELECT t_ms, pos, tk.symbol AS symbol,
+         CASE WHEN CAST(tk.raw['e'] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+              THEN CAST(tk.raw['e'] AS BIGINT) END AS ts_ms,
+         CAST(tk.close AS DOUBLE) AS close_24h,
+         CAST(tk.raw['volume'] AS DOUBLE) AS base_volume_24h,
+         CAST(tk.raw['quantity'] AS DOUBLE) AS quote_volume_24h,
+         CAST(tk.raw['open'] AS DOUBLE) AS open_24h,
+         CAST(tk.raw['high'] AS DOUBLE) AS high_24h,
+         CAST(tk.raw['low'] AS DOUBLE) AS low_24h
+  FROM ticks WHERE tk.symbol IS NOT NULL AND tk.close IS NOT NULL
+)"""
+
+FLAT_TICKS_SQL = "WITH " + FLAT_CTE + """
+SELECT epoch_ms(ts_ms) AS ts, symbol, close_24h, base_volume_24h, quote_volume_24h, open_24h, high_24h, low_24h
+FROM flat"""
+
+AS_OF_SQL = "(SELECT max(t_ms) FROM ticker_envelopes)"
