@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.timebuckets import floor_ms, utc_day
-from tickstream.operators.normalize import classify
+from tickstream.operators.normalize import with_parse
 
 
 def frame_quality_report(frames: DataFrame) -> DataFrame:
     """Per UTC receive day: frames, malformed, empty, replayed, tickers and incomplete tickers."""
-    c = classify(F.col("message"))
+    staged, c = with_parse(frames, "message")
     objects = F.when(c["valid"], c["objects"])
     firsts = frames.groupBy("message").agg(F.min("frame_seq").alias("_first_seq"))
-    marked = frames.join(firsts, "message").select(
+    marked = staged.join(firsts, "message").select(
         utc_day(F.col("received_ms")).alias("day"),
         c["reason"].isNotNull().alias("_malformed"),
         (c["empty"] & c["reason"].isNull()).alias("_empty"),
