@@ -11,9 +11,9 @@ is processed in hour-sized pieces by many tasks.
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tickstream.functions.numeric import finite, safe_div, safe_log_ratio
 from tickstream.functions.timebuckets import HOUR_MS
 from tickstream.operators.movers import _ms
-from tickstream.operators.ordered import IDX, SEG, drop_halo, segment_window, time_segment, with_halo
+from tickstream.operators.ordered import SEG, drop_halo, segment_window, time_segment, with_halo
 from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
 
 THRESHOLD = 0.0002
@@ -138,43 +138,68 @@ def volume_spikes(envelopes: DataFrame, threshold: float = 0.5, segment_ms: int
     return out.where(F.col("vol_chg") > threshold).select("ts", "symbol", "t_ms", "pos", "quote_volume_24h", "vol_chg")
 
 
-EWMA_SCHEMA = T.StructType(
+def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int = HOUR_MS) -> DataFrame:
+    """Exponentially weighted moving average of close per symbol, ``alpha = 2 / (span + 1)``.
+
+    The first row of a symbol starts the average at its close.  The
+    recursion is linear, so it splits exactly over segments of a symbol:
+    each segment computes its own average from zero in pandas, a pass over
+    the one-row-per-segment summary carries the value each segment starts
+    from, and every row adds its decayed share of that carry.  No task ever
+    holds more than one segment of one symbol.
+    """
+    alpha = 2.0 / (span + 1)
+    decay = 1.0 - alpha
+    flat = flat_ticks_with_keys(envelopes).withColumn(SEG, time_segment(F.col("ts_ms"), F.col("t_ms"), segment_ms))
+    cols = ["ts", "symbol", "t_ms", "pos", "close_24h", SEG, *[c for c in FLAT_ORDER if c not in ("t_ms", "pos", "close_24h")]]
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(FLAT_ORDER, na_position="first", kind="stable").reset_index(drop=True)
+        k = np.arange(len(pdf), dtype=np.float64)
+        started = pdf["close_24h"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
+        pdf["_k"] = k.astype(np.int64)
+        pdf["_local"] = started - np.power(decay, k + 1) * pdf["close_24h"].iloc[0]
+        return pdf[["ts", "symbol", "t_ms", "pos", "close_24h", SEG, "_k", "_local"]]
+
+    rows = flat.select(*cols).groupBy("symbol", SEG).applyInPandas(local, _EWMA_LOCAL)
+    summary = rows.groupBy("symbol", SEG).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("_local", "_k").alias("_last"),
+        F.min_by("close_24h", "_k").alias("_first"),
+    )
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(SEG).reset_index(drop=True)
+        out = np.empty(len(pdf))
+        c = float(pdf["_first"].iloc[0])
+        for i, (n, last) in enumerate(zip(pdf["_n"].to_numpy(), pdf["_last"].to_numpy())):
+            out[i] = c
+            c = decay ** int(n) * c + float(last)
+        pdf["_carry"] = out
+        return pdf[["symbol", SEG, "_carry"]]
+
+    carries = summary.groupBy("symbol").applyInPandas(carry, _EWMA_CARRY)
+    joined = rows.join(carries, ["symbol", SEG])
+    ewma = F.pow(F.lit(decay), F.col("_k") + 1) * F.col("_carry") + F.col("_local")
+    return joined.select("ts", "symbol", "t_ms", "pos", "close_24h", ewma.alias("ewma_20"))
+
+
+_EWMA_LOCAL = T.StructType(
     [
         T.StructField("ts", T.TimestampType()),
         T.StructField("symbol", T.StringType()),
         T.StructField("t_ms", T.LongType()),
         T.StructField("pos", T.IntegerType()),
         T.StructField("close_24h", T.DoubleType()),
-        T.StructField("ewma_20", T.DoubleType()),
+        T.StructField(SEG, T.LongType()),
+        T.StructField("_k", T.LongType()),
+        T.StructField("_local", T.DoubleType()),
     ]
 )
 
-
-def ewma_history(span: int, tolerance: float = 1e-18) -> int:
-    """Rows of history after which earlier closes weigh less than ``tolerance``."""
-    alpha = 2.0 / (span + 1)
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha)))
-
-
-def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int = HOUR_MS) -> DataFrame:
-    """Exponentially weighted moving average of close per symbol, ``alpha = 2 / (span + 1)``.
-
-    The first row of a symbol starts the average at its close.  Each segment
-    carries enough earlier rows that the weight of anything older is below
-    1e-18, so the segments reproduce the single running average to double
-    precision; the recursion itself runs vectorized in pandas per segment.
-    """
-    alpha = 2.0 / (span + 1)
-    h = _segmented(flat_ticks_with_keys(envelopes), before=ewma_history(span), after=0, segment_ms=segment_ms)
-    cols = ["ts", "symbol", "t_ms", "pos", "close_24h", IDX, "_halo"]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(IDX, kind="stable")
-        pdf["ewma_20"] = pdf["close_24h"].ewm(alpha=alpha, adjust=False).mean()
-        pdf = pdf[~pdf["_halo"]]
-        return pdf[["ts", "symbol", "t_ms", "pos", "close_24h", "ewma_20"]]
-
-    return h.select(SEG, *cols).groupBy("symbol", SEG).applyInPandas(run, EWMA_SCHEMA)
+_EWMA_CARRY = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField(SEG, T.LongType()), T.StructField("_carry", T.DoubleType())]
+)
 
 
 def label_balance(train: DataFrame) -> DataFrame:
