@@ -6,7 +6,8 @@ exact repeats.  "Previous" and "next" mean adjacent rows in that order; the
 ``5m`` in the return names is historical: it is one row, not five minutes.
 
 All frames are built on :mod:`tickstream.operators.ordered`, so a hot symbol
-is processed in hour-sized pieces by many tasks.
+is processed in time segments by many tasks.  By default the segment width
+is chosen from the data so the busiest segment holds about 250,000 rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from tickstream.functions.numeric import finite, safe_div, safe_log_ratio
 from tickstream.functions.timebuckets import HOUR_MS
 from tickstream.operators.movers import _ms
-from tickstream.operators.ordered import SEG, drop_halo, segment_window, time_segment, with_halo
+from tickstream.operators.ordered import SEG, auto_segment_ms, drop_halo, segment_window, time_segment, with_halo
 from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
 
 THRESHOLD = 0.0002
@@ -32,8 +33,14 @@ TRAIN_COLUMNS = [*FEATURE_COLUMNS, "target"]
 TICK_FEATURE_COLUMNS = [*FEATURE_COLUMNS, "t_ms", "pos", "ret_5m_future", "target"]
 
 
-def _segmented(flat: DataFrame, before: int, after: int, segment_ms: int) -> DataFrame:
-    seg = time_segment(F.col("ts_ms"), F.col("t_ms"), segment_ms)
+def _segment_width(flat: DataFrame, segment_ms: int | None) -> int:
+    if segment_ms is None:
+        return auto_segment_ms(flat, "symbol", F.col("ts_ms"), F.col("t_ms"))
+    return segment_ms
+
+
+def _segmented(flat: DataFrame, before: int, after: int, segment_ms: int | None) -> DataFrame:
+    seg = time_segment(F.col("ts_ms"), F.col("t_ms"), _segment_width(flat, segment_ms))
     return with_halo(flat, "symbol", FLAT_ORDER, seg, before, after)
 
 
@@ -54,12 +61,12 @@ def _label(ret: F.Column, threshold: float) -> F.Column:
     return F.when(ret > threshold, F.lit("SUBE")).when(ret < -threshold, F.lit("BAJA"))
 
 
-def tick_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+def tick_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
     """Every flat tick with its features, the next-row return and the label; nothing filtered."""
     return tick_features_of(flat_ticks_with_keys(envelopes), threshold, segment_ms)
 
 
-def tick_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+def tick_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
     """:func:`tick_features` over flat ticks that carry their ordering keys."""
     h = _segmented(flat, before=9, after=1, segment_ms=segment_ms)
     w = segment_window("symbol")
@@ -69,12 +76,12 @@ def tick_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms:
     return drop_halo(feats.withColumn("target", _label(F.col("ret_5m_future"), threshold))).select(*TICK_FEATURE_COLUMNS)
 
 
-def train_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+def train_features(envelopes: DataFrame, threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
     """Labelled training rows: complete features and a next-row move beyond the dead band."""
     return train_features_of(flat_ticks_with_keys(envelopes), threshold, segment_ms)
 
 
-def train_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+def train_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
     """:func:`train_features` over flat ticks that carry their ordering keys."""
     feats = tick_features_of(flat, threshold, segment_ms)
     complete = F.col("ret_5m_future").isNotNull()
@@ -84,7 +91,7 @@ def train_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms:
 
 
 def infer_features(
-    envelopes: DataFrame, as_of_ms: int, horizon=timedelta(days=2), segment_ms: int = HOUR_MS
+    envelopes: DataFrame, as_of_ms: int, horizon=timedelta(days=2), segment_ms: int | None = None
 ) -> DataFrame:
     """Unlabelled rows from ticks with event time at or after ``as_of - horizon``.
 
@@ -100,7 +107,7 @@ def infer_features(
     return feats.where(complete).select(*FEATURE_COLUMNS)
 
 
-def rolling_volatility(envelopes: DataFrame, rows: int = 30, segment_ms: int = HOUR_MS) -> DataFrame:
+def rolling_volatility(envelopes: DataFrame, rows: int = 30, segment_ms: int | None = None) -> DataFrame:
     """Sample standard deviation of the last ``rows`` tick log returns (this row included)."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=rows, after=0, segment_ms=segment_ms)
     w = segment_window("symbol")
@@ -115,7 +122,7 @@ def rolling_volatility(envelopes: DataFrame, rows: int = 30, segment_ms: int = H
 
 
 def price_jumps(
-    envelopes: DataFrame, rows: int = 30, min_rows: int = 10, z: float = 5.0, segment_ms: int = HOUR_MS
+    envelopes: DataFrame, rows: int = 30, min_rows: int = 10, z: float = 5.0, segment_ms: int | None = None
 ) -> DataFrame:
     """Ticks whose return exceeds ``z`` standard deviations of the previous ``rows`` returns."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=rows + 1, after=0, segment_ms=segment_ms)
@@ -129,7 +136,7 @@ def price_jumps(
     ).select("ts", "symbol", "t_ms", "pos", "close_24h", "ret_5m_back", (F.col("ret_5m_back") / F.col("_sigma")).alias("z_score"))
 
 
-def volume_spikes(envelopes: DataFrame, threshold: float = 0.5, segment_ms: int = HOUR_MS) -> DataFrame:
+def volume_spikes(envelopes: DataFrame, threshold: float = 0.5, segment_ms: int | None = None) -> DataFrame:
     """Ticks whose 24h quote volume rose by more than ``threshold`` (a fraction) over the previous tick."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=1, after=0, segment_ms=segment_ms)
     w = segment_window("symbol")
@@ -138,7 +145,7 @@ def volume_spikes(envelopes: DataFrame, threshold: float = 0.5, segment_ms: int
     return out.where(F.col("vol_chg") > threshold).select("ts", "symbol", "t_ms", "pos", "quote_volume_24h", "vol_chg")
 
 
-def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int = HOUR_MS) -> DataFrame:
+def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = None) -> DataFrame:
     """Exponentially weighted moving average of close per symbol, ``alpha = 2 / (span + 1)``.
 
     The first row of a symbol starts the average at its close.  The
@@ -150,7 +157,8 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int = HOUR_MS)
     """
     alpha = 2.0 / (span + 1)
     decay = 1.0 - alpha
-    flat = flat_ticks_with_keys(envelopes).withColumn(SEG, time_segment(F.col("ts_ms"), F.col("t_ms"), segment_ms))
+    flat = flat_ticks_with_keys(envelopes)
+    flat = flat.withColumn(SEG, time_segment(F.col("ts_ms"), F.col("t_ms"), _segment_width(flat, segment_ms)))
     cols = ["ts", "symbol", "t_ms", "pos", "close_24h", SEG, *[c for c in FLAT_ORDER if c not in ("t_ms", "pos", "close_24h")]]
 
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -240,7 +248,7 @@ def feature_drift(train: DataFrame, infer: DataFrame) -> DataFrame:
 
 
 def merge_train_features(current: DataFrame, old_envelopes: DataFrame, new_envelopes: DataFrame,
-                         threshold: float = THRESHOLD, segment_ms: int = HOUR_MS) -> DataFrame:
+                         threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
     """The training table after new envelopes arrive, equal to a rebuild over old and new together.
 
     New ticks can add a next row to an old row, slot in between old rows or

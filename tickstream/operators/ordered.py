@@ -39,6 +39,31 @@ def time_segment(time_ms: Column, fallback_ms: Column, width_ms: int) -> Column:
     return F.when(time_ms.isNotNull(), real).otherwise(missing).cast("bigint")
 
 
+HOUR_MS = 3_600_000
+TARGET_SEGMENT_ROWS = 250_000
+
+
+def auto_segment_ms(df: DataFrame, key: str, time_ms: Column, fallback_ms: Column,
+                    target_rows: int = TARGET_SEGMENT_ROWS) -> int:
+    """Segment width that puts about ``target_rows`` rows in the busiest segment.
+
+    Counts rows per key and hour (a map-side combined aggregate, one scalar
+    to the driver) and scales the hour by ``target_rows`` over the busiest
+    hour, as a power of two of seconds between one second and about a year.
+    Sparse data gets few wide segments (little halo overhead); a hot key in
+    dense data gets narrow ones.
+    """
+    hour = F.floor(F.coalesce(time_ms, fallback_ms) / F.lit(HOUR_MS))
+    busiest = df.groupBy(key, hour.alias("_h")).count().agg(F.max("count")).first()[0]
+    if not busiest:
+        return HOUR_MS
+    width = HOUR_MS * target_rows / busiest
+    seconds = 1
+    while seconds * 2000 <= width and seconds < (1 << 25):
+        seconds *= 2
+    return seconds * 1000
+
+
 def with_halo(
     df: DataFrame,
     key: str,
