@@ -23,7 +23,16 @@ from pyspark.sql import types as T
 from tickstream.functions.numeric import finite, safe_div, safe_log_ratio
 from tickstream.functions.timebuckets import HOUR_MS
 from tickstream.operators.movers import _ms
-from tickstream.operators.ordered import SEG, auto_segment_ms, drop_halo, segment_window, time_segment, with_halo
+from tickstream.operators.ordered import (
+    SEG,
+    auto_segment_ms,
+    choose_segments,
+    drop_halo,
+    segment_window,
+    single_segment,
+    time_segment,
+    with_halo,
+)
 from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
 
 THRESHOLD = 0.0002
@@ -40,7 +49,11 @@ def _segment_width(flat: DataFrame, segment_ms: int | None) -> int:
 
 
 def _segmented(flat: DataFrame, before: int, after: int, segment_ms: int | None) -> DataFrame:
-    seg = time_segment(F.col("ts_ms"), F.col("t_ms"), _segment_width(flat, segment_ms))
+    if segment_ms is None:
+        segment_ms, whole = choose_segments(flat, "symbol", F.col("ts_ms"), F.col("t_ms"))
+        if whole:
+            return single_segment(flat, "symbol", FLAT_ORDER)
+    seg = time_segment(F.col("ts_ms"), F.col("t_ms"), segment_ms)
     return with_halo(flat, "symbol", FLAT_ORDER, seg, before, after)
 
 
