@@ -152,3 +152,12 @@ SELECT symbol, day, l.close_24h AS close_24h,
        CASE WHEN l.base_volume_24h <> 0 AND l.quote_volume_24h <> 0
             THEN (l.close_24h / (l.quote_volume_24h / l.base_volume_24h) - 1) * 100 END AS premium_pct
 FROM last"""
+
+TICKS_WITH_BTC_PRICE_SQL = "WITH " + FLAT_CTE + """,
+timed AS (SELECT * FROM flat WHERE ts_ms IS NOT NULL),
+btc AS (
+  SELECT ts_ms, arg_max(close_24h, (t_ms, pos, -close_24h)) AS btc_close
+  FROM timed WHERE symbol = 'BTCUSDT' GROUP BY ts_ms
+)
+SELECT epoch_ms(f.ts_ms) AS ts, f.symbol, f.t_ms, f.pos, f.close_24h, b.btc_close, epoch_ms(b.ts_ms) AS btc_ts
+FROM timed f ASOF LEFT JOIN btc b ON f.ts_ms >= b.ts_ms"""

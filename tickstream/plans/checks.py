@@ -6,7 +6,7 @@ run both and compare the rows as multisets.
 
 from __future__ import annotations
 
-from tickstream.operators import activity, candles, features, frames, lake_reports, movers, prices, ticks
+from tickstream.operators import activity, candles, features, frames, lake_reports, market, movers, prices, ticks
 from tickstream.plans import jobs
 
 SQL_CHECKED_JOBS = {
@@ -39,4 +39,7 @@ SQL_CHECKED_JOBS = {
     "lake_partition_paths": (jobs.lake_partition_paths, lake_reports.LAKE_PARTITION_PATHS_SQL),
     "lake_file_inventory": (jobs.lake_file_inventory, lake_reports.LAKE_FILE_INVENTORY_SQL),
     "frame_throughput": (jobs.frame_throughput, frames.FRAME_THROUGHPUT_SQL),
+    "same_base_spreads": (jobs.same_base_spreads, market.SAME_BASE_SPREADS_SQL),
+    "implied_cross_rates": (jobs.implied_cross_rates, market.IMPLIED_CROSS_RATES_SQL),
+    "ticks_with_btc_price": (jobs.ticks_with_btc_price, candles.TICKS_WITH_BTC_PRICE_SQL),
 }
