@@ -119,7 +119,7 @@ def test_ewma_matches_sequential(spark):
     got = ewma_prices(env, segment_ms=600_000).toPandas()
     flat = tick_features(env, segment_ms=1 << 50).select("symbol", "t_ms", "pos", "ts", "close_24h").toPandas()
     assert len(got) == len(flat)
-    # Sequential reference: one pandas pass per symbol in the tick order.
+    # Sequential check: one pandas pass per symbol in the tick order.
     from tickstream.operators.ticks import flat_ticks_with_keys
 
     keys = flat_ticks_with_keys(env).toPandas().sort_values(

@@ -94,17 +94,17 @@ def vwap_24h(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def ticks_with_btc_price(envelopes: DataFrame, reference: str = "BTCUSDT", bucket_ms: int = 3_600_000) -> DataFrame:
-    """As-of join: each tick gets the latest ``reference`` close known at its event time.
+def ticks_with_btc_price(envelopes: DataFrame, anchor: str = "BTCUSDT", bucket_ms: int = 3_600_000) -> DataFrame:
+    """As-of join: each tick gets the latest ``anchor`` close known at its event time.
 
     Ticks are split into event-time buckets.  Inside a bucket a window over
-    the bucket's reference and query rows finds the match; a bucket without
-    an earlier reference tick takes the carry, the last reference tick of
+    the bucket's anchor and query rows finds the match; a bucket without
+    an earlier anchor tick takes the carry, the last anchor tick of
     the earlier buckets, computed on a one-row-per-bucket summary.
     """
     flat = timed_flat_ticks(envelopes).withColumn("_b", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
     ref_key = F.struct("ts_ms", "t_ms", "pos", (-F.col("close_24h")).alias("_neg_close"))
-    refs = flat.where(F.col("symbol") == F.lit(reference))
+    refs = flat.where(F.col("symbol") == F.lit(anchor))
     ref_value = F.struct(F.col("close_24h").alias("btc_close"), F.col("ts").alias("btc_ts"))
 
     per_bucket = refs.groupBy("_b").agg(F.max_by(ref_value, ref_key).alias("_last"))
