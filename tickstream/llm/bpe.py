@@ -46,22 +46,37 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = not self.tokenizer.encode(" \n ", add_special_tokens=False).ids
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = normal is not None and normal.normalize_str("A") == "a"
+        self.cuts_stops = split is not None and all(len(split.pre_tokenize_str(x)) == 2 for x in ("a,", "a.", "1,", "1."))
         self.known: dict[str, bytes] = {}
+        self.known_ends: dict[str, tuple[bytes, bytes]] = {}
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
 
     def _split(self, text: str) -> list[str]:
         return text.replace("\n", " ").split(" ") if self.by_word else [text]
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words.  Upper-case words and words with a comma or full stop share the bare word's tokens."""
+        stems = {}
+        for word in words:
+            stem = word.lower() if self.lowers and word.isascii() and "<" not in word else word
+            stop = self.cuts_stops and stem[-1:] in (",", ".") and stem[-2:-1].isalnum() and stem[-2] < "\u0250"
+            stems[word] = (stem[:-1], stem[-1]) if stop else (stem, "")
+        new = list({x for pair in stems.values() for x in pair}.difference(self.known))
+        for i in range(0, len(new), 10_000):
+            some = new[i : i + 10_000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
+        known = self.known
+        known.update([(word, known[stem] + known[stop]) for word, (stem, stop) in stems.items()])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
         split = [self._split(t) for t in texts]
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
+        self._learn(set(itertools.chain.from_iterable(split)).difference(self.known))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if not self.by_word:
             self.known.clear()
@@ -69,13 +84,19 @@ class Encoder:
 
     def encode_with_ends(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text and the character at which each token ends."""
-        ids, ends, start = [], [], 0
+        if len(self.known_ends) > WORDS_REMEMBERED // 4:
+            self.known_ends.clear()
         words = self._split(text)
-        for word, e in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            ids += e.ids
-            ends += [start + end for _, end in e.offsets]
-            start += len(word) + 1
-        return np.array(ids, "<u4"), np.array(ends, "<i8")
+        new = list(set(words).difference(self.known_ends))
+        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.known_ends[word] = array("I", e.ids).tobytes(), array("I", [end for _, end in e.offsets]).tobytes()
+        found = [self.known_ends[w] for w in words]
+        if not self.by_word:
+            self.known_ends.clear()
+        starts = np.cumsum([0, *[len(w) + 1 for w in words[:-1]]])
+        ids = np.frombuffer(b"".join([x for x, _ in found]), "<u4")
+        ends = np.frombuffer(b"".join([x for _, x in found]), "<u4").astype("<i8")
+        return ids, ends + np.repeat(starts, [len(x) // 4 for x, _ in found])
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included."""
