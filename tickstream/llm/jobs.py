@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
-from tickstream.llm import bitplanes, bpe, fingerprints, lines, neighbours, packing, url_filter, warc
+from tickstream.llm import bitplanes, bpe, fingerprints, lines, neighbours, packing, quality, similar, url_filter, warc
 from tickstream.sources.tables import read_input
 
 URL_RULES = [
@@ -42,6 +42,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_pages(_read(spark, data_dir, "pages"), url_filter.rules_table(spark, URL_RULES))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the documents labelled good, and judge all documents by their perplexity."""
+    trusted = _read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.judge_documents(_read(spark, data_dir, "documents"), trusted)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are at least 80 % alike, directly or through others."""
+    return similar.similar_groups(_read(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and read every record back through the index."""
     return warc.archive_pages(_read(spark, data_dir, "pages"))
