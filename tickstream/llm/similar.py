@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SLICE_BYTES = 2_000_000
 # How many common shingles are put last.  The order only affects the speed.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 500_000
 # Larger sets always have more pairs in their prefix than single shingles are worth.
 LARGEST_SMALL_SET = 64
 BLOCK_SHINGLES = 1_000_000
@@ -134,8 +134,8 @@ def _summaries(documents: DataFrame, folder: str) -> DataFrame:
 
     def make(ids, sets):
         found, times = np.unique(np.concatenate(sets), return_counts=True)
-        often = times > 2
-        repeats = [np.repeat(found[often], 1).view("i8").tolist()] + [None] * (len(sets) - 1)
+        often = times > 1
+        repeats = [found[often].view("i8").tolist()] + [None] * (len(sets) - 1)
         return [
             ids,
             pa.array([len(s) for s in sets], pa.int64()),
@@ -180,8 +180,12 @@ def _ordered_prefix(shingles: np.ndarray, n: int, common: np.ndarray, rank: np.n
     return shingles[:n]
 
 
-def index_keys(documents: DataFrame, common: np.ndarray, boundary: int) -> DataFrame:
-    """``key, set_id``: every document's set under the keys that similar sets share with it."""
+def index_keys(documents: DataFrame, common: np.ndarray, boundary: int, largest: int | None = None) -> DataFrame:
+    """``key, set_id``: every document's set under the keys that similar sets share with it.
+
+    Sets of up to ``boundary`` shingles are indexed by pairs.  ``largest`` leaves
+    out larger sets.
+    """
     by_hash = np.argsort(common)
     common, rank = common[by_hash], by_hash
 
@@ -189,6 +193,9 @@ def index_keys(documents: DataFrame, common: np.ndarray, boundary: int) -> DataF
         keys, names = [np.empty(0, "u8")], []
         for s in sets:
             made = []
+            if largest is not None and len(s) > largest:
+                names.append(np.empty(0, "i8"))
+                continue
             if 0 < len(s) <= boundary:
                 p = _ordered_prefix(s, int(prefix_length(len(s), 2)), common, rank)
                 a, b = np.triu_indices(len(p), 1)
@@ -294,13 +301,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     distinct = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     small = distinct.where(F.col("n") <= LARGEST_SMALL_SET)
     sizes = {r["n"]: r["count"] for r in small.groupBy("n").count().collect()}
-    small_docs = documents.join(small.select("doc_id"), "doc_id", "left_semi") if sizes else documents.limit(0)
-    met = index_keys(small_docs, common, 0).distinct().groupBy("key").count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
+    met = index_keys(documents, common, 0, LARGEST_SMALL_SET).distinct().groupBy("key").count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
     keys = index_keys(documents, common, largest_small_set(sizes, float(met or 1.0)))
     # A key matters if it stands next to itself under another set.
     order = Window.partitionBy("key").orderBy("set_id")
     shared = keys.select("key", "set_id", F.lag("set_id").over(order).alias("_a"), F.lead("set_id").over(order).alias("_b"))
-    lists = written(shared.where("_a != set_id OR _b != set_id").select("key", "set_id").distinct(), "lists")
+    entries = shared.where("_a != set_id OR _b != set_id").select("key", "set_id").distinct().join(distinct.select("set_id", "n"), "set_id")
+    # Of these, only sets of about the same size can be similar.
+    by_size = Window.partitionBy("key").orderBy("n", "set_id")
+    near = (F.lag("n").over(by_size) * 100 >= F.col("n") * PERCENT) | (F.col("n") * 100 >= F.lead("n").over(by_size) * PERCENT)
+    lists = written(entries.withColumn("near", near).where("near").select("key", "set_id"), "lists")
 
     wanted = lists.select("set_id").distinct().join(distinct, "set_id").select("doc_id")
     make = lambda ids, sets: [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
