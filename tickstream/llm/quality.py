@@ -96,8 +96,8 @@ def _discounts(counts: DataFrame) -> list[float]:
     seen = {r["n"]: r["count"] for r in counts.where("n BETWEEN 1 AND 4").groupBy("n").count().collect()}
     n = [seen.get(i, 0) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    # Where too few sequences tell, half the usual absolute discount of each count is taken.
-    return [min(float(i), max(0.0, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] and n[i] else i / 2 for i in (1, 2, 3)]
+    # Where too few sequences tell, half of each count is taken; some is always left for unseen symbols.
+    return [min(float(i), max(i / 10, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] and n[i] else i / 2 for i in (1, 2, 3)]
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:

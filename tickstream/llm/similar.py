@@ -245,14 +245,15 @@ def linked_roots(names: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
 
 def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
     """``src, dst`` links within each list of ``assigned`` (``set_id, list``), compared in blocks."""
-    sized = assigned.join(sets, "set_id")
-    blocks = sized.groupBy("list").agg((F.floor(F.sum(F.octet_length("shingles") / 8) / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
+    sizes = assigned.join(sets.select("set_id", "n").distinct(), "set_id")
+    blocks = sizes.groupBy("list").agg((F.floor(F.sum("n") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        sized.join(blocks, "list")
-        .select("list", "set_id", "shingles", own.alias("own"), other.alias("other"))
-        .select("list", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set_id", "shingles")
+        assigned.join(blocks, "list")
+        .select("list", "set_id", own.alias("own"), other.alias("other"))
+        .select("set_id", "list", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .join(sets.select("set_id", "shingles"), "set_id")
     )
 
     def run(batches):
@@ -313,8 +314,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     lists = written(entries.withColumn("near", near).where("near").select("key", "set_id"), "lists")
 
     wanted = lists.select("set_id").distinct().join(distinct, "set_id").select("doc_id")
-    make = lambda ids, sets: [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-    sets = written(_over_sets(documents.join(wanted, "doc_id", "left_semi"), make, "set_id bigint, shingles binary"), "sets")
+    make = lambda ids, sets: [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())]
+    sets = written(_over_sets(documents.join(wanted, "doc_id", "left_semi"), make, "set_id bigint, n bigint, shingles binary"), "sets")
 
     nodes = lists.select(F.col("set_id").alias("node"))
     first = written(_largest_lists(lists), "first")
