@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 # One match per bare JSON number outside string literals.  ``\G`` keeps every
 # match glued to the end of the previous one, so scanning never restarts in
 # the middle of a string; the possessive quantifiers keep long strings from
-# backtracking.  The number grammar is JSON's, so quoting never turns invalid
-# text into valid text (``01`` becomes ``"0""1"``).
+# backtracking.  The number grammar is JSON's, and a number in the place of an
+# object's key stays as it is, so quoting never turns invalid text into valid
+# text (``01`` becomes ``"0""1"``, ``{1:2}`` stays invalid).
 BARE_NUMBER = (
     r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![ \t\n\r]*:)"
 )
 
 # Field added after the value; it is only read back when the value before it

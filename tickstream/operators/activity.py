@@ -57,7 +57,7 @@ def _receipt_buckets(envelopes: DataFrame, width_ms: int) -> DataFrame:
         F.min("t_ms").alias("_first"),
         F.max("t_ms").alias("_last"),
         F.count(F.lit(1)).alias("_envelopes"),
-        F.sum(F.coalesce(F.size("payload"), F.lit(0))).alias("_ticks"),
+        F.sum(F.coalesce(F.array_size("payload"), F.lit(0))).alias("_ticks"),
     )
 
 
@@ -90,7 +90,8 @@ def feed_sessions(envelopes: DataFrame, silence_ms: int = 60_000) -> DataFrame:
 
 
 def _latencies(envelopes: DataFrame) -> DataFrame:
-    flat = timed_flat_ticks(envelopes).where(F.col("t_ms").isNotNull())
+    """Flat ticks with an event time; ``latency_ms`` is NULL where the receive time is missing."""
+    flat = timed_flat_ticks(envelopes)
     return flat.withColumn("latency_ms", F.col("t_ms") - F.col("ts_ms"))
 
 
@@ -104,13 +105,15 @@ def ingest_latency(envelopes: DataFrame, quantiles: tuple[int, ...] = (50, 99))
     lat = _latencies(envelopes)
     counts = lat.groupBy("symbol", "latency_ms").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("symbol").orderBy("latency_ms")
+    known = F.when(F.col("latency_ms").isNotNull(), F.col("_c"))
     cum = counts.select(
         "symbol",
         "latency_ms",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy("symbol")).alias("_n"),
+        F.sum(known).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum(known).over(Window.partitionBy("symbol")).alias("_n"),
+        "_c",
     )
-    aggs = [F.first("_n").alias("n_ticks")]
+    aggs = [F.sum("_c").alias("n_ticks")]
     for q in quantiles:
         reached = F.col("_cum") * 100 >= F.col("_n") * q
         aggs.append(F.min(F.when(reached, F.col("latency_ms"))).alias(f"p{q}_ms"))
@@ -182,7 +185,7 @@ SELECT epoch_ms(min(t_ms)) AS session_start, epoch_ms(max(t_ms)) AS session_end,
 FROM s GROUP BY sid"""
 
 INGEST_LATENCY_SQL = "WITH " + FLAT_CTE + """,
-l AS (SELECT symbol, t_ms - ts_ms AS latency_ms FROM flat WHERE ts_ms IS NOT NULL AND t_ms IS NOT NULL)
+l AS (SELECT symbol, t_ms - ts_ms AS latency_ms FROM flat WHERE ts_ms IS NOT NULL)
 SELECT symbol, count(*) AS n_ticks,
        CAST(quantile_disc(latency_ms, 0.5) AS BIGINT) AS p50_ms,
        CAST(quantile_disc(latency_ms, 0.99) AS BIGINT) AS p99_ms,

@@ -172,7 +172,8 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = N
     decay = 1.0 - alpha
     flat = flat_ticks_with_keys(envelopes)
     flat = flat.withColumn(SEG, time_segment(F.col("ts_ms"), F.col("t_ms"), _segment_width(flat, segment_ms)))
-    cols = ["ts", "symbol", "t_ms", "pos", "close_24h", SEG, *[c for c in FLAT_ORDER if c not in ("t_ms", "pos", "close_24h")]]
+    # Only the event time in milliseconds passes through pandas, whose own timestamps end in 2262.
+    cols = ["ts_ms", "symbol", "t_ms", "pos", "close_24h", SEG, *[c for c in FLAT_ORDER if c not in ("ts_ms", "t_ms", "pos", "close_24h")]]
 
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(FLAT_ORDER, na_position="first", kind="stable").reset_index(drop=True)
@@ -180,7 +181,7 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = N
         started = pdf["close_24h"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
         pdf["_k"] = k.astype(np.int64)
         pdf["_local"] = started - np.power(decay, k + 1) * pdf["close_24h"].iloc[0]
-        return pdf[["ts", "symbol", "t_ms", "pos", "close_24h", SEG, "_k", "_local"]]
+        return pdf[["ts_ms", "symbol", "t_ms", "pos", "close_24h", SEG, "_k", "_local"]]
 
     rows = flat.select(*cols).groupBy("symbol", SEG).applyInPandas(local, _EWMA_LOCAL)
     summary = rows.groupBy("symbol", SEG).agg(
@@ -202,12 +203,12 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = N
     carries = summary.groupBy("symbol").applyInPandas(carry, _EWMA_CARRY)
     joined = rows.join(carries, ["symbol", SEG])
     ewma = F.pow(F.lit(decay), F.col("_k") + 1) * F.col("_carry") + F.col("_local")
-    return joined.select("ts", "symbol", "t_ms", "pos", "close_24h", ewma.alias("ewma_20"))
+    return joined.select(F.timestamp_millis("ts_ms").alias("ts"), "symbol", "t_ms", "pos", "close_24h", ewma.alias("ewma_20"))
 
 
 _EWMA_LOCAL = T.StructType(
     [
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts_ms", T.LongType()),
         T.StructField("symbol", T.StringType()),
         T.StructField("t_ms", T.LongType()),
         T.StructField("pos", T.IntegerType()),

@@ -19,10 +19,10 @@ def frame_quality_report(frames: DataFrame) -> DataFrame:
         c["reason"].isNotNull().alias("_malformed"),
         (c["empty"] & c["reason"].isNull()).alias("_empty"),
         (F.col("frame_seq") > F.col("_first_seq")).alias("_replayed"),
-        F.coalesce(F.size(objects), F.lit(0)).alias("_tickers"),
-        F.coalesce(F.size(F.filter(objects, lambda o: ~F.map_contains_key(o, "s"))), F.lit(0)).alias("_no_s"),
-        F.coalesce(F.size(F.filter(objects, lambda o: ~F.map_contains_key(o, "c"))), F.lit(0)).alias("_no_c"),
-        F.coalesce(F.size(F.filter(objects, lambda o: ~F.map_contains_key(o, "E"))), F.lit(0)).alias("_no_e"),
+        F.coalesce(F.array_size(objects), F.lit(0)).alias("_tickers"),
+        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "s"))), F.lit(0)).alias("_no_s"),
+        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "c"))), F.lit(0)).alias("_no_c"),
+        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "E"))), F.lit(0)).alias("_no_e"),
     )
     def n(flag: str) -> F.Column:
         return F.count(F.when(F.col(flag), 1))

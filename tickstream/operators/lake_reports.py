@@ -71,10 +71,13 @@ FOLDER_IN_PATH = r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})
 
 def late_files(objects: DataFrame, lateness_ms: int = 5 * MINUTE_MS, width_ms: int = 5 * MINUTE_MS,
                offset_ms: int = BOGOTA_OFFSET_MS) -> DataFrame:
-    """Envelope files written more than ``lateness_ms`` after their folder's window closed."""
+    """Envelope files written more than ``lateness_ms`` after their folder's window closed.
+
+    Folders whose name is no date, such as ``2024/13/45``, are left out.
+    """
     path = F.col("object_path")
     part = [F.regexp_extract(path, FOLDER_IN_PATH, i).cast("int") for i in range(1, 6)]
-    day = F.make_date(part[0], part[1], part[2])
+    day = F.try_to_timestamp(F.regexp_extract(path, r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[0-9]{2}/[0-9]{2}/[^/]+$", 1), F.lit("yyyy/MM/dd")).cast("date")
     start_local = F.unix_date(day).cast("bigint") * DAY_MS + part[3] * HOUR_MS + part[4] * MINUTE_MS
     start_ms = start_local - F.lit(offset_ms)
     end_ms = start_ms + F.lit(width_ms)

@@ -40,7 +40,7 @@ def fit_direction_model(train: DataFrame) -> PipelineModel:
     usable = labelled.where(F.greatest(*[F.isnan(c) | F.col(c).isNull() for c in MODEL_INPUTS]) == F.lit(False))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="skip"),
+            VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="error"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )

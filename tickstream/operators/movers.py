@@ -37,24 +37,11 @@ def _stats_aggs(close: Column, key: Column) -> list[Column]:
     ]
 
 
-# Ticks per frame stay far below this, so ``t_ms * TICKS_PER_FRAME + pos``
-# orders ticks like ``(t_ms, pos)`` in one long, which lets first/last run in
-# a hash aggregate instead of a sort aggregate.
-TICKS_PER_FRAME = 1_000_000
-
-
-def tick_order_key() -> Column:
-    """``(t_ms, pos)`` packed into one long; fails on a position beyond the bound."""
-    pos = F.col("pos").cast("long")
-    return F.when(pos < TICKS_PER_FRAME, F.col("t_ms") * F.lit(TICKS_PER_FRAME) + pos).otherwise(
-        F.raise_error(F.lit("frame holds too many ticks for the packed order key")).cast("long")
-    )
-
-
 def window_stats(ticks: DataFrame, group: list[str]) -> DataFrame:
     """Mean, first, last close and tick count per group of ``t_ms, pos, symbol, close`` ticks (``t_ms`` not NULL)."""
     close = strict_double(F.col("close"), "close")
-    key = tick_order_key()
+    # The close settles ties between repeated envelopes, so rankings repeat.
+    key = F.struct("t_ms", "pos", close)
     return ticks.groupBy(*group).agg(F.avg(close).alias("avg_price"), *_stats_aggs(close, key))
 
 

@@ -33,7 +33,7 @@ def envelope_quality_report(envelopes: DataFrame) -> DataFrame:
     )
 
     def count_ticks(pred) -> Column:
-        return F.coalesce(F.size(F.filter("payload", pred)), F.lit(0))
+        return F.coalesce(F.array_size(F.filter("payload", pred)), F.lit(0))
 
     per_env = keyed.select(
         "day",
@@ -42,7 +42,7 @@ def envelope_quality_report(envelopes: DataFrame) -> DataFrame:
         "corrupt_message",
         (F.size("payload") == 0).alias("_empty"),
         F.col("payload").isNull().alias("_null"),
-        F.coalesce(F.size("payload"), F.lit(0)).alias("_ticks"),
+        F.coalesce(F.array_size("payload"), F.lit(0)).alias("_ticks"),
         count_ticks(lambda t: t["symbol"].isNull()).alias("_no_symbol"),
         count_ticks(lambda t: t["close"].isNull()).alias("_no_close"),
         count_ticks(lambda t: t["raw"]["e"].isNull()).alias("_no_e"),
