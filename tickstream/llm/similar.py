@@ -335,10 +335,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links = written(links.unionByName(_compare_lists(second.withColumnRenamed("list2", "list"), sets)), "second-links")
     groups = connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
-    left = written(mixed(open_lists.drop("group").join(groups, "set_id").join(second, "set_id")), "left")
-    a, b = (left.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "group", "list", "list2")]) for side in "ab")
+    sizes = sets.select("set_id", "n").distinct()
+    left = written(mixed(open_lists.drop("group").join(groups, "set_id").join(second, "set_id")).join(sizes, "set_id"), "left")
+    a, b = (left.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "group", "list", "list2", "n")]) for side in "ab")
     apart = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group")) & (F.col("a_list") != F.col("b_list")) & (F.col("a_list2") != F.col("b_list2"))
-    pairs = a.join(b, "key").where(apart).select("a_set_id", "b_set_id").distinct()
+    alike = (F.col("a_n") * 100 >= F.col("b_n") * PERCENT) & (F.col("b_n") * 100 >= F.col("a_n") * PERCENT)
+    pairs = a.join(b, "key").where(apart & alike).select("a_set_id", "b_set_id").distinct()
     return _finish(summaries, nodes, links.unionByName(_compare_pairs(pairs, sets)))
 
 
