@@ -51,6 +51,18 @@ def brute_force_returns(env_rows):
     return rets
 
 
+def test_correlations_do_not_depend_on_blocks(spark):
+    env = minute_envelopes(spark, symbols=[f"C{i}USDT" for i in range(20)])
+    whole, parts = (
+        {(r.symbol_a, r.symbol_b): r for r in df.collect()}
+        for df in (market.return_correlations(env), market.return_correlations(env, block_symbols=4, range_ms=1_200_000))
+    )
+    assert len(whole) == 190 and whole.keys() == parts.keys()
+    for pair, r in whole.items():
+        assert r.n_minutes == parts[pair].n_minutes
+        assert r.correlation == pytest.approx(parts[pair].correlation, abs=1e-9)
+
+
 def test_correlations_and_beta_match_brute_force(spark):
     env = minute_envelopes(spark)
     rets = brute_force_returns(env.collect())

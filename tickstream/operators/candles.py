@@ -77,12 +77,16 @@ def minute_price_grid(envelopes: DataFrame, chunk_minutes: int = 1440) -> DataFr
     return active.unionByName(fill).select("symbol", F.timestamp_millis("minute_ms").alias("minute"), "close", "filled")
 
 
-def vwap_24h(envelopes: DataFrame) -> DataFrame:
-    """Per symbol and UTC day of event time: the day's last close, its 24h VWAP and the premium."""
-    flat = timed_flat_ticks(envelopes)
-    last = flat.groupBy("symbol", utc_day(F.col("ts_ms")).alias("day")).agg(
+def last_ticks_of_day(envelopes: DataFrame) -> DataFrame:
+    """``symbol, day, last``: close and 24h volumes of each symbol's last tick per UTC day of event time."""
+    return timed_flat_ticks(envelopes).groupBy("symbol", utc_day(F.col("ts_ms")).alias("day")).agg(
         F.max_by(F.struct("close_24h", "quote_volume_24h", "base_volume_24h"), F.struct(*FLAT_ORDER)).alias("last")
     )
+
+
+def vwap_24h(envelopes: DataFrame) -> DataFrame:
+    """Per symbol and UTC day of event time: the day's last close, its 24h VWAP and the premium."""
+    last = last_ticks_of_day(envelopes)
     vwap = F.when(F.col("last.base_volume_24h") != 0, F.col("last.quote_volume_24h") / F.col("last.base_volume_24h"))
     return last.select(
         "symbol",
@@ -94,39 +98,32 @@ def vwap_24h(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def ticks_with_btc_price(envelopes: DataFrame, anchor: str = "BTCUSDT", bucket_ms: int = 3_600_000) -> DataFrame:
+def ticks_with_btc_price(envelopes: DataFrame, anchor: str = "BTCUSDT", bucket_ms: int = 600_000) -> DataFrame:
     """As-of join: each tick gets the latest ``anchor`` close known at its event time.
 
-    Ticks are split into event-time buckets.  Inside a bucket a window over
-    the bucket's anchor and query rows finds the match; a bucket without
-    an earlier anchor tick takes the carry, the last anchor tick of
-    the earlier buckets, computed on a one-row-per-bucket summary.
+    The answer depends on the event time alone.  So the ticks are first reduced
+    to their distinct milliseconds, each with the anchor's last close in it.
+    A window per time bucket fills the milliseconds without one; its size is
+    bounded by ``bucket_ms``, not by the feed.  A bucket that starts without an
+    anchor tick takes the last one of the earlier buckets.  Each tick then
+    looks up its own millisecond.
     """
-    flat = timed_flat_ticks(envelopes).withColumn("_b", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
-    ref_key = F.struct("ts_ms", "t_ms", "pos", (-F.col("close_24h")).alias("_neg_close"))
-    refs = flat.where(F.col("symbol") == F.lit(anchor))
-    ref_value = F.struct(F.col("close_24h").alias("btc_close"), F.col("ts").alias("btc_ts"))
-
-    per_bucket = refs.groupBy("_b").agg(F.max_by(ref_value, ref_key).alias("_last"))
-    buckets = flat.select("_b").distinct().join(per_bucket, "_b", "left")
-    carry = buckets.select(
-        "_b",
-        F.last("_last", ignorenulls=True).over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    flat = timed_flat_ticks(envelopes)
+    key = F.struct("t_ms", "pos", (-F.col("close_24h")).alias("_neg_close"))
+    price = F.struct(F.col("close_24h").alias("btc_close"), F.col("ts").alias("btc_ts"))
+    moments = flat.groupBy("ts_ms").agg(F.max_by(price, F.when(F.col("symbol") == anchor, key)).alias("_own")).withColumn(
+        "_b", F.floor(F.col("ts_ms") / F.lit(bucket_ms))
     )
-
-    query = flat.select("_b", "ts", "symbol", "t_ms", "pos", "close_24h", "ts_ms", F.lit(1).alias("_kind"),
-                        F.lit(None).cast("struct<btc_close:double,btc_ts:timestamp>").alias("_ref"))
-    ref_rows = refs.select("_b", "ts", "symbol", "t_ms", "pos", "close_24h", "ts_ms", F.lit(0).alias("_kind"), ref_value.alias("_ref"))
-    w = (
-        Window.partitionBy("_b")
-        .orderBy("ts_ms", "_kind", "t_ms", "pos", F.col("close_24h").desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
+    last = moments.groupBy("_b").agg(F.max_by("_own", F.when(F.col("_own").isNotNull(), F.col("ts_ms"))).alias("_last"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select("_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    so_far = Window.partitionBy("_b").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, 0)
+    known = moments.withColumn("_seen", F.last("_own", ignorenulls=True).over(so_far)).join(carry, "_b").select(
+        "ts_ms", F.coalesce("_seen", "_carry").alias("_m")
+    )
+    return flat.join(known, "ts_ms").select(
+        "ts", "symbol", "t_ms", "pos", "close_24h", F.col("_m.btc_close").alias("btc_close"), F.col("_m.btc_ts").alias("btc_ts")
     )
-    matched = query.unionByName(ref_rows).withColumn("_match", F.last("_ref", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    out = matched.join(carry, "_b", "left").withColumn("_m", F.coalesce("_match", "_carry"))
-    return out.select("ts", "symbol", "t_ms", "pos", "close_24h", F.col("_m.btc_close").alias("btc_close"), F.col("_m.btc_ts").alias("btc_ts"))
-
-
 
 
 def _candles_sql(width_ms: int, start_name: str) -> str:

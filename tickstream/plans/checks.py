@@ -6,7 +6,7 @@ run both and compare the rows as multisets.
 
 from __future__ import annotations
 
-from tickstream.operators import activity, candles, features, frames, lake_reports, market, movers, prices, ticks
+from tickstream.operators import activity, candles, cleaning, features, frames, lake_reports, league, market, movers, prices, ticks
 from tickstream.plans import jobs
 
 SQL_CHECKED_JOBS = {
@@ -41,5 +41,7 @@ SQL_CHECKED_JOBS = {
     "frame_throughput": (jobs.frame_throughput, frames.FRAME_THROUGHPUT_SQL),
     "same_base_spreads": (jobs.same_base_spreads, market.SAME_BASE_SPREADS_SQL),
     "implied_cross_rates": (jobs.implied_cross_rates, market.IMPLIED_CROSS_RATES_SQL),
+    "coin_league_table": (jobs.coin_league_table, league.COIN_LEAGUE_TABLE_SQL),
+    "clean_ticks": (jobs.clean_ticks, cleaning.CLEAN_TICKS_SQL),
     "ticks_with_btc_price": (jobs.ticks_with_btc_price, candles.TICKS_WITH_BTC_PRICE_SQL),
 }

@@ -8,6 +8,7 @@ same contents.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,18 +69,18 @@ def run_cycle(spark: SparkSession, objects: DataFrame, tables: CycleTables, as_o
 
 def cycle_stream(spark: SparkSession, lake_root: str, tables: CycleTables, checkpoint: str,
                  every: str = "5 minutes") -> StreamingQuery:
-    """Run the cycle every ``every`` while new lake objects keep arriving.
+    """Run the cycle over the whole lake every ``every``, whether or not new objects have arrived.
 
-    The lake's file stream is the clock: each micro-batch that brings new
-    objects triggers one full cycle over the whole lake.
+    So rankings move on to an empty window during an outage.  Spark's rate
+    source serves as the clock; its rows are not used.
     """
-    from tickstream.streaming.sources import lake_object_stream
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
-        run_cycle(spark, lake.lake_objects(spark, lake_root), tables)
+        run_cycle(spark, lake.lake_objects(spark, lake_root), tables, int(time.time() * 1000))
 
     return (
-        lake_object_stream(spark, lake_root)
+        spark.readStream.format("rate")
+        .load()
         .writeStream.option("checkpointLocation", checkpoint)
         .trigger(processingTime=every)
         .foreachBatch(cycle)

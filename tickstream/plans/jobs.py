@@ -6,8 +6,9 @@ pipeline runs for their side effects (replacing a table, landing files)
 perform the write into a fresh run folder under the session's shared folder
 and return what they wrote, read back.
 
-Reports that take an ``as_of`` time use the latest receipt in the envelope
-table, i.e. they answer "as of the newest data we have".
+Reports relative to a moment take it as ``as_of_ms``, so a past moment can be
+replayed.  By default it is the latest receipt in the envelope table, i.e. they
+answer "as of the newest data we have".
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickstream import session
 from tickstream.plans import cycle
-from tickstream.operators import activity, candles, compaction, features, lake_reports, market, model, movers, normalize, prices, quality, ticks
+from tickstream.operators import activity, candles, cleaning, compaction, features, lake_reports, league, market, model, movers, normalize, prices, quality, ticks
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
@@ -32,11 +33,12 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_receipt_ms(envelopes: DataFrame) -> int:
-    """Newest non-NULL receive time of the table (a one-row aggregate)."""
-    value = envelopes.agg(F.max("t_ms")).first()[0]
-    if value is None:
-        raise ValueError("the envelope table has no receive times")
-    return int(value)
+    """Newest non-NULL receive time of the table (a one-row aggregate); 0 if there is none."""
+    return int(envelopes.agg(F.max("t_ms")).first()[0] or 0)
+
+
+def _as_of(envelopes: DataFrame, as_of_ms: int | None) -> int:
+    return latest_receipt_ms(envelopes) if as_of_ms is None else as_of_ms
 
 
 # -- receive-time price reports ---------------------------------------------
@@ -45,18 +47,18 @@ def peek_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.peek(_envelopes(spark, data_dir))
 
 
-def recent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_prices(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return prices.recent_prices(env, latest_receipt_ms(env))
+    return prices.recent_prices(env, _as_of(env, as_of_ms))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.latest_prices(_envelopes(spark, data_dir))
 
 
-def recent_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_minute_prices(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return prices.recent_minute_prices(env, latest_receipt_ms(env))
+    return prices.recent_minute_prices(env, _as_of(env, as_of_ms))
 
 
 def minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +77,27 @@ def flat_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.register_flat_ticks(_envelopes(spark, data_dir))
 
 
+def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean tick table and a quarantine of rejected ticks; returns the clean table."""
+    judged = cleaning.judge_ticks(_envelopes(spark, data_dir))
+    root = session.run_dir(spark, "clean_ticks")
+    replace_table(cleaning.rejected_ticks(judged), f"{root}/quarantine")
+    replace_table(cleaning.clean_ticks(judged), f"{root}/ticks")
+    return read_table(spark, f"{root}/ticks")
+
+
 # -- movers -------------------------------------------------------------------
 
-def symbol_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_window_stats(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return movers.symbol_window_stats(env, latest_receipt_ms(env))
+    return movers.symbol_window_stats(env, _as_of(env, as_of_ms))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     """Rank the movers of the last 10 minutes and replace the rankings table."""
     env = _envelopes(spark, data_dir)
     root = session.run_dir(spark, "rankings")
-    replace_table(movers.top_movers(env, latest_receipt_ms(env)), root)
+    replace_table(movers.top_movers(env, _as_of(env, as_of_ms)), root)
     return read_table(spark, root)
 
 
@@ -98,9 +109,9 @@ def rolling_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return movers.rolling_top_movers(env, int(bounds[0]), int(bounds[1]))
 
 
-def movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+def movers_24h(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return movers.movers_24h(env, latest_receipt_ms(env))
+    return movers.movers_24h(env, _as_of(env, as_of_ms))
 
 
 # -- features -----------------------------------------------------------------
@@ -116,11 +127,11 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, root)
 
 
-def infer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_features(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     """Build the inference rows for the two days before the newest receipt and replace that table."""
     env = _envelopes(spark, data_dir)
     root = session.run_dir(spark, "infer_features")
-    replace_table(features.infer_features(env, latest_receipt_ms(env)), root)
+    replace_table(features.infer_features(env, _as_of(env, as_of_ms)), root)
     return read_table(spark, root)
 
 
@@ -128,9 +139,9 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_balance(features.train_features(_envelopes(spark, data_dir)))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return features.feature_drift(features.train_features(env), features.infer_features(env, latest_receipt_ms(env)))
+    return features.feature_drift(features.train_features(env), features.infer_features(env, _as_of(env, as_of_ms)))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +305,10 @@ def vwap_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.vwap_24h(_envelopes(spark, data_dir))
 
 
+def coin_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return league.coin_league_table(_envelopes(spark, data_dir))
+
+
 def ticks_with_btc_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.ticks_with_btc_price(_envelopes(spark, data_dir))
 
@@ -337,9 +352,9 @@ def symbol_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.symbol_activity_daily(_envelopes(spark, data_dir))
 
 
-def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_symbols(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     env = _envelopes(spark, data_dir)
-    return activity.stale_symbols(env, latest_receipt_ms(env))
+    return activity.stale_symbols(env, _as_of(env, as_of_ms))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

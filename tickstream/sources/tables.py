@@ -9,9 +9,6 @@ are left for the operator's retention policy; jobs never delete them.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.schemas import ENVELOPE, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
@@ -37,28 +34,34 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(number, folder name)`` of a table's versions, newest first, half-written ones included."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
+    names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
+    return sorted(((int(n.split("-")[1]), n) for n in names if n.startswith(VERSION_PREFIX)), reverse=True)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest committed version, or None."""
+    for _, name in _versions(spark, root):
+        fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | None = None) -> str:
     """Replace the table's contents with ``df`` in one step; returns the new version's folder.
 
-    An empty ``df`` gives an empty table.  Write errors raise.  ``tag`` is
-    appended to the version name (streaming writers record their batch id).
+    Versions are numbered in order, so the newest one does not depend on any
+    clock.  An empty ``df`` gives an empty table.  Write errors raise.  ``tag``
+    is appended to the version name (streaming writers record their batch id).
     """
-    version = f"{root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    found = _versions(df.sparkSession, root)
+    number = found[0][0] + 1 if found else 1
+    version = f"{root.rstrip('/')}/{VERSION_PREFIX}{number:013d}"
     if tag:
         version += f"-{tag}"
     df.write.format(fmt).mode("errorifexists").save(version)
@@ -67,7 +70,7 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | Non
 
 def read_table(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The current contents of a table written by :func:`replace_table`."""
-    versions = committed_versions(spark, root)
-    if not versions:
+    version = current_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no committed version of table {root}")
-    return spark.read.format(fmt).load(versions[-1])
+    return spark.read.format(fmt).load(version)
