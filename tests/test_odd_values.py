@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tickstream.functions.json_text import is_single_value, parse_single_value, quote_bare_numbers
 from tickstream.operators import activity, features, lake_reports, movers
 from tickstream.operators.graph import connected_components
-from tickstream.schemas import ENVELOPE, LAKE_FILES
+from tickstream.operators.frames import frame_quality_report
+from tickstream.schemas import ENVELOPE, FEED_FRAMES, LAKE_FILES
 
 
 def envelope(t_ms, *ticks):
@@ -53,3 +54,13 @@ def test_components_of_a_long_chain(spark):
     nodes = spark.range(303).select(F.col("id").alias("node"))
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {i: 0 if i <= 300 else i for i in range(303)}
+
+
+def test_frame_quality_counts_replays_across_days(spark):
+    """Made-up frames: one text sent three times over two days, an empty array, and junk."""
+    day = 86_400_000
+    good = '[{"s":"A","c":"1","E":1},{"s":"B"}]'
+    rows = [(1, 0, good), (2, 5, good), (3, day, good), (4, day, "[]"), (5, day, "junk")]
+    got = frame_quality_report(spark.createDataFrame(rows, FEED_FRAMES)).orderBy("day").drop("day").collect()
+    # frames, malformed, empty, replayed, tickers, no_symbol, no_close, no_event_time
+    assert [tuple(r) for r in got] == [(2, 0, 0, 1, 4, 0, 2, 2), (3, 1, 1, 1, 2, 0, 1, 1)]

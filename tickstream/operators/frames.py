@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.timebuckets import floor_ms, utc_day
@@ -10,32 +10,37 @@ from tickstream.operators.normalize import with_parse
 
 
 def frame_quality_report(frames: DataFrame) -> DataFrame:
-    """Per UTC receive day: frames, malformed, empty, replayed, tickers and incomplete tickers."""
+    """Per UTC receive day: frames, malformed, empty, replayed, tickers and incomplete tickers.
+
+    Equal messages have equal findings, so frames are first counted per text and
+    day.  Texts are told apart by their SHA-256, which keeps long messages out of
+    the shuffle, and a text sent very often combines before it.
+    """
     staged, c = with_parse(frames, "message")
     objects = F.when(c["valid"], c["objects"])
-    firsts = frames.groupBy("message").agg(F.min("frame_seq").alias("_first_seq"))
-    marked = staged.join(firsts, "message").select(
-        utc_day(F.col("received_ms")).alias("day"),
-        c["reason"].isNotNull().alias("_malformed"),
-        (c["empty"] & c["reason"].isNull()).alias("_empty"),
-        (F.col("frame_seq") > F.col("_first_seq")).alias("_replayed"),
-        F.coalesce(F.array_size(objects), F.lit(0)).alias("_tickers"),
-        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "s"))), F.lit(0)).alias("_no_s"),
-        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "c"))), F.lit(0)).alias("_no_c"),
-        F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, "E"))), F.lit(0)).alias("_no_e"),
+
+    def lacking(key: str) -> Column:
+        return F.coalesce(F.array_size(F.filter(objects, lambda o: ~F.map_contains_key(o, key))), F.lit(0))
+
+    found = {
+        "malformed": c["reason"].isNotNull().cast("int"),
+        "empty": F.coalesce(c["empty"] & c["reason"].isNull(), F.lit(False)).cast("int"),
+        "tickers": F.coalesce(F.array_size(objects), F.lit(0)),
+        "no_symbol": lacking("s"),
+        "no_close": lacking("c"),
+        "no_event_time": lacking("E"),
+    }
+    rows = staged.select(F.sha2("message", 256).alias("_text"), utc_day(F.col("received_ms")).alias("day"), "frame_seq",
+                         *[value.alias(name) for name, value in found.items()])
+    texts = rows.groupBy("_text", "day").agg(
+        F.count(F.lit(1)).alias("frames"), F.min("frame_seq").alias("_first"), *[F.max(name).alias(name) for name in found]
     )
-    def n(flag: str) -> F.Column:
-        return F.count(F.when(F.col(flag), 1))
-
-    return marked.groupBy("day").agg(
-        F.count(F.lit(1)).alias("frames"),
-        n("_malformed").alias("malformed"),
-        n("_empty").alias("empty"),
-        n("_replayed").alias("replayed"),
-        F.sum("_tickers").cast("bigint").alias("tickers"),
-        F.sum("_no_s").cast("bigint").alias("no_symbol"),
-        F.sum("_no_c").cast("bigint").alias("no_close"),
-        F.sum("_no_e").cast("bigint").alias("no_event_time"),
+    original = F.col("_first") == F.min("_first").over(Window.partitionBy("_text"))  # one row for each day
+    counted = texts.withColumn("replayed", F.col("frames") - original.cast("int"))
+    total = {name: F.sum(F.col(name) * F.col("frames")).cast("bigint").alias(name) for name in found}
+    return counted.groupBy("day").agg(
+        F.sum("frames").alias("frames"), total["malformed"], total["empty"], F.sum("replayed").alias("replayed"),
+        total["tickers"], total["no_symbol"], total["no_close"], total["no_event_time"],
     )
 
 

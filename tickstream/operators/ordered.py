@@ -53,37 +53,13 @@ def auto_segment_ms(df: DataFrame, key: str, time_ms: Column, fallback_ms: Colum
     Sparse data gets few wide segments (little halo overhead); a hot key in
     dense data gets narrow ones.
     """
-    return choose_segments(df, key, time_ms, fallback_ms, target_rows)[0]
-
-
-def choose_segments(df: DataFrame, key: str, time_ms: Column, fallback_ms: Column,
-                    target_rows: int = TARGET_SEGMENT_ROWS) -> tuple[int, bool]:
-    """``(width_ms, whole)``: the segment width and whether one segment already spans all the data."""
     hour = F.floor(F.coalesce(time_ms, fallback_ms) / F.lit(HOUR_MS))
-    stats = df.groupBy(key, hour.alias("_h")).count().agg(F.max("count"), F.min("_h"), F.max("_h")).first()
-    busiest, first_hour, last_hour = stats
-    if not busiest:
-        return HOUR_MS, True
-    width = HOUR_MS * target_rows / busiest
+    busiest = df.groupBy(key, hour.alias("_h")).count().agg(F.max("count")).first()[0]
+    width = HOUR_MS * target_rows / (busiest or target_rows)
     seconds = 1
     while seconds * 2000 <= width and seconds < (1 << 25):
         seconds *= 2
-    span_hours = (last_hour - first_hour + 1) if first_hour is not None else 0
-    return seconds * 1000, seconds * 1000 >= span_hours * HOUR_MS
-
-
-def single_segment(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """:func:`with_halo` output when every key fits in one segment: no halo is needed.
-
-    The numbering window and the frames that follow share one partitioning,
-    so this adds no shuffle to a plain per-key window.
-    """
-    w = Window.partitionBy(key, SEG).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (
-        df.withColumn(SEG, F.lit(0).cast("bigint"))
-        .withColumn(IDX, (F.row_number().over(w) - 1).cast("bigint"))
-        .withColumn(HALO, F.lit(False))
-    )
+    return seconds * 1000
 
 
 def with_halo(
