@@ -147,7 +147,7 @@ def test_encoding_equals_library(spark, tokenizer):
     enc, rnd = bpe.Encoder(tokenizer), random.Random(3)
     library = enc.tokenizer
     for k in range(200):
-        text = "".join(rnd.choice("ab c'sdtre,.1é\n!<|endoftext|>Σ́") for _ in range(rnd.randint(2, 300)))
+        text = "".join(rnd.choice("ab c'sdtre,.1éÉßİſ&!\n!<|endoftext|>Σ́") for _ in range(rnd.randint(2, 300)))
         text = text.replace(" ", "") if k % 3 == 0 else text
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(enc.encode([text])[0], "<u4").tolist() == want

@@ -16,6 +16,8 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
+import string
 from array import array
 
 import numpy as np
@@ -46,30 +48,60 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = not self.tokenizer.encode(" \n ", add_special_tokens=False).ids
-        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.lowers = normal is not None and normal.normalize_str("A") == "a"
-        self.cuts_stops = split is not None and all(len(split.pre_tokenize_str(x)) == 2 for x in ("a,", "a.", "1,", "1."))
+        self.lowers, self.letters, self.is_plain = self._plain_words()
+        self.merges = Tokenizer(self.tokenizer.model)
         self.known: dict[str, bytes] = {}
         self.known_ends: dict[str, tuple[bytes, bytes]] = {}
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
 
+    def _plain_words(self):
+        """How to tell words that need only the merges, not the patterns that normalize and split a text.
+
+        These are runs of Latin letters that the tokenizer at most lower-cases,
+        with or without punctuation after them, which it cuts off.  Returns
+        whether it lower-cases, the letters with their form in the vocabulary,
+        and a function that matches such words.
+        """
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        none = False, {}, re.compile("(?!)").fullmatch
+        if not self.by_word or normal is None or split is None or any(x.isalpha() for x in added):
+            return none
+        pieces = lambda x: [p for p, _ in split.pre_tokenize_str(x)]
+        lowers = normal.normalize_str("A") == "a"
+        small = {c: c.lower() if lowers else c for c in map(chr, range(0x250)) if c.isalpha()}
+        small = {c: low for c, low in small.items() if normal.normalize_str(c) == low and len(low) == len(pieces(low)) == 1}
+        table = {ord(low): pieces(low)[0] for low in small.values()}
+        word = "".join([*small.values(), *reversed(small.values())])
+        if not small or pieces(word) != [word.translate(table)]:
+            return none
+        marks = [c for c in string.punctuation if c not in "'" + "".join(added) and pieces(f"a{c}{c}") == ["a", c + c]]
+        return lowers, table, re.compile(f"([{''.join(small)}]+)([{re.escape(''.join(marks))}]*)" if marks else f"([{''.join(small)}]+)()").fullmatch
+
     def _split(self, text: str) -> list[str]:
         return text.replace("\n", " ").split(" ") if self.by_word else [text]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words.  Upper-case words and words with a comma or full stop share the bare word's tokens."""
-        stems = {}
+        """Encode new words.  All spellings of a plain word share its tokens."""
+        stems, other = {}, set()
         for word in words:
-            stem = word.lower() if self.lowers and word.isascii() and "<" not in word else word
-            stop = self.cuts_stops and stem[-1:] in (",", ".") and stem[-2:-1].isalnum() and stem[-2] < "\u0250"
-            stems[word] = (stem[:-1], stem[-1]) if stop else (stem, "")
-        new = list({x for pair in stems.values() for x in pair}.difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
+            if plain := self.is_plain(word):
+                stem, marks = plain.groups()
+                stems[word] = stem.lower() if self.lowers else stem, marks
+                other.add(marks)
+            else:
+                other.add(word)
+        new = list({stem for stem, _ in stems.values()}.difference(self.known))
+        self._remember(self.merges, new, [x.translate(self.letters) for x in new])
+        new = list(other.difference(self.known))
+        self._remember(self.tokenizer, new, new)
         known = self.known
-        known.update([(word, known[stem] + known[stop]) for word, (stem, stop) in stems.items()])
+        known.update([(word, known[stem] + known[marks]) for word, (stem, marks) in stems.items()])
+
+    def _remember(self, tokenizer: Tokenizer, words: list[str], forms: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            found = tokenizer.encode_batch_fast(forms[i : i + 10_000], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words[i : i + 10_000], found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
