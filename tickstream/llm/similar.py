@@ -18,7 +18,8 @@ does the same for lists that still hold sets of several groups.  Pairs that
 share a key but have met in neither round are compared one by one, so the result
 is complete.
 
-Shingles and sets are named by 64-bit hashes.
+Shingles and sets are named by 64-bit hashes.  To be compared, a set travels as
+its compressed text, which takes about a third of the room of its hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -117,14 +119,14 @@ def prefix_length(n: np.ndarray | int, shared: int, percent: int = PERCENT):
 
 
 def _over_sets(documents: DataFrame, make, schema: str) -> DataFrame:
-    """Run ``make(ids, sets)``, which returns columns, over slices of bounded size."""
+    """Run ``make(ids, sets, texts)``, which returns columns, over slices of bounded size."""
     names = [x.split()[0] for x in schema.split(", ")]
 
     def run(batches):
         for batch in batches:
             for a, b in slices(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), SLICE_BYTES):
                 part = batch.slice(a, b - a)
-                yield pa.record_batch(make(part["doc_id"], shingle_sets(part["text"])), names=names)
+                yield pa.record_batch(make(part["doc_id"], shingle_sets(part["text"]), part["text"]), names=names)
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -132,7 +134,7 @@ def _over_sets(documents: DataFrame, make, schema: str) -> DataFrame:
 def _summaries(documents: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_shingles, set_id, repeats``; ``repeats`` are shingles of several neighbouring documents."""
 
-    def make(ids, sets):
+    def make(ids, sets, texts):
         found, times = np.unique(np.concatenate(sets), return_counts=True)
         often = times > 1
         repeats = [found[often].view("i8").tolist()] + [None] * (len(sets) - 1)
@@ -189,7 +191,7 @@ def index_keys(documents: DataFrame, common: np.ndarray, boundary: int, largest:
     by_hash = np.argsort(common)
     common, rank = common[by_hash], by_hash
 
-    def make(ids, sets):
+    def make(ids, sets, texts):
         keys, names = [np.empty(0, "u8")], []
         for s in sets:
             made = []
@@ -210,6 +212,25 @@ def index_keys(documents: DataFrame, common: np.ndarray, boundary: int, largest:
     return _over_sets(documents.where("doc_id IS NOT NULL"), make, "key bigint, set_id bigint")
 
 
+def _packed_sets(documents: DataFrame) -> DataFrame:
+    """``set_id, n, packed``: every document's set, its size and its compressed text."""
+
+    def make(ids, sets, texts):
+        pack = zstandard.ZstdCompressor(level=3).compress
+        packed = [pack(t.as_buffer() if t.is_valid else b"") for t in texts]
+        return [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(packed, pa.binary())]
+
+    return _over_sets(documents, make, "set_id bigint, n bigint, packed binary")
+
+
+def _unpacked(packed: pa.Array):
+    """The sets of compressed texts, one after the other."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for a, b in slices(pc.binary_length(packed).to_pylist(), SLICE_BYTES // 4):
+        texts = pa.array([unpack(x) for x in packed[a:b].to_pylist()], pa.large_binary())
+        yield from shingle_sets(texts.cast(pa.large_string()))
+
+
 def linked_roots(names: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """``(set, root)`` for every set that links, directly or through others, to an earlier one.
 
@@ -253,7 +274,7 @@ def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
         assigned.join(blocks, "list")
         .select("list", "set_id", own.alias("own"), other.alias("other"))
         .select("set_id", "list", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .join(sets.select("set_id", "shingles"), "set_id")
+        .join(sets.select("set_id", "packed"), "set_id")
     )
 
     def run(batches):
@@ -264,14 +285,14 @@ def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
             return pa.record_batch([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["src", "dst"])
 
         for batch in batches:
-            rows = zip(zip(*(batch[c].to_pylist() for c in ("list", "a", "b"))), batch["set_id"].to_pylist(), batch["shingles"].to_pylist())
+            rows = zip(zip(*(batch[c].to_pylist() for c in ("list", "a", "b"))), batch["set_id"].to_pylist(), _unpacked(batch["packed"]))
             for key, name, shingles in rows:
                 if key != at:
                     if len(names) > 1:
                         yield links()
                     at, names, sets_ = key, [], []
                 names.append(name)
-                sets_.append(np.frombuffer(shingles, "u8"))
+                sets_.append(shingles)
         yield links()
 
     return dealt.repartition("list", "a", "b").sortWithinPartitions("list", "a", "b", "set_id").mapInArrow(run, "src bigint, dst bigint")
@@ -314,8 +335,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     lists = written(entries.withColumn("near", near).where("near").select("key", "set_id"), "lists")
 
     wanted = lists.select("set_id").distinct().join(distinct, "set_id").select("doc_id")
-    make = lambda ids, sets: [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())]
-    sets = written(_over_sets(documents.join(wanted, "doc_id", "left_semi"), make, "set_id bigint, n bigint, shingles binary"), "sets")
+    sets = written(_packed_sets(documents.join(wanted, "doc_id", "left_semi")), "sets")
 
     nodes = lists.select(F.col("set_id").alias("node"))
     first = written(_largest_lists(lists), "first")
@@ -346,15 +366,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 def _compare_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a_set_id, b_set_id``) that are similar, as ``src, dst``."""
-    full = pairs.join(sets.select(F.col("set_id").alias("a_set_id"), F.col("shingles").alias("a")), "a_set_id")
-    full = full.join(sets.select(F.col("set_id").alias("b_set_id"), F.col("shingles").alias("b")), "b_set_id")
+    full = pairs.join(sets.select(F.col("set_id").alias("a_set_id"), F.col("packed").alias("a")), "a_set_id")
+    full = full.join(sets.select(F.col("set_id").alias("b_set_id"), F.col("packed").alias("b")), "b_set_id")
 
     def run(batches):
         for batch in batches:
             keep = []
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                both = len(np.intersect1d(np.frombuffer(a, "u8"), np.frombuffer(b, "u8"), assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(a) // 8 + len(b) // 8 - both))
+            for a, b in zip(_unpacked(batch["a"]), _unpacked(batch["b"])):
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             found = batch.filter(pa.array(keep, pa.bool_()))
             yield pa.record_batch([found["a_set_id"], found["b_set_id"]], names=["src", "dst"])
 
