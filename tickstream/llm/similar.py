@@ -14,9 +14,10 @@ the one with the least estimated cost, and sets around it are indexed both ways.
 Candidates are not listed as pairs.  Every set goes to the largest of its lists,
 where whole sets are compared while the list's groups are traced: once a set has
 joined a group, no other set of that group is compared with it.  A second round
-does the same for lists that still hold sets of several groups.  Pairs that
-share a key but have met in neither round are compared one by one, so the result
-is complete.
+does the same for lists that still hold sets of several groups.  Lists whose
+sets have met in neither round are then compared whole, so the result is
+complete.  Of lists that hold the same sets, as a shared passage makes them, only
+one is kept.
 
 Shingles and sets are named by 64-bit hashes.  To be compared, a set travels as
 its compressed text, which takes about a third of the room of its hashes.
@@ -232,11 +233,13 @@ def _unpacked(packed: pa.Array):
 
 
 def linked_roots(names: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """``(set, root)`` for every set that links, directly or through others, to an earlier one.
+    """``(set, root)`` for every set that links, directly or through others, to the root of its group.
 
-    Groups are traced breadth-first; each set is compared only with sets that no
-    group has taken yet.
+    Groups are traced from set to set; each is compared only with sets that no
+    group has taken yet and whose size allows a link.
     """
+    by_size = np.argsort([len(s) for s in sets], kind="stable")
+    names, sets = names[by_size], [sets[i] for i in by_size]
     sizes = np.array([len(s) for s in sets])
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     flag = np.zeros(tokens.max() + 1, bool)
@@ -253,10 +256,15 @@ def linked_roots(names: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
                 held = free
                 held_tokens = np.concatenate([of[j] for j in held])
                 held_starts = np.cumsum(sizes[held]) - sizes[held]
+            least, most = -(-sizes[i] * percent // 100), sizes[i] * 100 // percent
+            a, b = np.searchsorted(sizes[held], [least, most + 1])
+            if a == b:
+                continue
+            alike, first = held[a:b], held_starts[a]
             flag[of[i]] = True
-            both = np.add.reduceat(flag[held_tokens], held_starts, dtype="i8")
+            both = np.add.reduceat(flag[held_tokens[first : held_starts[b - 1] + sizes[alike[-1]]]], held_starts[a:b] - first, dtype="i8")
             flag[of[i]] = False
-            near = held[both * 100 >= percent * (sizes[held] + sizes[i] - both)]
+            near = alike[both * 100 >= percent * (sizes[alike] + sizes[i] - both)]
             near = near[np.isin(near, free, assume_unique=True)]
             free = np.setdiff1d(free, near, assume_unique=True)
             queue += near.tolist()
@@ -304,6 +312,14 @@ def _largest_lists(lists: DataFrame) -> DataFrame:
     return lists.join(lengths, "key").groupBy("set_id").agg(F.max(F.struct("n", "key")).getField("key").alias("list"))
 
 
+def _distinct_lists(lists: DataFrame) -> DataFrame:
+    """``lists`` (``key, set_id``) without those that hold the same sets as another one."""
+    members = lists.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")
+    )
+    return lists.join(members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``).
 
@@ -332,7 +348,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     # Of these, only sets of about the same size can be similar.
     by_size = Window.partitionBy("key").orderBy("n", "set_id")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * PERCENT) | (F.col("n") * 100 >= F.lead("n").over(by_size) * PERCENT)
-    lists = written(entries.withColumn("near", near).where("near").select("key", "set_id"), "lists")
+    lists = written(_distinct_lists(written(entries.withColumn("near", near).where("near").select("key", "set_id"), "entries")), "lists")
 
     wanted = lists.select("set_id").distinct().join(distinct, "set_id").select("doc_id")
     sets = written(_packed_sets(documents.join(wanted, "doc_id", "left_semi")), "sets")
@@ -355,30 +371,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links = written(links.unionByName(_compare_lists(second.withColumnRenamed("list2", "list"), sets)), "second-links")
     groups = connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
-    sizes = sets.select("set_id", "n").distinct()
-    left = written(mixed(open_lists.drop("group").join(groups, "set_id").join(second, "set_id")).join(sizes, "set_id"), "left")
-    a, b = (left.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "group", "list", "list2", "n")]) for side in "ab")
-    apart = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group")) & (F.col("a_list") != F.col("b_list")) & (F.col("a_list2") != F.col("b_list2"))
-    alike = (F.col("a_n") * 100 >= F.col("b_n") * PERCENT) & (F.col("b_n") * 100 >= F.col("a_n") * PERCENT)
-    pairs = a.join(b, "key").where(apart & alike).select("a_set_id", "b_set_id").distinct()
-    return _finish(summaries, nodes, links.unionByName(_compare_pairs(pairs, sets)))
-
-
-def _compare_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a_set_id, b_set_id``) that are similar, as ``src, dst``."""
-    full = pairs.join(sets.select(F.col("set_id").alias("a_set_id"), F.col("packed").alias("a")), "a_set_id")
-    full = full.join(sets.select(F.col("set_id").alias("b_set_id"), F.col("packed").alias("b")), "b_set_id")
-
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(_unpacked(batch["a"]), _unpacked(batch["b"])):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-            found = batch.filter(pa.array(keep, pa.bool_()))
-            yield pa.record_batch([found["a_set_id"], found["b_set_id"]], names=["src", "dst"])
-
-    return full.mapInArrow(run, "src bigint, dst bigint")
+    left = written(mixed(open_lists.drop("group").join(groups, "set_id").join(second, "set_id")).select("set_id", F.col("key").alias("list")), "left")
+    return _finish(summaries, nodes, links.unionByName(_compare_lists(left, sets)))
 
 
 def _finish(summaries: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
