@@ -8,6 +8,8 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -69,14 +71,41 @@ def test_quality_model_sums_to_one_and_separates(spark):
     got = {r.doc_id: r for r in quality.judge_documents(frame, frame.where("doc_id < 60").select("doc_id")).collect()}
     assert len(got) == 67 and got[200].perplexity is None
     assert {i for i, r in got.items() if not r.keep} == {i for i, _ in bad}
-    seq, _ = quality.sequences([t for _, t in good])
-    seen, n = np.unique(seq, return_counts=True)
-    last = np.unique(seq & 0xFFFF)
-    asked = np.unique(np.concatenate([(seen[:5, None] & ~0xFFFF) + last]).ravel())
-    counts = dict.fromkeys(asked.tolist(), 0) | dict(zip(seen.tolist(), n.tolist()))
-    p = quality.kneser_ney(spark.createDataFrame(list(counts.items()), "seq bigint, n bigint")).collect()
-    total = sum(np.exp(r.log_p) for r in p if r.seq >> 16 == int(seen[0]) >> 16)
-    assert 0.9 < total <= 1.0 + 1e-9
+    # The scores are those of a model counted word by word, whose probabilities add up to one.
+    split = lambda t: re.findall(r"\w{1,24}|[^\w\s]{1,24}", re.sub(r"\d", "0", t))
+    for h in (0, 1):
+        threes = Counter(x for i, t in good if quality.half_of(i) != h for w in [["", "", *split(t)]] for x in zip(w, w[1:], w[2:]))
+        twos = Counter(x[1:] for x in threes)
+        levels = [Counter(x[1:] for x in twos), twos, threes]
+        cuts = [quality.discounts([sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]) for c in levels]
+
+        @cache
+        def p(words):
+            if not words:
+                return 1 / (len(levels[0]) + 1)
+            counts, cut = levels[len(words) - 1], cuts[len(words) - 1]
+            after = [n for x, n in counts.items() if x[:-1] == words[:-1]]
+            held = sum(cut[min(n, 3)] for n in after)
+            n = counts[words] if words in counts else 0
+            return (n - cut[min(n, 3)] + held * p(words[1:])) / sum(after) if after else p(words[1:])
+
+        assert abs(sum(p((*next(iter(threes))[:2], w)) for w in [*(x[0] for x in levels[0]), "unseen"]) - 1) < 1e-9
+        scores = {r.doc_id: r.log_perplexity for r in quality.score_documents(frame, frame.where("doc_id < 60").select("doc_id")).collect()}
+        for i, t in [*good, *bad]:
+            if quality.half_of(i) == h:
+                w = ["", "", *split(t)]
+                assert abs(scores[i] + np.mean([np.log(p(x)) for x in zip(w, w[1:], w[2:])])) < 1e-9
+
+
+def test_quality_sees_word_order_and_repeated_words(spark):
+    names = [f"pre{a}{a}ing" for a in "abcdefghijkl"]
+    runs = [[names[(i + j + j // (5 + i % 7)) % 12] for j in range(80 + i)] for i in range(80)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(runs)]
+    rows += [(100 + i, " ".join(random.Random(i).sample(w, len(w)))) for i, w in enumerate(runs[:5])]
+    rows += [(200 + i, " ".join([names[i]] * 80)) for i in range(5)] + [(300, " ".join(str(n) for n in range(1000, 1003)) + " " + rows[0][1])]
+    frame = docs(spark, rows)
+    got = quality.judge_documents(frame, frame.where("doc_id < 80").select("doc_id")).where("NOT keep").collect()
+    assert {r.doc_id for r in got} == {*range(100, 105), *range(200, 205)}
 
 
 def test_similar_groups_equal_brute_force(spark):

@@ -1,184 +1,357 @@
 """Quality scores from a language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model of symbols (UTF-16 code
-units): it predicts each symbol of a text from the three before it.  Text unlike
-the trusted one (symbol noise, lists of rare words, shouting) gets a high
-perplexity.  Each language has its own threshold, taken from quantiles of the
-perplexity of its trusted documents.
-
-Documents are dealt into chunks by a hash of their id.  Each chunk lists its
-distinct four-symbol sequences with their counts in trusted text.  The counts
-are summed over the corpus, turned into probabilities by joins on the sequences,
-and joined back to the chunks that asked for them, where the texts are scored.
-No task ever holds the whole model.
-
-A sequence is one 64-bit number, 16 bits for each symbol, the last one lowest.
+The model is an interpolated modified Kneser-Ney model of words: it predicts
+each word of a text from the two before it.  Text unlike the trusted one
+(symbol noise, lists of rare words, words in disorder) gets a high perplexity.  Each language has its own threshold, taken from quantiles of
+the perplexity of its trusted documents.  A common word said over and over is
+not unlikely to such a model, so immediate repetitions are counted as well.
+
+No document is judged by what was learned from itself: documents are dealt into
+two halves by their id, and each half is scored by the model of the other.
+
+The model grows with the corpus, so no task ever holds all of it.  Texts are
+stored in chunks.  For word sequences of each length, longest first, every chunk
+writes its distinct sequences as sorted hashes with what its trusted documents
+add to their counts.  A task for each range of hashes sums these and answers
+every chunk in the order it asked.  One chunk is told that it owns a sequence; it
+alone reports that sequence to the counts of the shorter ones.  All this travels
+in compressed files, which are deleted as soon as they have been read.
 """
 
 from __future__ import annotations
 
+import unicodedata
+import uuid
+import zlib
+from functools import cache
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.storage import slices
+from tickstream.llm.storage import open_store, publish, slices
 from tickstream.session import run_dir
 
-ORDER = 4
-CHUNK_DOCUMENTS = 4096
+ORDER = 3
+CHUNK_CHARS = 16_000_000
 SLICE_CHARS = 2_000_000
+# Of a billion sequences, one in 16,000 unseen ones is taken for a seen one.
+KEY_BITS = 44
 # A language's threshold on the logarithm of the perplexity is its upper
 # quartile plus this many interquartile ranges, in trusted documents.
-FENCE = 6.0
-# Short texts say little: each is judged as if it went on for this many symbols
+FENCE = 3.0
+# Short texts say little: each is judged as if it went on for this many words
 # with the median perplexity of its language.
-PRIOR_SYMBOLS = 100
-PAD = "\0" * (ORDER - 1)
+PRIOR_WORDS = 20
+# The share of words that repeat the word before may exceed the upper quartile of trusted documents by this much.
+MORE_REPEATED = 0.2
+FACTOR = 0x9E3779B97F4A7C15
+START = np.uint64(1)
+# Longer runs without a space count as several words.
+LONGEST_WORD = 24
+# What is summed for a sequence: its own count, and the total and the numbers of
+# sequences seen once, twice and more often among those that go on from it.
+COUNTS = ["n", "total", "once", "twice", "more"]
+IPC = pa.ipc.IpcWriteOptions(compression="zstd")
 
 
-def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence that ends at each symbol of all texts, and the number of symbols of each text.
+@cache
+def _symbols() -> tuple[np.ndarray, np.ndarray]:
+    """Kind (0 space, 1 letter or digit, 2 other, 3 a word of its own) and code of each UTF-16 unit; digits are alike."""
+    names = [unicodedata.category(chr(i)) for i in range(1 << 16)]
+    kinds = np.array([0 if c[0] == "Z" or c == "Cc" else 1 if c[0] in "LNM" else 2 for c in names], "u1")
+    for a, b in ((0x3040, 0x3100), (0x3400, 0x4DC0), (0x4E00, 0xA000)):  # scripts without spaces between words
+        kinds[a:b] = 3
+    codes = np.random.default_rng(0).integers(1, 1 << 63, 1 << 16, dtype="u8")
+    codes[[c == "Nd" for c in names]] = codes[ord("0")]
+    return kinds, codes
 
-    Sequences at the start of a text are filled up with zero symbols.
+
+def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, the number of words of each text and of those that repeat the word before.
+
+    Runs of letters and digits are words, and so are runs of other symbols.
+    Numbers of one length have one hash, but do not count as repeated.
     """
-    units = [np.frombuffer(t.encode("utf-16-le", "surrogatepass"), "<u2") for t in texts]
-    sizes = np.array([len(u) for u in units], "i8")
-    pad = np.zeros(ORDER - 1, "<u2")
-    line = np.concatenate([x for u in units for x in (pad, u)] or [pad]).astype("u8")
-    found = np.zeros(max(0, len(line) - ORDER + 1), "u8")
-    for i in range(ORDER):
-        found = (found << np.uint64(16)) | line[i : i + len(found)]
-    # The sequences that would end in the padding between two texts are left out.
-    begins = np.cumsum(sizes + ORDER - 1) - sizes - (ORDER - 1)
-    keep = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    return found[keep].view("i8"), sizes
-
-
-def _count_sequences(docs: pa.Table, trusted: pa.Table) -> pa.Table:
-    """``chunk, seq, n``: the distinct sequences of a chunk and how often trusted documents hold them."""
-    if not docs.num_rows:
-        return pa.table({"chunk": pa.array([], pa.int32()), "seq": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    good = set(trusted["doc_id"].to_pylist())
-    parts = []
-    for a, b in slices(pc.utf8_length(docs["text"]).to_pylist(), SLICE_CHARS):
-        part = docs.slice(a, b - a)
-        seq, sizes = sequences(part["text"].to_pylist())
-        codes, distinct = pd.factorize(seq)
-        is_good = np.repeat([i in good for i in part["doc_id"].to_pylist()], sizes)
-        parts.append(pd.DataFrame({"seq": distinct, "n": np.bincount(codes[is_good], minlength=len(distinct))}))
-    total = pd.concat(parts).groupby("seq", sort=False)["n"].sum()
-    return pa.table({"chunk": np.full(len(total), docs["chunk"][0].as_py(), "i4"), "seq": total.index.to_numpy("i8"), "n": total.to_numpy("i8")})
-
-
-def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
-    """``doc_id, lang, n_symbols, log_perplexity`` of a chunk's documents under its part of the model."""
-    known, log_p = pd.Index(model["seq"].to_numpy()), model["log_p"].to_numpy()
-    sizes_, scores = [np.empty(0, "i8")], [np.empty(0)]
-    for a, b in slices(pc.utf8_length(docs["text"]).to_pylist(), SLICE_CHARS):
-        seq, sizes = sequences(docs["text"].slice(a, b - a).to_pylist())
-        sums = np.concatenate([[0.0], np.cumsum(log_p[known.get_indexer(seq)])]) if len(seq) else np.zeros(1)
-        ends = np.cumsum(sizes)
-        sizes_.append(sizes)
-        scores.append(-(sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-    n, score = np.concatenate(sizes_), np.concatenate(scores)
-    return pa.table({"doc_id": docs["doc_id"], "lang": docs["lang"], "n_symbols": n, "log_perplexity": pa.array(score, mask=n == 0)})
-
-
-def _suffix(seq: Column, order: int) -> Column:
-    return seq.bitwiseAND(F.lit((1 << 16 * order) - 1)) if order < 4 else seq
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """The three discounts of modified Kneser-Ney smoothing, from the numbers of sequences seen one to four times."""
-    seen = {r["n"]: r["count"] for r in counts.where("n BETWEEN 1 AND 4").groupBy("n").count().collect()}
-    n = [seen.get(i, 0) for i in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    # Where too few sequences tell, half of each count is taken; some is always left for unseen symbols.
-    return [min(float(i), max(i / 10, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] and n[i] else i / 2 for i in (1, 2, 3)]
+    kinds, codes = _symbols()
+    units = [np.frombuffer((" " + t).encode("utf-16-le", "surrogatepass"), "<u2") for t in texts]
+    if not units:
+        return np.empty(0, "u8"), np.empty(0, "i8"), np.empty(0, "i8")
+    line = np.concatenate(units)
+    kind = kinds[line]
+    starts = np.flatnonzero(np.concatenate([[True], (kind[1:] != kind[:-1]) | (kind[1:] == 3)]))
+    pieces = -(-np.diff(starts, append=len(line)) // LONGEST_WORD)
+    starts = np.repeat(starts - LONGEST_WORD * (np.cumsum(pieces) - pieces), pieces) + LONGEST_WORD * np.arange(pieces.sum())
+    powers = lambda x: np.multiply.accumulate(np.full(len(line), x, "u8"))
+    hashes = np.add.reduceat(codes[line] * powers(FACTOR), starts) * powers(pow(FACTOR, -1, 1 << 64))[starts]
+    is_word = kind[starts] > 0
+    starts, hashes = starts[is_word], hashes[is_word]
+    ends = np.searchsorted(starts, np.cumsum([len(u) for u in units]))
+    sizes = np.diff(ends, prepend=0)
+    repeats = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)] & (codes[line[starts]] != codes[ord("0")])
+    repeats[(ends - sizes)[sizes > 0]] = False
+    return hashes, sizes, np.diff(np.concatenate([[0], np.cumsum(repeats)])[ends], prepend=0)
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``seq, log_p``: the probability of each sequence's last symbol after the ones before it.
+def half_of(doc_id: int | None) -> int:
+    return zlib.crc32(str(doc_id).encode()) & 1
 
-    ``counts`` (``seq, n``) has every sequence that is asked for, with its count
-    in trusted text, which may be 0.  The longest sequences use their counts,
-    shorter ones the number of different symbols seen before them.  Sequences
-    whose beginning was never seen take the probability of the shorter one.
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    x = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - KEY_BITS)
+
+
+class Sequences:
+    """The distinct word sequences of a chunk, by length.
+
+    ``keys[n]`` are sorted; ``at[n]`` has the place there of the sequence that ends
+    at each word, ``before[n]`` that of the sequence that ends just before it.
     """
-    asked, seen = counts.select("seq"), counts.where("n > 0")
-    levels = [(asked, seen)]
-    for order in range(ORDER - 1, 0, -1):
-        asked = levels[-1][0].select(_suffix(F.col("seq"), order).alias("seq")).distinct()
-        seen = levels[-1][1].groupBy(_suffix(F.col("seq"), order).alias("seq")).agg(F.count(F.lit(1)).alias("n"))
-        levels.append((asked, seen))
-    symbols = levels[-1][0].count() + 1
-    p = levels[-1][0].select("seq", F.lit(1.0 / symbols).alias("p"))
-    for order, (asked, seen) in enumerate(reversed(levels), 1):
-        d1, d2, d3 = _discounts(seen)
-        n = F.col("n")
-        discount = F.when(n == 1, d1).when(n == 2, d2).otherwise(d3)
-        before = F.shiftrightunsigned("seq", 16) if order > 1 else F.lit(0).cast("bigint")
-        contexts = seen.groupBy(before.alias("before")).agg(F.sum("n").alias("total"), F.sum(discount).alias("held"))
-        shorter = p.select(F.col("seq").alias("suffix"), F.col("p").alias("p_shorter"))
-        suffix = _suffix(F.col("seq"), order - 1) if order > 1 else F.col("seq")
-        joined = (
-            asked.select("seq", before.alias("before"), suffix.alias("suffix"))
-            .join(seen.select("seq", F.greatest(n - discount, F.lit(0.0)).alias("kept")), "seq", "left")
-            .join(contexts, "before", "left")
-            .join(shorter, "suffix")
-        )
-        mixed = (F.coalesce("kept", F.lit(0.0)) + F.col("held") * F.col("p_shorter")) / F.col("total")
-        p = joined.select("seq", F.coalesce(mixed, "p_shorter").alias("p"))
-    return p.select("seq", F.log("p").alias("log_p"))
+
+    def __init__(self, texts: pa.ChunkedArray, shortest: int):
+        parts = [words(texts.slice(a, b - a).to_pylist()) for a, b in slices(pc.utf8_length(texts).to_pylist(), SLICE_CHARS)]
+        last = np.concatenate([p[0] for p in parts] or [np.empty(0, "u8")])
+        self.sizes = np.concatenate([p[1] for p in parts] or [np.empty(0, "i8")])
+        self.repeats = np.concatenate([p[2] for p in parts] or [np.empty(0, "i8")])
+        first = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+        self.keys, self.at, self.before = {}, {}, {}
+        hashes, start, earlier = last, START, last
+        for n in range(1, ORDER + 1):
+            if n > 1:
+                earlier = np.concatenate([[START], earlier[:-1]])[: len(last)]
+                earlier[first] = START
+                hashes = hashes + earlier * np.uint64(pow(FACTOR, n - 1, 1 << 64))
+                start = np.uint64((int(start) + pow(FACTOR, n - 1, 1 << 64)) % (1 << 64))
+            if n >= shortest:
+                # The sequence before a text's first word is made of start marks.
+                self.keys[n], at = np.unique(_key(np.append(hashes, start)), return_inverse=True)
+                self.at[n] = at[:-1]
+                self.before[n] = np.concatenate([at[-1:], at[:-2]])[: len(last)]
+                self.before[n][first] = at[-1]
+
+
+def _bounds(parts: int) -> np.ndarray:
+    return np.array([(i << KEY_BITS) // parts for i in range(parts + 1)], "u8")
+
+
+def _ask(uri: str, keys: np.ndarray, counts: dict[str, np.ndarray], parts: int) -> None:
+    """Write the keys, as distances, and their counts; one batch for each range of keys."""
+    bounds = _bounds(parts)
+    cuts = np.searchsorted(keys, bounds)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    filled = np.flatnonzero(np.diff(cuts))
+    gaps[cuts[filled]] = keys[cuts[filled]] - bounds[filled]
+    columns = {"low": (gaps & np.uint64(0xFFFF)).astype("u2"), "high": (gaps >> np.uint64(16)).astype("u4")}
+    _write(uri, pa.table(columns | {k: v.astype("u4") for k, v in counts.items()}), cuts)
+
+
+def _write(uri: str, table: pa.Table, cuts: np.ndarray) -> None:
+    store, path = open_store(uri)
+    batch = table.combine_chunks().to_batches()[0] if table.num_rows else pa.RecordBatch.from_pylist([], table.schema)
+    with publish(store, path) as out, pa.ipc.new_file(out, table.schema, options=IPC) as writer:
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            writer.write_batch(batch.slice(a, b - a))
+
+
+def _read(uri: str, number: int) -> pa.RecordBatch:
+    store, path = open_store(uri)
+    with store.open_input_file(path) as source:
+        return pa.ipc.open_file(source).get_batch(number)
+
+
+def _answer(folder: str, n: int, part: int, parts: int, chunks: list[tuple[str, int]]) -> list[tuple[int, int, int, int, int, int, int]]:
+    """Sum a range of keys over all chunks and answer each; returns the counts of counts of both halves."""
+    asked = [_read(f"{folder}/ask{n}/{name}", part) for name, _ in chunks]
+    sizes = np.array([b.num_rows for b in asked])
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    start = _bounds(parts)[part]
+    keys = [start + np.cumsum(b["low"].to_numpy().astype("u8") + (b["high"].to_numpy().astype("u8") << np.uint64(16)), dtype="u8") for b in asked]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    half = np.repeat([h for _, h in chunks], sizes)
+    answer, stats = {"own": np.zeros(len(at), "u4")}, []
+    for name in asked[0].schema.names[2:]:
+        given = np.concatenate([b[name].to_numpy() for b in asked])
+        answer[name] = np.zeros(len(at), "u4")
+        for h in (0, 1):
+            some = np.flatnonzero((half == h) & (given > 0))
+            total = np.bincount(at[some], given[some], len(distinct)).astype("u4")
+            answer[name][half != h] = total[at[half != h]]
+            if name == "n":
+                owner = some[np.unique(at[some], return_index=True)[1]]
+                answer["own"][owner] = total[at[owner]]
+                stats.append((h, *[int((total == i).sum()) for i in (1, 2, 3, 4)], int((total > 0).sum()), int(total.sum())))
+    _write(f"{folder}/answer{n}/{part}", pa.table(answer), cuts)
+    return stats
+
+
+def _answers(folder: str, n: int, parts: int, number: int) -> dict[str, np.ndarray]:
+    found = pa.Table.from_batches([_read(f"{folder}/answer{n}/{p}", number) for p in range(parts)])
+    return {name: found[name].to_numpy().astype("i8") for name in found.column_names}
+
+
+def _reported(seqs: Sequences, n: int, own: np.ndarray) -> dict[str, np.ndarray]:
+    """What the sequences of ``n + 1`` words that a chunk owns add to the counts of those of ``n`` words."""
+    place = np.zeros(len(own), "i8")
+    place[seqs.at[n + 1]] = np.arange(len(seqs.at[n + 1]))
+    mine = np.flatnonzero(own)
+    count, before = own[mine], seqs.before[n][place[mine]]
+    size = len(seqs.keys[n])
+    kinds = {"once": count == 1, "twice": count == 2, "more": count > 2}
+    return {"n": np.bincount(seqs.at[n][place[mine]], minlength=size), "total": np.bincount(before, count, size)} | {
+        k: np.bincount(before[v], minlength=size) for k, v in kinds.items()
+    }
+
+
+def discounts(n: list[int]) -> np.ndarray:
+    """The discounts for counts of 0, 1, 2 and more, from the numbers of sequences seen one to four times."""
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+    # Where too few sequences tell, half of each count is taken; some is always left for unseen words.
+    return np.array([0.0] + [min(float(i), max(i / 10, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] and n[i] else i / 2 for i in (1, 2, 3)])
+
+
+def _log_p(seqs: Sequences, answers: dict[int, dict[str, np.ndarray]], stats: dict[int, list[int]]) -> np.ndarray:
+    """The logarithm of each word's probability after the words before it."""
+    p = 1.0 / (stats[1][4] + 1)
+    for n in range(1, ORDER + 1):
+        d = discounts(stats[n][:4])
+        count = answers[n]["n"][seqs.at[n]]
+        kept = count - d[np.minimum(count, 3)]
+        if n == 1:
+            total, held = stats[1][5], d[1] * stats[1][0] + d[2] * stats[1][1] + d[3] * (stats[1][4] - stats[1][0] - stats[1][1])
+        else:
+            a, before = answers[n - 1], seqs.before[n - 1]
+            total, held = a["total"][before], (d[1] * a["once"] + d[2] * a["twice"] + d[3] * a["more"])[before]
+        p = np.where(total > 0, (kept + held * p) / np.maximum(total, 1), p)
+    return np.log(p)
+
+
+def _store_texts(folder: str):
+    """Store texts in chunks of one half each; returns ``chunk, half, place, doc_id, lang`` of every row."""
+
+    def save(rows: list[tuple], half: int) -> pa.RecordBatch:
+        name = uuid.uuid4().hex
+        _write(f"{folder}/texts/{name}", pa.table({"text": pa.array([r[2] for r in rows], pa.large_string())}), np.array([0, len(rows)]))
+        size = len(rows)
+        columns = [pa.array([name] * size), pa.array([half] * size, pa.int32()), pa.array(range(size), pa.int32()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())]
+        return pa.record_batch(columns, names=["chunk", "half", "place", "doc_id", "lang"])
+
+    def run(batches):
+        held, chars = ([], []), [0, 0]
+        for batch in batches:
+            for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "lang", "text"))):
+                half = half_of(row[0])
+                held[half].append(row)
+                chars[half] += len(row[2])
+                if chars[half] >= CHUNK_CHARS:
+                    yield save(held[half], half)
+                    held[half].clear()
+                    chars[half] = 0
+        for half in (0, 1):
+            if held[half]:
+                yield save(held[half], half)
+
+    return run
 
 
 def score_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_symbols, log_perplexity``, one row for each input row.
+    """``doc_id, lang, n_words, n_repeated, log_perplexity``, one row for each input row.
 
-    ``trusted`` has the ``doc_id`` of the documents to learn from.  NULL and
-    empty texts have no perplexity.
+    ``trusted`` has the ``doc_id`` of the documents to learn from.  NULL texts and
+    those without words have no perplexity.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "quality")
-    chunks = documents.count() // CHUNK_DOCUMENTS + 1
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk")
-    docs = documents.select(chunk, "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    good = trusted.where("doc_id IS NOT NULL").select(chunk, "doc_id").distinct()
-    counted = docs.groupBy("chunk").cogroup(good.groupBy("chunk")).applyInArrow(_count_sequences, "chunk int, seq bigint, n bigint")
-    counted.write.parquet(f"{folder}/chunks")
-    asked = spark.read.parquet(f"{folder}/chunks")
-    asked.groupBy("seq").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
-    model = kneser_ney(spark.read.parquet(f"{folder}/counts"))
-    parts = asked.select("chunk", "seq").join(model, "seq").select("chunk", "seq", "log_p")
-    scored = docs.groupBy("chunk").cogroup(parts.groupBy("chunk")).applyInArrow(_score, "doc_id bigint, lang string, n_symbols bigint, log_perplexity double")
-    scored.write.parquet(f"{folder}/scores")
+    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
+    docs.mapInArrow(_store_texts(folder), "chunk string, half int, place int, doc_id bigint, lang string").write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    chunks = [(r["chunk"], r["half"]) for r in rows.select("chunk", "half").distinct().orderBy("chunk").collect()]
+    numbers = {name: i for i, (name, _) in enumerate(chunks)}
+    parts = len(chunks) // 2 + 1
+    good = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = rows.join(good, "doc_id", "left").repartition(2 * len(chunks) + 1, "chunk")
+    stats: dict[int, dict[int, list[int]]] = {}
+
+    def load(group: pa.Table, shortest: int) -> tuple[str, pa.Table, Sequences]:
+        group, name = group.sort_by("place"), group["chunk"][0].as_py()
+        return name, group, Sequences(pa.chunked_array([_read(f"{folder}/texts/{name}", 0)["text"]]), shortest)
+
+    def asking(n: int):
+        def run(group: pa.Table) -> pa.Table:
+            name, group, seqs = load(group, n)
+            if n == ORDER:
+                learned = np.repeat(group["good"].fill_null(False).to_numpy(), seqs.sizes)
+                counts = {"n": np.bincount(seqs.at[n][learned], minlength=len(seqs.keys[n]))}
+            else:
+                counts = _reported(seqs, n, _answers(folder, n + 1, parts, numbers[name])["own"])
+            _ask(f"{folder}/ask{n}/{name}", seqs.keys[n], counts, parts)
+            return pa.table({"n": pa.array([len(seqs.keys[n])], pa.int64())})
+
+        return run
+
+    def answering(n: int):
+        def run(batches):
+            for batch in batches:
+                for part in batch["id"].to_pylist():
+                    found = np.array(_answer(folder, n, part, parts, chunks), "i8")
+                    yield pa.record_batch([pa.array([r.tolist() for r in found], pa.list_(pa.int64()))], names=["stats"])
+
+        return run
+
+    def score(group: pa.Table) -> pa.Table:
+        name, group, seqs = load(group, 1)
+        answers = {n: _answers(folder, n, parts, numbers[name]) for n in range(1, ORDER + 1)}
+        other = 1 - group["half"][0].as_py()
+        sums = np.concatenate([[0.0], np.cumsum(_log_p(seqs, answers, {n: s[other] for n, s in stats.items()}))])
+        ends = np.cumsum(seqs.sizes)
+        value = -(sums[ends] - sums[ends - seqs.sizes]) / np.maximum(seqs.sizes, 1)
+        return pa.table({"doc_id": group["doc_id"], "lang": group["lang"], "n_words": seqs.sizes, "n_repeated": seqs.repeats, "log_perplexity": pa.array(value, mask=seqs.sizes == 0)})
+
+    store, path = open_store(folder)
+    if chunks:
+        for n in range(ORDER, 0, -1):
+            marked.groupBy("chunk").applyInArrow(asking(n), "n bigint").agg(F.sum("n")).collect()
+            found = [r["stats"] for r in spark.range(0, parts, 1, parts).mapInArrow(answering(n), "stats array<bigint>").collect()]
+            stats[n] = {h: np.sum([r[1:] for r in found if r[0] == h], axis=0).tolist() for h in (0, 1)}
+            store.delete_dir(f"{path}/ask{n}")
+    marked.groupBy("chunk").applyInArrow(score, "doc_id bigint, lang string, n_words bigint, n_repeated bigint, log_perplexity double").write.parquet(f"{folder}/scores")
+    if chunks:
+        for name in ["texts", *[f"answer{n}" for n in range(1, ORDER + 1)]]:
+            store.delete_dir(f"{path}/{name}")
     return spark.read.parquet(f"{folder}/scores")
 
 
 def judge_documents(documents: DataFrame, trusted: DataFrame, fence: float = FENCE) -> DataFrame:
-    """``doc_id, lang, n_symbols, perplexity, threshold, keep`` for every row of ``documents``.
+    """``doc_id, lang, n_words, perplexity, threshold, keep`` for every row of ``documents``.
 
-    A document is rejected when its perplexity exceeds its language's threshold.
-    ``perplexity`` is that of the text followed by ``PRIOR_SYMBOLS`` ordinary
-    symbols.  Documents without text, and those in languages without trusted
+    A document is rejected when its perplexity exceeds its language's threshold,
+    or when far more of its words repeat the word before than is usual there.
+    ``perplexity`` is that of the text followed by ``PRIOR_WORDS`` ordinary
+    words.  Documents without text, and those in languages without trusted
     text, are kept: nothing speaks against them.
     """
     scores = score_documents(documents, trusted)
     learned = scores.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-    quartiles = learned.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000).alias("q"))
+    quartiles = learned.where("n_words > 0").groupBy("lang").agg(
+        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000).alias("q"),
+        F.percentile_approx(F.col("n_repeated") / F.col("n_words"), 0.75, 10000).alias("r"),
+    )
     limits = quartiles.select(
-        F.col("lang").alias("_lang"), F.col("q")[1].alias("_median"), (F.col("q")[2] + fence * (F.col("q")[2] - F.col("q")[0])).alias("_limit")
+        F.col("lang").alias("_lang"),
+        F.col("q")[1].alias("_median"),
+        (F.col("q")[2] + fence * (F.col("q")[2] - F.col("q")[0])).alias("_limit"),
+        F.col("r").alias("_usual"),
     )
-    weighed = (F.col("log_perplexity") * F.col("n_symbols") + F.col("_median") * PRIOR_SYMBOLS) / (F.col("n_symbols") + PRIOR_SYMBOLS)
+    weighed = (F.col("log_perplexity") * F.col("n_words") + F.col("_median") * PRIOR_WORDS) / (F.col("n_words") + PRIOR_WORDS)
     joined = scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("_log", F.coalesce(weighed, "log_perplexity"))
+    usual = F.col("n_repeated") <= F.col("_usual") * F.col("n_words") + MORE_REPEATED * (F.col("n_words") + PRIOR_WORDS)
     return joined.select(
         "doc_id",
         "lang",
-        "n_symbols",
+        "n_words",
         F.exp("_log").alias("perplexity"),
         F.exp("_limit").alias("threshold"),
-        F.coalesce(F.col("_log") <= F.col("_limit"), F.lit(True)).alias("keep"),
+        F.coalesce((F.col("_log") <= F.col("_limit")) & usual, F.lit(True)).alias("keep"),
     )
