@@ -108,6 +108,16 @@ def test_quality_sees_word_order_and_repeated_words(spark):
     assert {r.doc_id for r in got} == {*range(100, 105), *range(200, 205)}
 
 
+def test_quality_judges_languages_without_trusted_text(spark):
+    rnd = random.Random(5)
+    clean = [(i, " ".join(rnd.choice(WORDS) for _ in range(60))) for i in range(80)]
+    noise = [(100 + i, " ".join("".join(rnd.choice("#$%QXZ") for _ in range(6)) for _ in range(60))) for i in range(4)]
+    frame = docs(spark, [*clean, *noise, (200, None)])
+    alone = docs(spark, [(300, "one text")]).withColumn("lang", F.lit("xx"))
+    got = quality.judge_documents(frame.unionByName(alone), frame.where("false").select("doc_id")).where("NOT keep").collect()
+    assert {r.doc_id for r in got} == {i for i, _ in noise}
+
+
 def test_similar_groups_equal_brute_force(spark):
     all_texts = texts(60)
     sets, root = [shingles(t) for t in all_texts], list(range(len(all_texts)))

@@ -329,9 +329,13 @@ def judge_documents(documents: DataFrame, trusted: DataFrame, fence: float = FEN
     A document is rejected when its perplexity exceeds its language's threshold,
     or when far more of its words repeat the word before than is usual there.
     ``perplexity`` is that of the text followed by ``PRIOR_WORDS`` ordinary
-    words.  Documents without text, and those in languages without trusted
-    text, are kept: nothing speaks against them.
+    words.  Languages without trusted text learn from all their documents, so
+    that those unlike the rest are rejected.  Documents without text are kept.
     """
+    with_text = documents.select("doc_id", "lang", F.col("text").rlike(r"\S").alias("_text")).where("_text")
+    known = with_text.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("lang").alias("_lang")).distinct()
+    others = with_text.join(known, F.col("lang").eqNullSafe(F.col("_lang")), "left_anti")
+    trusted = trusted.select("doc_id").unionByName(others.select("doc_id")).distinct()
     scores = score_documents(documents, trusted)
     learned = scores.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
     quartiles = learned.where("n_words > 0").groupBy("lang").agg(
@@ -353,5 +357,5 @@ def judge_documents(documents: DataFrame, trusted: DataFrame, fence: float = FEN
         "n_words",
         F.exp("_log").alias("perplexity"),
         F.exp("_limit").alias("threshold"),
-        F.coalesce((F.col("_log") <= F.col("_limit")) & usual, F.lit(True)).alias("keep"),
+        F.coalesce((F.col("_log") <= F.col("_limit") + 1e-9) & usual, F.lit(True)).alias("keep"),
     )
