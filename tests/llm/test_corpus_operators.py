@@ -220,6 +220,16 @@ def test_neighbours_reach_recall(spark):
     assert sorted(r.vec_id for r in got if r.query_id == 0) == list(range(100, 120))
 
 
+def test_neighbours_of_small_tables_are_complete(spark):
+    x = np.random.default_rng(4).normal(size=(12, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(frame, F.col("id") < 6, tables=1).collect()
+    for q in range(6):
+        scores = neighbours.inner_products(x[q : q + 1], x)[0]
+        best = [i for i in np.argsort(-scores) if i != q]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == best
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     ids = np.random.default_rng(1).integers(0, 2**32, 1001, dtype="u8").astype("<u4")

@@ -3,7 +3,8 @@
 A hash table turns all vectors by the same pseudo-random rotation (random signs
 and a fast Hadamard transform, three times) and puts each into the bucket of the
 signed axis nearest to it.  A query looks into the buckets of its nearest axes
-in every table.  All vectors found there are compared with it exactly.
+in every table.  All vectors found there are compared with it exactly.  Queries
+that find too few are compared with all vectors.
 
 Buckets are split into blocks of bounded size on both sides, so neither a bucket
 that very many vectors share nor a large set of queries meets in one task.
@@ -108,10 +109,23 @@ def nearest(
     Queries are the rows for which ``is_query`` (an expression on ``id``) holds;
     candidates are all rows but those with the query's own id.  Equal scores are
     ranked by id.  Vectors are hashed by their direction, so the search is meant
-    for vectors of about equal length.  Repeated rows count once.
+    for vectors of about equal length.  Repeated rows count once.  A query has
+    fewer than ``k`` rows only if there are fewer candidates.
     """
     rows = usable(vectors, id_column, vector_column)
     queries = rows.where(is_query)
+    first = _search(rows, queries, k, tables, probed).checkpoint()
+    others = rows.select("id").distinct().count() - 1
+    full = first.groupBy("query_id").agg(F.max("rank").alias("n"), F.countDistinct("vec_id").alias("ids")).where((F.col("n") >= k) | (F.col("ids") >= others))
+    short = queries.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    if others < 1 or short.isEmpty():
+        return first
+    # All buckets of one table hold every vector once.
+    return first.join(full, "query_id", "left_semi").unionByName(_search(rows, short, k, 1, 1.0))
+
+
+def _search(rows: DataFrame, queries: DataFrame, k: int, tables: int, probed: float) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of the ``k`` best vectors in the probed buckets."""
     query_blocks = 1 + queries.count() // BLOCK_QUERIES
     index = _buckets(rows, tables, None)
     # One row per table and signed axis.
