@@ -168,6 +168,13 @@ def test_boilerplate_leaves_first_copy(spark):
     assert all(r.lines_removed == 0 for r in lines.remove_boilerplate(docs(spark, rows), 13).collect())
 
 
+def test_boilerplate_leaves_documents_without_site(spark):
+    frame = docs(spark, [(i, f"unique {i}\nAll rights reserved.") for i in range(13)])
+    frame = frame.withColumn("source", F.when(F.col("doc_id") != 12, F.col("source")))
+    assert {r.doc_id: r.text for r in lines.remove_boilerplate(frame, 12).collect()}[12] == "unique 12"
+    assert all(r.lines_removed == 0 for r in lines.remove_boilerplate(frame, 13).collect())
+
+
 def test_packing_is_gapless_and_complete(spark, tokenizer):
     frame = docs(spark, enumerate(texts(60)))
     rows = packing.pack_documents(frame, tokenizer, capacity=64).collect()

@@ -24,9 +24,9 @@ def _line_key(line: Column) -> Column:
 
 
 def site_lines(documents: DataFrame) -> DataFrame:
-    """``line, site, doc_id`` for every line with text; rows without ``doc_id`` or site are left out."""
+    """``line, site, doc_id`` for every line with text; rows without ``doc_id`` are left out."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    return documents.where("doc_id IS NOT NULL AND source IS NOT NULL").select(
+    return documents.where("doc_id IS NOT NULL").select(
         F.explode(F.transform(lines, _line_key)).alias("line"), F.col("source").alias("site"), "doc_id"
     )
 
@@ -34,13 +34,14 @@ def site_lines(documents: DataFrame) -> DataFrame:
 def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line, first_doc, n_sites`` of the lines on at least ``min_sites`` distinct sites.
 
-    ``n_sites`` is exact near the threshold and estimated beyond it.
+    ``n_sites`` is exact near the threshold and estimated beyond it.  Documents
+    without site add none, but may be the first to hold a line.
     """
     lines = site_lines(documents)
     # A line cannot be on more sites than it has occurrences, so rare lines need no closer look.
     spread = (
         lines.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("doc_id").alias("first_doc"), F.hll_sketch_agg("site", F.lit(SKETCH_LOG2)).alias("_sites"))
+        .agg(F.count("site").alias("_n"), F.min("doc_id").alias("first_doc"), F.hll_sketch_agg("site", F.lit(SKETCH_LOG2)).alias("_sites"))
         .where(F.col("_n") >= min_sites)
         .select("line", "first_doc", F.hll_sketch_estimate("_sites").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites * (1 - NEAR))
@@ -52,7 +53,7 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataF
         .select("line", "site")
         .distinct()
         .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("n_sites"))
+        .agg(F.count("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     return spread.where(F.col("n_sites") > min_sites * (1 + NEAR)).unionByName(near.drop("n_sites").join(exact, "line"))
@@ -64,7 +65,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     The first document that holds a boilerplate line (the smallest ``doc_id``)
     keeps it, so no text leaves the collection altogether; all others lose it.
     Every input row is returned, with its other columns as they are.  Rows
-    without text, ``doc_id`` or ``source`` are not changed.
+    without text or ``doc_id`` are not changed.
     """
     found = boilerplate_lines(documents, min_sites).select("line", "first_doc")
     hits = (
@@ -75,7 +76,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_drop"))
     )
-    drop = F.col("_drop").isNotNull() & F.col("source").isNotNull()
+    drop = F.col("_drop").isNotNull()
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_drop", _line_key(x)))
     joined = documents.join(hits, F.col("doc_id") == F.col("_doc"), "left")
