@@ -175,6 +175,13 @@ def test_boilerplate_leaves_documents_without_site(spark):
     assert all(r.lines_removed == 0 for r in lines.remove_boilerplate(frame, 13).collect())
 
 
+def test_boilerplate_ignores_line_ends_and_tabs(spark):
+    ends = ["", "\r", "\t", " \r"]
+    frame = docs(spark, [(i, f"unique {i}\n\r\nAll rights reserved.{ends[i % 4]}") for i in range(12)])
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(frame, 12).collect()}
+    assert all(got[i] == f"unique {i}\n\r" for i in range(1, 12))
+
+
 def test_packing_is_gapless_and_complete(spark, tokenizer):
     frame = docs(spark, enumerate(texts(60)))
     rows = packing.pack_documents(frame, tokenizer, capacity=64).collect()

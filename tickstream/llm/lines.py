@@ -17,15 +17,19 @@ SKETCH_LOG2 = 12
 NEAR = 0.1
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
 def _line_key(line: Column) -> Column:
     """Names a line in 96 bits; lines that differ only in surrounding white space are the same."""
-    bare = F.trim(line)
+    bare = _bare(line)
     return F.struct(F.xxhash64(bare).alias("a"), F.hash(bare).alias("b"))
 
 
 def site_lines(documents: DataFrame) -> DataFrame:
     """``line, site, doc_id`` for every line with text; rows without ``doc_id`` are left out."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split("text", "\n"), lambda x: _bare(x) != "")
     return documents.where("doc_id IS NOT NULL").select(
         F.explode(F.transform(lines, _line_key)).alias("line"), F.col("source").alias("site"), "doc_id"
     )
@@ -78,7 +82,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     )
     drop = F.col("_drop").isNotNull()
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_drop", _line_key(x)))
+    kept = F.filter(lines, lambda x: (_bare(x) == "") | ~F.array_contains("_drop", _line_key(x)))
     joined = documents.join(hits, F.col("doc_id") == F.col("_doc"), "left")
     removed = F.when(drop, F.size(lines) - F.size(kept)).otherwise(0)
     return joined.select(
