@@ -64,6 +64,20 @@ def test_url_rules_and_aliases(spark):
     assert found[8][3] == found[9][3] == "allow"
 
 
+def test_aliases_meet_however_they_are_spelled(spark):
+    rules = url_filter.rules_table(spark, [("bad.org", "/", "block")])
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://a.com/1", link.format("HTTP://E.com/x/./../page")), (2, "http://e.com/page", link.format("http://bad.org/1")),
+        (3, "http://g.com/p/q", link.format("?page=2")), (4, "http://g.com/p/q?page=2", link.format("http://bad.org/2")), (5, "http://g.com/p/", None),
+    ]
+    got = url_filter.judge_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+    keys = {"http://A.b/c/..": "http://a.b/", "http://a.b/../C/.?Q#f": "http://a.b/C/?Q", "http://a.b": "http://a.b", "No/../x": "No/../x"}
+    frame = spark.createDataFrame([(k,) for k in keys], "url string")
+    assert {r.url: r.key for r in frame.select("url", url_filter.alias_key(F.col("url")).alias("key")).collect()} == keys
+
+
 def test_quality_model_sums_to_one_and_separates(spark):
     good = [(i, " ".join(random.Random(i).choice(WORDS) for _ in range(60))) for i in range(60)]
     bad = [(100 + i, "".join(random.Random(i).choice("#$%&*QXZ|~") for _ in range(300))) for i in range(5)]

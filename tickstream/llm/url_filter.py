@@ -85,14 +85,29 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.when(F.col("_to").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("_to"))
         .when(F.col("_to").startswith("//"), F.concat(scheme, F.lit(":"), "_to"))
         .when(F.col("_to").startswith("/"), F.concat(origin, "_to"))
+        .when(F.col("_to").startswith("?"), F.concat(origin, url_path(F.col("url")), "_to"))
         .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), "_to"))
     )
     return found.select("url", target.alias("_to")).where("_to != ''").select(F.col("url").alias("src"), absolute.alias("dst"))
 
 
 def alias_key(url: Column) -> Column:
-    """The address that aliases are compared by: the url without its fragment."""
-    return F.regexp_extract(url, r"^[^#]*", 0)
+    """The address that aliases are compared by.
+
+    It has no fragment, scheme and host are in lower case, and the steps ``.``
+    and ``..`` of the path are resolved.
+    """
+    bare = F.regexp_extract(url, r"^[^#]*", 0)
+    origin = F.regexp_extract(bare, r"^(?s:.*?)://[^/?#]*", 0)
+    path = url_path(bare)
+    steps = F.split(path, "/")
+    walk = lambda done, x: F.when(x == ".", done).when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(x)))
+    # A path that ends in such a step names a folder.
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), walk)
+    folder = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    resolved = F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(F.concat(walked, folder), "/"))).otherwise(path)
+    rest = F.substr(bare, F.length(origin) + F.length(path) + 1)
+    return F.when(origin == "", bare).otherwise(F.concat(ascii_lower(origin), resolved, rest))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
