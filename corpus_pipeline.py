@@ -33,9 +33,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that repeat an id and its text are kept once.  So are rows without id
+    that share a text, unless a document with id has it: then they all go.
+    """
     copies = similar.similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    named = docs.where("doc_id IS NOT NULL")
+    texts = named.select(F.sha2("text", 256).alias("_text")).distinct()
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"]).join(texts, F.sha2("text", 256) == F.col("_text"), "left_anti")
+    return named.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(unnamed.select(docs.columns))
 
 
 def pack_rows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickstream.llm import bitplanes, bpe, fingerprints, lines, neighbours, packing, quality, similar, url_filter, warc
 from pyspark.sql import functions as F
 
@@ -145,6 +146,13 @@ def test_similar_groups_equal_brute_force(spark):
     assert similar.similar_groups(docs(spark, [])).count() == 0
 
 
+def test_repeated_rows_are_dropped(spark):
+    a, b, c = "one two three four five six", "sun moon star sky rain wind", "sea hill snow wind rain sun"
+    frame = docs(spark, [(1, a), (1, a), (2, a), (3, b), (10, a), (11, c), (12, c)]).withColumn("doc_id", F.when(F.col("doc_id") < 10, F.col("doc_id")))
+    got = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, c), (1, a), (3, b)]
+
+
 def test_warc_round_trip(spark):
     rows = [(3, "http://a/1", "same é"), (1, "http://a/2\n", "same é"), (2, None, None), (4, "u", ""), (5, "u", "<p>\r\n\r\n</p>")]
     frame = spark.createDataFrame(rows, "page_id bigint, url string, html string")
