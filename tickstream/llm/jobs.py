@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
-from tickstream.llm import bitplanes, bpe, fingerprints, lines, neighbours, packing, quality, similar, url_filter, warc
+from tickstream.llm import bitplanes, bpe, fingerprints, infilling, lines, neighbours, packing, quality, similar, url_filter, vector_codes, warc
 from tickstream.sources.tables import read_input
 
 URL_RULES = [
@@ -86,3 +86,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files of compressed byte planes and read them back."""
     return bitplanes.store_documents(_read(spark, data_dir, "documents"), tokenizer_path(), END_ID)
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document in three, move the middle to the end, and rebuild the text from that."""
+    return infilling.digests(infilling.move_middles(_read(spark, data_dir, "documents")))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn codebooks from all embeddings and encode each in eight bytes."""
+    return vector_codes.encode_vectors(_read(spark, data_dir, "embeddings"))
