@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import session
-from tickstream.llm import bitplanes, bpe, fingerprints, infilling, lines, neighbours, packing, quality, similar, url_filter, vector_codes, warc
+from tickstream.llm import bitplanes, bpe, fingerprints, infilling, lines, neighbours, packing, quality, similar, text_scores, url_filter, vector_codes, warc
 from tickstream.sources.tables import read_input
 
 URL_RULES = [
@@ -23,6 +23,7 @@ URL_RULES = [
     ("org", "/fr/", url_filter.ALLOW),
 ]
 TOKENIZER = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 1
 QUERY_STEP = 20
 
@@ -96,3 +97,8 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn codebooks from all embeddings and encode each in eight bytes."""
     return vector_codes.encode_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language model from nine tenths of the documents and score all of them."""
+    return text_scores.score_texts(_read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
