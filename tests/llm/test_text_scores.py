@@ -20,13 +20,13 @@ def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def some_model(classes=9):
+def some_model(classes=70):
     rng = np.random.default_rng(4)
     model = attention.new_model(rng.integers(0, 50, classes))
     return {k: v + rng.normal(0, 0.3, v.shape).astype("f4") for k, v in model.items()}
 
 
-def some_texts(classes=9, sizes=(1, 70, 3, 32, 33, 130)):
+def some_texts(classes=70, sizes=(1, 70, 3, 32, 33, 130)):
     rng = np.random.default_rng(5)
     ends = np.cumsum(sizes)
     line = lambda: rng.integers(0, classes, ends[-1])
@@ -39,8 +39,10 @@ def slow_log_probability(model, first, last, target, start, t):
     x = lambda i: model["first"][first[i]].astype("f8") + model["last"][last[i]]
     weights = [math.exp(x(t) @ model["query"] @ (x(i) @ model["key"]) / attention.WIDTH**0.5 + model["distance"][t - i]) for i in range(low, t + 1)]
     context = sum(w * (x(i) @ model["value"]) for w, i in zip(weights, range(low, t + 1))) / sum(weights)
-    logits = np.tanh(x(t) @ model["own"] + context) @ model["out"] + model["bias"]
-    return logits[target[t]] - math.log(np.exp(logits).sum())
+    hidden = np.append(np.tanh(x(t) @ model["own"] + context), 1)
+    group, member = divmod(target[t], attention.MEMBERS)
+    log_share = lambda logits, i: logits[i] - math.log(np.exp(logits).sum())
+    return log_share(hidden @ model["group"], group) + log_share(hidden @ model["member"][group], member)
 
 
 def test_windows_score_each_word_once_and_never_look_ahead():
@@ -56,7 +58,7 @@ def test_gradients_equal_small_differences():
     model, (first, last, target, starts, ends) = some_model(), some_texts(sizes=(5, 40, 66))
     model = {k: v.astype("f8") for k, v in model.items()}
     at, inside = attention.windows(starts, ends)
-    slopes = attention.gradients(model, first, last, target, at, inside)
+    slopes = attention.gradients(model, first, last, target, at, inside, attention.SPAN)
     loss = lambda: -attention.log_probabilities(model, first, last, target, starts, ends).mean()
     for name, slope in slopes.items():
         for place in np.argsort(-np.abs(slope).ravel())[:3]:
@@ -97,6 +99,16 @@ def test_counts_equal_plain_python(spark, ranks, monkeypatch):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_scores_do_not_depend_on_which_counts_are_sent_to_all_tasks(spark, ranks, monkeypatch):
+    docs = spark.createDataFrame(two_languages(150), DOCS).coalesce(1)
+    scores = []
+    for size in (0, 30, 1 << 16):
+        monkeypatch.setattr(text_scores, "FREQUENT_WORDS", size)
+        scores.append({r.doc_id: (r.base_score, r.score) for r in text_scores.score_texts(docs, ranks).collect()})
+    for other in scores[1:]:
+        assert all(other[i] == pytest.approx(pair, rel=1e-5) for i, pair in scores[0].items())
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, ranks):
     found = text_scores.score_texts(spark.createDataFrame(two_languages(1500), DOCS).repartition(2), ranks).where("held_out").collect()
     assert len(found) > 100
@@ -105,9 +117,16 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, ranks):
 
 def test_probabilities_of_all_words_add_up_to_one_at_most(spark, ranks):
     """After any context, first class, ids of a class and completions of a word are each shared out in full."""
-    words = spark.createDataFrame([(bytearray(w.encode()), n) for w, n in [("ab", 5), ("abab", 2), ("zebra", 1)]], "word binary, n bigint")
-    spelling = text_scores.Spelling(words, ranks)
+    counts = {b"ab": 50, b"abab": 7, b"zebra": 5, b"zeb": 2, b"abba": 1}
+    words = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n bigint")
+    frequent = text_scores.frequent_words(words)
+    assert frequent == counts
+    spelling = text_scores.Spelling(words, frequent, ranks)
     assert np.power(10, spelling.step[1:]).sum(1) == pytest.approx(np.ones(text_scores.CLASSES - 1))
+    ids, sizes = text_scores.subword_ids(list(counts), ranks)
+    first = spelling.classes[ids[np.cumsum(sizes) - sizes]]
+    whole = np.bincount(first, [(n - text_scores.DISCOUNT) / (spelling.first_counts[c] + 1) for n, c in zip(counts.values(), first)], text_scores.CLASSES)
+    assert whole + np.power(10, spelling.spelled_share) == pytest.approx(np.ones(text_scores.CLASSES))
     rest = spelling.classes == text_scores.REST
     assert np.power(10, spelling.share[rest]).sum() == pytest.approx(1)
 

@@ -5,13 +5,14 @@ mark after the last.  Some documents are held out; everything is learned from al
 the others:
 
 * how often each word occurs, which gives the base score,
-* how often each subword id follows another within a word,
+* in how many different words each subword id follows another,
 * the attention model (:mod:`tickstream.llm.attention`), which predicts each word's
   first subword id from the words before it.
 
-A text's score multiplies the model's probability of every first id with those of
-the ids that complete the word.  Ids that are not among the most frequent share a
-class, within which counts decide.
+A text's score multiplies the model's probability of every first id with that of the
+rest of the word.  Words seen before have a probability of their own after their first
+id, a little less than their share; what is left goes to words spelled out id by id.
+Ids that are not among the most frequent share a class, within which counts decide.
 
 Word counts may be many: only those of the most frequent words, a fixed number, are
 sent to all tasks.  Rarer words are looked up by a join.  The model learns in rounds.
@@ -44,6 +45,8 @@ CLASSES = 512
 MARK, REST = 0, CLASSES - 1
 ROUNDS = 4
 FREQUENT_WORDS, FREQUENT_BYTES = 1 << 16, 64
+# Taken off each word's count, to be shared out among spelled words.
+DISCOUNT = 0.75
 SLICE_CHARS = 2_000_000
 SLICE_WORDS = 500_000
 WORDS_HELD = 500_000
@@ -125,12 +128,15 @@ def _steps(ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray) -> tuple[np.
 
 
 def _count_steps(ranks_path: str, classes: np.ndarray):
+    """In how many words each class follows another, and behind that how often each class begins a word."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, "i8")
+        total = np.zeros(CLASSES * (CLASSES + 1), "i8")
         for batch in batches:
             ids, sizes = subword_ids(batch["word"].to_pylist(), ranks_path)
             source, target = _steps(ids, sizes, classes)
-            np.add.at(total, source * CLASSES + target, np.repeat(batch["n"].to_numpy(), sizes + 1))
+            total += np.bincount(source * CLASSES + target, minlength=len(total))
+            np.add.at(total, CLASSES * CLASSES + target[source == MARK], batch["n"].to_numpy())
         found = np.flatnonzero(total)
         yield pa.record_batch([found, total[found]], names=["id", "n"])
 
@@ -144,36 +150,65 @@ def _summed(rows: DataFrame, run, size: int) -> np.ndarray:
     return total
 
 
+def frequent_words(words: DataFrame) -> dict[bytes, int]:
+    """The counts of the most frequent words, ``FREQUENT_WORDS`` at most; words of equal counts are all in or all out."""
+    short = words.where(F.octet_length("word") <= FREQUENT_BYTES)
+    lowest, total = None, 0
+    for row in short.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT_WORDS).collect():
+        total += row["count"]
+        if total > FREQUENT_WORDS:
+            break
+        lowest = row["n"]
+    return {bytes(r["word"]): r["n"] for r in short.where(F.col("n") >= lowest).collect()} if lowest else {}
+
+
 class Spelling:
-    """The classes of subword ids and what is known about the ids within words."""
+    """The classes of subword ids, and how likely words are once their first class is known."""
 
-    def __init__(self, words: DataFrame, ranks_path: str):
+    def __init__(self, words: DataFrame, frequent: dict[bytes, int], ranks_path: str):
+        self.ranks_path = ranks_path
+        self.frequent = frequent
         named = words.where(F.col("word") != F.lit(END))
         counts = _summed(named, _count_ids(ranks_path), _encoding(ranks_path).n_vocab)
-        self.ranks_path = ranks_path
         self.classes = np.full(len(counts), REST)
         self.classes[np.argsort(-counts, kind="stable")[: CLASSES - 2]] = np.arange(1, REST)
         rest = self.classes == REST
         self.share = np.where(rest, np.log10((counts + 1) / (counts[rest].sum() + rest.sum())), 0.0)
-        steps = _summed(named, _count_steps(ranks_path, self.classes), CLASSES * CLASSES).reshape(CLASSES, CLASSES)
-        self.first_counts = steps[MARK]
+
+        counts = _summed(named, _count_steps(ranks_path, self.classes), CLASSES * (CLASSES + 1)).reshape(-1, CLASSES)
+        steps, self.first_counts = counts[:CLASSES], counts[CLASSES]
         inner = steps[1:].sum(0) + 1.0
         self.step = np.log10((steps + inner / inner.sum()) / (steps.sum(1, keepdims=True) + 1))
+        self.spelled_share = np.log10((DISCOUNT * steps[MARK] + 1) / (self.first_counts + 1))
+
+    def describe(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's first and last class, and log10 of the probability of the rest of it, given its first class.
 
-    def describe(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's first and last class, and log10 of the probability of the rest of it, given its first class."""
+        For words that are not frequent this is the probability of spelling them.
+        The last array has the logarithm of the count at which they would be as likely by their count alone.
+        """
         ids, sizes = subword_ids(words, self.ranks_path)
         if not len(ids):
-            return np.empty(0, "i2"), np.empty(0, "i2"), np.empty(0)
+            return np.empty(0, "i2"), np.empty(0, "i2"), np.empty(0), np.empty(0, "f4")
         source, target = _steps(ids, sizes, self.classes)
         starts = np.cumsum(sizes + 1) - sizes - 1
         cost = self.step[source, target]
         cost[starts] = 0
-        rest = np.add.reduceat(cost, starts) + np.add.reduceat(self.share[ids], np.cumsum(sizes) - sizes)
-        return target[starts].astype("i2"), source[starts + sizes].astype("i2"), rest
+        first = target[starts]
+        rest = np.add.reduceat(cost, starts) + np.add.reduceat(self.share[ids], np.cumsum(sizes) - sizes) + self.spelled_share[first]
+        even = rest + np.log10(self.first_counts[first] + 1)
+        count = np.fromiter((self.frequent.get(w, 0) for w in words), "i8", len(words))
+        known = np.flatnonzero(count)
+        rest[known] += _gain(np.log10(count[known] - DISCOUNT) - even[known])
+        return first.astype("i2"), source[starts + sizes].astype("i2"), rest, even.astype("f4")
+
+
+def _gain(odds: np.ndarray) -> np.ndarray:
+    """log10 of 1 + 10^odds, for any odds."""
+    return np.maximum(odds, 0) + np.log10(1 + np.power(10, -np.abs(odds)))
 
 
-def _describe_texts(spelling: Spelling, frequent: dict[bytes, int], tokens: int, distinct: int):
+def _describe_texts(spelling: Spelling, tokens: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -183,13 +218,14 @@ def _describe_texts(spelling: Spelling, frequent: dict[bytes, int], tokens: int,
                 place.default_factory = place.__len__
                 at = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), "i8")
                 words = list(place)
-                first, last, rest = spelling.describe(words)
-                count = np.fromiter((frequent.get(w, -1) for w in words), "i8", len(words))
+                first, last, rest, even = spelling.describe(words)
+                count = np.fromiter((spelling.frequent.get(w, -1) for w in words), "i8", len(words))
                 base = np.where(count < 0, 0.0, np.log10((np.maximum(count, 0) + PRIOR) / (tokens + PRIOR * (distinct + 1))))
                 ends = np.cumsum([len(w) for w in split])
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends], prepend=0)
                 offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
                 rare = count[at] < 0
+                rare_words = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(even)], ["word", "even"])
                 rare_offsets = pa.array(np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])], pa.int32())
                 ids = np.arange(number, number + len(split))
                 number += len(split)
@@ -202,7 +238,7 @@ def _describe_texts(spelling: Spelling, frequent: dict[bytes, int], tokens: int,
                     "spelled": sums(rest),
                     "base": sums(base),
                     "known": sums((count > 0).astype("i8")),
-                    "rare": pa.ListArray.from_arrays(rare_offsets, pa.array(words, pa.binary()).take(pa.array(at[rare]))),
+                    "rare": pa.ListArray.from_arrays(rare_offsets, rare_words.take(pa.array(at[rare]))),
                 })
 
     return run
@@ -272,16 +308,15 @@ def score_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     training.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words").where("n > 0")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("n").alias("distinct")).first()
-    short = words.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    frequent = {bytes(r["word"]): r["n"] for r in short.collect()}
+    frequent = frequent_words(words)
     ends = words.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
     all_words = PRIOR * (size["distinct"] + 1) + size["tokens"]
 
-    spelling = Spelling(words, ranks_path)
+    spelling = Spelling(words, frequent, ranks_path)
     described = docs.mapInArrow(
-        _describe_texts(spelling, frequent, size["tokens"], size["distinct"]),
+        _describe_texts(spelling, size["tokens"], size["distinct"]),
         "row bigint, doc_id " + docs.schema["doc_id"].dataType.simpleString()
-        + ", fold bigint, first array<smallint>, last array<smallint>, spelled double, base double, known bigint, rare array<binary>",
+        + ", fold bigint, first array<smallint>, last array<smallint>, spelled double, base double, known bigint, rare array<struct<word: binary, even: float>>",
     )
     turn = F.when(F.col("fold") % 10 == 0, -1).otherwise(F.floor(F.col("fold") / 10) % ROUNDS).cast("int")
     described.withColumn("turn", turn).write.partitionBy("turn").parquet(f"{folder}/texts")
@@ -296,8 +331,12 @@ def score_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     scored = texts.select("row", "doc_id", "fold", "base", "known", "spelled", "first", "last").mapInArrow(
         _score(model), "row bigint, doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", fold bigint, base double, known bigint, n_tokens bigint, score double"
     )
-    rare = texts.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + PRIOR) / all_words)).alias("rare_base"), F.count("n").alias("rare_known")
+    # As in ``_gain``, for the words whose counts only the join tells.
+    odds = F.log10(F.col("n") - DISCOUNT) - F.col("even")
+    rare = texts.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row").agg(
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) + PRIOR) / all_words)).alias("rare_base"),
+        F.count("n").alias("rare_known"),
+        F.sum(F.greatest(odds, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(odds)))).alias("rare_gain"),
     )
     end_base = math.log10((ends + PRIOR) / all_words)
     return scored.join(rare, "row", "left").select(
@@ -307,5 +346,5 @@ def score_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(size["tokens"]).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + end_base).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )
