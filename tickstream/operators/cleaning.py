@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.ticks import TICKS_CTE, explode_ticks
 
-NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 DAY_MS = 86_400_000
 
 

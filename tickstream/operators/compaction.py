@@ -35,7 +35,7 @@ def compact_lake(objects: DataFrame, out_root: str) -> None:
 
 def compacted_records(spark: SparkSession, out_root: str) -> DataFrame:
     """Read a compacted lake back: ``folder, t_ms, payload, corrupt_message`` per decodable record."""
-    data = spark.read.schema("value string, folder string").text(f"{out_root}/data")
+    data = spark.read.schema("value string, folder string").text(f"{out_root}/data", lineSep="\n")
     d = decode_lines(data.select("folder", F.col("value").alias("line")))
     from_data = d.where("decodable").select("folder", "t_ms", "payload", "corrupt_message")
     carried = spark.read.parquet(f"{out_root}/carried")

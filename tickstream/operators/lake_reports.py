@@ -49,7 +49,7 @@ def partition_paths(envelopes: DataFrame) -> DataFrame:
 
 def _line_count(body: F.Column) -> F.Column:
     lines = F.split(body, "\n", -1)
-    return F.size(F.filter(lines, lambda l: F.regexp_replace(l, "\r$", "") != ""))
+    return F.size(F.filter(lines, lambda l: F.regexp_replace(l, r"\r\z", "") != ""))
 
 
 def file_inventory(objects: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tickstream import session
 from tickstream.plans import cycle
-from tickstream.operators import activity, candles, cleaning, compaction, features, lake_reports, league, market, model, movers, normalize, prices, quality, ticks
+from tickstream.operators import activity, alerts, backtest, candles, cleaning, compaction, features, history, lake_reports, league, market
+from tickstream.operators import mending, model, movers, normalize, prices, quality, recovery, ticks
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
 from tickstream.streaming import pipeline
 from tickstream.streaming import sources as stream_sources
-from tickstream.sources.tables import read_input, read_table, replace_table
+from tickstream.sources.tables import append_table, read_input, read_table, replace_table
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,16 @@ def movers_24h(spark: SparkSession, data_dir: str, as_of_ms: int | None = None)
     return movers.movers_24h(env, _as_of(env, as_of_ms))
 
 
+def movers_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying the five top gainers every five minutes would have earned, beside holding BTCUSDT."""
+    return backtest.movers_backtest(_envelopes(spark, data_dir))
+
+
+def price_alerts(spark: SparkSession, data_dir: str, change: float = alerts.CHANGE) -> DataFrame:
+    """An alert whenever a symbol's price has moved by ``change`` since its last alert."""
+    return alerts.price_alerts(_envelopes(spark, data_dir), change)
+
+
 # -- features -----------------------------------------------------------------
 
 def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +194,17 @@ def quarantine_malformed_frames(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, f"{root}/quarantine")
 
 
+def recover_malformed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the envelope table, append the intact tickers of malformed frames to it, and return these."""
+    frames = _frames(spark, data_dir)
+    root = session.run_dir(spark, "recovery")
+    replace_table(recovery.recovered_envelopes(frames), f"{root}/recovered")
+    replace_table(normalize.ingest_frames(frames), f"{root}/envelopes")
+    recovered = read_table(spark, f"{root}/recovered")
+    append_table(recovered, f"{root}/envelopes")
+    return recovery.recovered_tickers(recovered)
+
+
 def frame_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames_ops.frame_quality_report(_frames(spark, data_dir))
 
@@ -257,7 +279,7 @@ def infer_lake_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = session.run_dir(spark, "lake_lines")
     lake.lake_lines(_lake_files(spark, data_dir)).select(F.col("line").alias("value")).write.text(root)
-    return spark.read.json(root)
+    return spark.read.json(root, lineSep="\n")
 
 
 def reload_envelope_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +305,27 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compacted_records(spark, root)
 
 
+def repair_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a mended copy of the lake with what the topic still holds; returns its envelopes and where they came from."""
+    root = session.run_dir(spark, "mended_lake")
+    mending.write_mended_lake(_records(spark, data_dir), _lake_files(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/envelopes")
+
+
+def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every five-minute refresh of the lake's life; writes the rankings of each to a history table."""
+    objects = _lake_files(spark, data_dir)
+    root = session.run_dir(spark, "refresh_history")
+    all_marks = history.marks(objects)
+    replace_table(history.arrived_envelopes(objects), f"{root}/envelopes")
+    arrived = read_table(spark, f"{root}/envelopes")
+    last = all_marks.agg(F.max("mark_ms")).first()[0] or 0
+    replace_table(history.window_movers(arrived, last), f"{root}/movers")
+    movers_then = read_table(spark, f"{root}/movers")
+    replace_table(history.rankings_history(movers_then), f"{root}/rankings")
+    return history.refresh_history(arrived, all_marks, movers_then)
+
+
 def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_reports.reconcile(_records(spark, data_dir), _lake_files(spark, data_dir))
 

@@ -68,6 +68,15 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | Non
     return version
 
 
+def append_table(df: DataFrame, root: str, fmt: str = "parquet") -> None:
+    """Add rows to the table's current version; a table without one starts with them."""
+    version = current_version(df.sparkSession, root)
+    if version is None:
+        replace_table(df, root, fmt)
+    else:
+        df.write.format(fmt).mode("append").save(version)
+
+
 def read_table(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The current contents of a table written by :func:`replace_table`."""
     version = current_version(spark, root)
