@@ -255,23 +255,6 @@ def feature_drift(train: DataFrame, infer: DataFrame) -> DataFrame:
     )
 
 
-def merge_train_features(current: DataFrame, old_envelopes: DataFrame, new_envelopes: DataFrame,
-                         threshold: float = THRESHOLD, segment_ms: int | None = None) -> DataFrame:
-    """The training table after new envelopes arrive, equal to a rebuild over old and new together.
-
-    New ticks can add a next row to an old row, slot in between old rows or
-    change moving averages after them, but only within their own symbol.
-    Rows of symbols without new ticks are kept as they are; only the
-    symbols that received ticks are recomputed.
-    """
-    new_flat = flat_ticks_with_keys(new_envelopes)
-    touched = new_flat.select("symbol").distinct()
-    old_flat = flat_ticks_with_keys(old_envelopes).join(touched, "symbol", "left_semi")
-    recomputed = train_features_of(old_flat.unionByName(new_flat), threshold, segment_ms)
-    kept = current.join(touched, "symbol", "left_anti")
-    return kept.select(*TRAIN_COLUMNS).unionByName(recomputed)
-
-
 _FEATURE_ORDER_SQL = (
     "PARTITION BY symbol ORDER BY ts_ms ASC NULLS FIRST, t_ms ASC NULLS FIRST, pos, close_24h, "
     "quote_volume_24h ASC NULLS FIRST, base_volume_24h ASC NULLS FIRST"

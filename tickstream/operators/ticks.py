@@ -71,6 +71,20 @@ def flat_ticks(envelopes: DataFrame) -> DataFrame:
     return flat_ticks_with_keys(envelopes).select(*FLAT_TICK_COLUMNS)
 
 
+def sample_ticks(envelopes: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """A random share of the flat ticks of a table read from files.
+
+    Whether a tick is taken depends on the seed and on its address: the file, the row
+    in it and the place in the payload.  So the sample does not change with the way
+    files are split into tasks, and copies of an envelope are drawn on their own.
+    """
+    address = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    addressed = envelopes.select("payload", "t_ms", address.alias("address"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "address.file", "address.row", "pos"), F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53)))
+    chosen = addressed.select("t_ms", "address", F.posexplode("payload").alias("pos", "tick")).where(drawn)
+    return flat_ticks(chosen.select("t_ms", F.array("tick").alias("payload")))
+
+
 def register_flat_ticks(envelopes: DataFrame, view: str = "flat_ticks") -> DataFrame:
     """Register the flat ticks as a reusable temporary view and return them."""
     df = flat_ticks(envelopes)

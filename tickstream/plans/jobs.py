@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickstream import session
 from tickstream.plans import cycle
 from tickstream.operators import activity, alerts, backtest, candles, cleaning, compaction, features, history, lake_reports, league, market
-from tickstream.operators import mending, model, movers, normalize, prices, quality, recovery, ticks
+from tickstream.operators import mending, model, movers, normalize, prices, quality, recovery, ticks, upkeep
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
@@ -94,10 +94,10 @@ def symbol_window_stats(spark: SparkSession, data_dir: str, as_of_ms: int | None
     return movers.symbol_window_stats(env, _as_of(env, as_of_ms))
 
 
-def top_movers(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
-    """Rank the movers of the last 10 minutes and replace the rankings table."""
+def top_movers(spark: SparkSession, data_dir: str, as_of_ms: int | None = None, table: str | None = None) -> DataFrame:
+    """Rank the movers of the last 10 minutes and replace the rankings ``table``."""
     env = _envelopes(spark, data_dir)
-    root = session.run_dir(spark, "rankings")
+    root = table or session.run_dir(spark, "rankings")
     replace_table(movers.top_movers(env, _as_of(env, as_of_ms)), root)
     return read_table(spark, root)
 
@@ -131,17 +131,17 @@ def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tick_features(_envelopes(spark, data_dir))
 
 
-def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the training rows and replace the training feature table with them."""
-    root = session.run_dir(spark, "train_features")
+def train_features(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Build the training rows and replace the training feature ``table`` with them."""
+    root = table or session.run_dir(spark, "train_features")
     replace_table(features.train_features(_envelopes(spark, data_dir)), root)
     return read_table(spark, root)
 
 
-def infer_features(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
-    """Build the inference rows for the two days before the newest receipt and replace that table."""
+def infer_features(spark: SparkSession, data_dir: str, as_of_ms: int | None = None, table: str | None = None) -> DataFrame:
+    """Build the inference rows for the two days before the newest receipt and replace that ``table``."""
     env = _envelopes(spark, data_dir)
-    root = session.run_dir(spark, "infer_features")
+    root = table or session.run_dir(spark, "infer_features")
     replace_table(features.infer_features(env, _as_of(env, as_of_ms)), root)
     return read_table(spark, root)
 
@@ -282,13 +282,14 @@ def infer_lake_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(root, lineSep="\n")
 
 
-def reload_envelope_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the envelope table with every decodable line of the lake."""
+def reload_envelope_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replace the envelope ``table`` with every decodable line of the lake."""
     objects = _lake_files(spark, data_dir)
     root = session.run_dir(spark, "reload")
+    table = table or f"{root}/envelopes"
     replace_table(lake.undecodable_lines(objects), f"{root}/quarantine")
-    replace_table(lake.read_lake(objects).select(*ENVELOPE_COLUMNS), f"{root}/envelopes")
-    return read_table(spark, f"{root}/envelopes")
+    replace_table(lake.read_lake(objects).select(*ENVELOPE_COLUMNS), table)
+    return read_table(spark, table)
 
 
 def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,8 +430,8 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_ticks(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of the flat ticks; the same seed and input give the same rows."""
-    return ticks.flat_ticks(_envelopes(spark, data_dir)).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each flat tick with the same chance; the same seed and files give the same rows, however they are read."""
+    return ticks.sample_ticks(_envelopes(spark, data_dir), fraction, seed)
 
 
 def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,11 +461,11 @@ def direction_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(model.load_model(path), held, ["ts", "symbol", "target"])
 
 
-def direction_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the inference rows with the saved model and write the scores table."""
+def direction_model_score(spark: SparkSession, data_dir: str, as_of_ms: int | None = None, model_path: str | None = None) -> DataFrame:
+    """Score the inference rows with the model saved at ``model_path``, or a new one, and write the scores table."""
     env = _envelopes(spark, data_dir)
-    path, _ = _train_and_save(spark, env)
-    rows = features.infer_features(env, latest_receipt_ms(env))
+    path = model_path or _train_and_save(spark, env)[0]
+    rows = features.infer_features(env, _as_of(env, as_of_ms))
     root = session.run_dir(spark, "direction_scores")
     replace_table(model.score(model.load_model(path), rows, ["ts", "symbol", "close_24h"]), root)
     return read_table(spark, root)
@@ -517,7 +518,7 @@ def minute_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.run_dir(spark, "minute_prices_stream")
     env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
     _drain(pipeline.minute_prices_stream(env, f"{root}/table", f"{root}/checkpoint"))
-    return read_table(spark, f"{root}/table")
+    return pipeline.minute_prices_table(spark, f"{root}/table")
 
 
 def top_movers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +526,7 @@ def top_movers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.run_dir(spark, "top_movers_stream")
     env = stream_sources.table_stream(spark, data_dir, "ticker_envelopes", ENVELOPE)
     _drain(pipeline.top_movers_stream(env, f"{root}/table", f"{root}/checkpoint"))
-    return read_table(spark, f"{root}/table")
+    return pipeline.top_movers_table(spark, f"{root}/table")
 
 
 def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,13 +546,12 @@ def merge_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     old = env.where(F.col("t_ms") < cut)
     new = env.where(~(F.col("t_ms") < cut) | F.col("t_ms").isNull())
     root = session.run_dir(spark, "train_merge")
-    replace_table(features.train_features(old), root)
-    merged = features.merge_train_features(read_table(spark, root), old, new)
-    replace_table(merged, root)
-    return read_table(spark, root)
+    upkeep.merge_envelopes(spark, old, root)
+    upkeep.merge_envelopes(spark, new, root)
+    return upkeep.training_table(spark, root)
 
 
-def refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_cycle(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     """One scheduled cycle over the captured lake listing; returns the new rankings."""
     tables = cycle.CycleTables(session.run_dir(spark, "cycle"))
-    return cycle.run_cycle(spark, _lake_files(spark, data_dir), tables)
+    return cycle.run_cycle(spark, _lake_files(spark, data_dir), tables, as_of_ms)

@@ -34,6 +34,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(number, folder name)`` of a table's versions, newest first, half-written ones included."""
     fs, hroot = _fs(spark, root)
