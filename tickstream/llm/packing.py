@@ -24,6 +24,8 @@ from tickstream.session import run_dir
 
 ROW_TOKENS = 4096
 GROUP_PIECES = 50_000
+# Only longer texts are worth encoding in several tasks.
+WHOLE_CHARS = 4_000_000
 
 
 def _exact_fill(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
@@ -175,5 +177,5 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capaci
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "pieces")
-    cut_documents(encode_documents(documents, tokenizer, end_id=end_id), capacity).write.parquet(folder)
+    cut_documents(encode_documents(documents, tokenizer, WHOLE_CHARS, end_id), capacity).write.parquet(folder)
     return place_pieces(spark.read.parquet(folder), capacity)
