@@ -54,9 +54,24 @@ def minute_prices(envelopes: DataFrame) -> DataFrame:
     return minute_average(typed_ticks(explode_ticks(envelopes))).orderBy("time_bucket", "symbol")
 
 
+def write_symbol_ticks(envelopes: DataFrame, path: str) -> None:
+    """Write all ticks in order of symbol and receive time.
+
+    Each file then holds few symbols, and busy symbols span many files.  A reader that
+    wants one symbol skips the rest by the files' statistics.
+    """
+    ticks = explode_ticks(envelopes)
+    ticks.repartitionByRange("symbol", "t_ms").sortWithinPartitions("symbol", "t_ms", "pos").write.parquet(path)
+
+
 def symbol_ohlcv(envelopes: DataFrame, symbol: str = "BTCUSDT", n: int = 100) -> DataFrame:
     """Newest ``n`` ticks of one symbol with its 24h snapshot fields (not candles)."""
-    ticks = typed_ticks(explode_ticks(envelopes)).where(F.col("symbol") == F.lit(symbol))
+    return ohlcv_of_ticks(explode_ticks(envelopes), symbol, n)
+
+
+def ohlcv_of_ticks(ticks: DataFrame, symbol: str = "BTCUSDT", n: int = 100) -> DataFrame:
+    """:func:`symbol_ohlcv` over ticks, such as those of :func:`write_symbol_ticks`."""
+    ticks = typed_ticks(ticks.where(F.col("symbol") == F.lit(symbol)))
     raw = F.col("raw")
     return _newest(ticks, n).select(
         "ts",
@@ -71,7 +86,12 @@ def symbol_ohlcv(envelopes: DataFrame, symbol: str = "BTCUSDT", n: int = 100) ->
 
 def symbol_minute_stats(envelopes: DataFrame, symbol: str = "BTCUSDT") -> DataFrame:
     """Per receive minute: mean close and mean 24h base volume of one symbol."""
-    ticks = typed_ticks(explode_ticks(envelopes)).where(F.col("symbol") == F.lit(symbol))
+    return minute_stats_of_ticks(explode_ticks(envelopes), symbol)
+
+
+def minute_stats_of_ticks(ticks: DataFrame, symbol: str = "BTCUSDT") -> DataFrame:
+    """:func:`symbol_minute_stats` over ticks, such as those of :func:`write_symbol_ticks`."""
+    ticks = typed_ticks(ticks.where(F.col("symbol") == F.lit(symbol)))
     return (
         ticks.groupBy(F.date_trunc("minute", F.col("ts")).alias("time_bucket"))
         .agg(

@@ -13,6 +13,8 @@ answer "as of the newest data we have".
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,17 @@ def minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.minute_prices(_envelopes(spark, data_dir))
 
 
-def symbol_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_ohlcv(spark: SparkSession, data_dir: str, tick_table: str | None = None) -> DataFrame:
+    """One symbol's newest ticks; a ``tick_table`` written by ``prices.write_symbol_ticks`` spares reading the others."""
+    if tick_table:
+        return prices.ohlcv_of_ticks(session.configure(spark).read.parquet(tick_table))
     return prices.symbol_ohlcv(_envelopes(spark, data_dir))
 
 
-def symbol_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_minute_stats(spark: SparkSession, data_dir: str, tick_table: str | None = None) -> DataFrame:
+    """One symbol's minute averages; ``tick_table`` as in :func:`symbol_ohlcv`."""
+    if tick_table:
+        return prices.minute_stats_of_ticks(session.configure(spark).read.parquet(tick_table))
     return prices.symbol_minute_stats(_envelopes(spark, data_dir))
 
 
@@ -217,13 +225,17 @@ def frame_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.frame_preview(normalize.ingest_frames(_frames(spark, data_dir)))
 
 
-def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_envelopes(spark: SparkSession, data_dir: str, connect: Callable | None = None) -> DataFrame:
     """The records the producer sends: one unkeyed JSON value per frame, in frame order.
 
-    ``tickstream.sources.topic.publish(records, brokers)`` sends them.
+    They are sent if ``connect`` makes a producer (see ``topic.send``); refused
+    ones are written to a table.
     """
     env = normalize.ingest_frames(_frames(spark, data_dir))
-    return normalize.encode_envelopes(env).select("frame_seq", "record_key", "record_value").orderBy("frame_seq")
+    records = normalize.encode_envelopes(env).select("frame_seq", "record_key", "record_value")
+    if connect:
+        topic.send(records, connect, session.run_dir(spark, "refused_records"))
+    return records.orderBy("frame_seq")
 
 
 # -- topic --------------------------------------------------------------------
