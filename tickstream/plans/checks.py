@@ -6,7 +6,7 @@ run both and compare the rows as multisets.
 
 from __future__ import annotations
 
-from tickstream.operators import activity, candles, cleaning, features, frames, lake_reports, league, market, movers, prices, ticks
+from tickstream.operators import activity, candles, cleaning, features, frames, index, lake_reports, league, market, movers, prices, ticks, versions
 from tickstream.plans import jobs
 
 SQL_CHECKED_JOBS = {
@@ -26,6 +26,8 @@ SQL_CHECKED_JOBS = {
     "merge_train_features": (jobs.merge_train_features, features.TRAIN_FEATURES_SQL),
     "minute_candles": (jobs.minute_candles, candles.MINUTE_CANDLES_SQL),
     "candles_5m": (jobs.candles_5m, candles.CANDLES_5M_SQL),
+    "candle_versions": (jobs.candle_versions, versions.CANDLE_VERSIONS_SQL),
+    "market_index": (jobs.market_index, index.MARKET_INDEX_SQL),
     "vwap_24h": (jobs.vwap_24h, candles.VWAP_24H_SQL),
     "symbol_universe": (jobs.symbol_universe, activity.SYMBOL_UNIVERSE_SQL),
     "symbol_activity_daily": (jobs.symbol_activity_daily, activity.SYMBOL_ACTIVITY_DAILY_SQL),

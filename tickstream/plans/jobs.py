@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tickstream import session
 from tickstream.plans import cycle
-from tickstream.operators import activity, alerts, backtest, candles, cleaning, compaction, features, history, lake_reports, league, market
-from tickstream.operators import mending, model, movers, normalize, prices, quality, recovery, ticks, upkeep
+from tickstream.operators import activity, alerts, backtest, candles, captures, cleaning, compaction, features, history, index, lake_reports, league, market
+from tickstream.operators import mending, model, movers, normalize, prices, quality, recovery, restoring, ticks, upkeep, versions
 from tickstream.operators import frames as frames_ops
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_FRAMES, LAKE_FILES, TOPIC_RECORDS
 from tickstream.sources import lake, topic
@@ -95,6 +95,23 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/ticks")
 
 
+def merge_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the ticks of frames, topic, lake and envelope table into one history; rejected ones go to a quarantine table."""
+    sources = {
+        "frames": normalize.ingest_frames(_frames(spark, data_dir)),
+        "topic": topic.decode_records(_records(spark, data_dir)),
+        "lake": lake.read_lake(_lake_files(spark, data_dir)),
+        "table": _envelopes(spark, data_dir),
+    }
+    root = session.run_dir(spark, "merged_captures")
+    judged = captures.judged_captures(sources).withColumn("accepted", F.col("reason").isNull())
+    judged.write.partitionBy("accepted").parquet(f"{root}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{root}/judged")
+    replace_table(judged.where("NOT accepted").select("source", "t_ms", "pos", "symbol", "close", "raw", "reason"), f"{root}/quarantine")
+    replace_table(captures.merged_history(judged.where("accepted"), list(sources)), f"{root}/history")
+    return read_table(spark, f"{root}/history")
+
+
 # -- movers -------------------------------------------------------------------
 
 def symbol_window_stats(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
@@ -282,6 +299,25 @@ def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_lake(objects)
 
 
+def restore_topic(spark: SparkSession, data_dir: str, connect: Callable | None = None) -> DataFrame:
+    """Rebuild the topic's records from the lake, in their old order, with reports of what is missing or damaged.
+
+    They are sent if ``connect`` makes a producer (see ``topic.send``).
+    """
+    root = session.run_dir(spark, "restored_topic")
+    restoring.landed_lines(_lake_files(spark, data_dir)).write.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
+    restoring.counting_objects(lines).write.parquet(f"{root}/objects")
+    counting = spark.read.parquet(f"{root}/objects")
+    replace_table(lines.where("NOT decodable").select("object_path", "line_no", "line"), f"{root}/damaged")
+    replace_table(restoring.missing_offsets(counting), f"{root}/missing")
+    restoring.write_in_order(lines, counting, f"{root}/records")
+    records = restoring.numbered(spark.read.parquet(f"{root}/records"))
+    if connect:
+        restoring.send_in_order(records, connect, f"{root}/refused")
+    return records.drop("part")
+
+
 def infer_lake_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's envelope lines read with a schema inferred from the data.
 
@@ -353,6 +389,20 @@ def candles_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candles(_envelopes(spark, data_dir))
 
 
+def candle_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each minute candle and return the table."""
+    root = session.run_dir(spark, "candle_versions")
+    replace_table(versions.candle_versions(_envelopes(spark, data_dir)), root)
+    return read_table(spark, root)
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's price index per minute, from clean ticks written once."""
+    root = session.run_dir(spark, "market_index")
+    replace_table(cleaning.clean_ticks(cleaning.judge_ticks(_envelopes(spark, data_dir))), root)
+    return index.market_index(read_table(spark, root))
+
+
 def minute_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.minute_price_grid(_envelopes(spark, data_dir))
 
