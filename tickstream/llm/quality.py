@@ -9,33 +9,36 @@ not unlikely to such a model, so immediate repetitions are counted as well.
 No document is judged by what was learned from itself: documents are dealt into
 two halves by their id, and each half is scored by the model of the other.
 
-The model grows with the corpus, so no task ever holds all of it.  Texts are
-stored in chunks.  For word sequences of each length, longest first, every chunk
-writes its distinct sequences as sorted hashes with what its trusted documents
-add to their counts.  A task for each range of hashes sums these and answers
-every chunk in the order it asked.  One chunk is told that it owns a sequence; it
-alone reports that sequence to the counts of the shorter ones.  All this travels
-in compressed files, which are deleted as soon as they have been read.
+The model grows with the corpus, so no task ever holds all of it.  It is learned
+once from the trusted text and stored by ranges of hashed word sequences.  Texts
+are worked on in chunks.  A chunk sends its distinct sequences, sorted, to the
+ranges they lie in.  In learning, longest sequences first, each range adds up what
+the chunks counted and tells one chunk that it owns a sequence; this one alone
+reports the sequence to the counts of the shorter ones.  In scoring, each range
+answers with its counts.  Documents are scored in ``WAVES``, so the disk holds the
+model and one wave.
 """
 
 from __future__ import annotations
 
+import secrets
 import unicodedata
-import uuid
 import zlib
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.storage import open_store, publish, slices
+from tickstream.llm.storage import open_store, publish, shuffles_deleted, slices
 from tickstream.session import run_dir
 
 ORDER = 3
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 8_000_000
+WAVES = 6
 SLICE_CHARS = 2_000_000
 # Of a billion sequences, one in 16,000 unseen ones is taken for a seen one.
 KEY_BITS = 44
@@ -55,6 +58,7 @@ LONGEST_WORD = 24
 # sequences seen once, twice and more often among those that go on from it.
 COUNTS = ["n", "total", "once", "twice", "more"]
 IPC = pa.ipc.IpcWriteOptions(compression="zstd")
+BLOCK = "n int, part int, chunk bigint, half int, keys binary, counts binary"
 
 
 @cache
@@ -137,72 +141,95 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(i << KEY_BITS) // parts for i in range(parts + 1)], "u8")
 
 
-def _ask(uri: str, keys: np.ndarray, counts: dict[str, np.ndarray], parts: int) -> None:
-    """Write the keys, as distances, and their counts; one batch for each range of keys."""
-    bounds = _bounds(parts)
-    cuts = np.searchsorted(keys, bounds)
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    filled = np.flatnonzero(np.diff(cuts))
-    gaps[cuts[filled]] = keys[cuts[filled]] - bounds[filled]
-    columns = {"low": (gaps & np.uint64(0xFFFF)).astype("u2"), "high": (gaps >> np.uint64(16)).astype("u4")}
-    _write(uri, pa.table(columns | {k: v.astype("u4") for k, v in counts.items()}), cuts)
+def _squeeze(values: np.ndarray, size: int) -> bytes:
+    """The lowest ``size`` bytes of all values, compressed byte by byte: first the lowest of each, then the next."""
+    return zstandard.compress(values.astype("<u8").view("u1").reshape(-1, 8)[:, :size].T.tobytes(), 1)
 
 
-def _write(uri: str, table: pa.Table, cuts: np.ndarray) -> None:
-    store, path = open_store(uri)
-    batch = table.combine_chunks().to_batches()[0] if table.num_rows else pa.RecordBatch.from_pylist([], table.schema)
-    with publish(store, path) as out, pa.ipc.new_file(out, table.schema, options=IPC) as writer:
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            writer.write_batch(batch.slice(a, b - a))
-
+def _expand(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(size, -1)
+    values = np.zeros((planes.shape[1], 8), "u1")
+    values[:, :size] = planes.T
+    return values.view("<u8").reshape(-1)
 
-def _read(uri: str, number: int) -> pa.RecordBatch:
-    store, path = open_store(uri)
-    with store.open_input_file(path) as source:
-        return pa.ipc.open_file(source).get_batch(number)
 
+def _counts(data: bytes, n: int) -> np.ndarray:
+    """One row for each of the counts kept for sequences of ``n`` words."""
+    return _expand(data, 4).astype("i8").reshape(1 if n == ORDER else len(COUNTS), -1)
 
-def _answer(folder: str, n: int, part: int, parts: int, chunks: list[tuple[str, int]]) -> list[tuple[int, int, int, int, int, int, int]]:
-    """Sum a range of keys over all chunks and answer each; returns the counts of counts of both halves."""
-    asked = [_read(f"{folder}/ask{n}/{name}", part) for name, _ in chunks]
-    sizes = np.array([b.num_rows for b in asked])
-    cuts = np.concatenate([[0], np.cumsum(sizes)])
-    start = _bounds(parts)[part]
-    keys = [start + np.cumsum(b["low"].to_numpy().astype("u8") + (b["high"].to_numpy().astype("u8") << np.uint64(16)), dtype="u8") for b in asked]
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    half = np.repeat([h for _, h in chunks], sizes)
-    answer, stats = {"own": np.zeros(len(at), "u4")}, []
-    for name in asked[0].schema.names[2:]:
-        given = np.concatenate([b[name].to_numpy() for b in asked])
-        answer[name] = np.zeros(len(at), "u4")
-        for h in (0, 1):
-            some = np.flatnonzero((half == h) & (given > 0))
-            total = np.bincount(at[some], given[some], len(distinct)).astype("u4")
-            answer[name][half != h] = total[at[half != h]]
-            if name == "n":
-                owner = some[np.unique(at[some], return_index=True)[1]]
-                answer["own"][owner] = total[at[owner]]
-                stats.append((h, *[int((total == i).sum()) for i in (1, 2, 3, 4)], int((total > 0).sum()), int(total.sum())))
-    _write(f"{folder}/answer{n}/{part}", pa.table(answer), cuts)
-    return stats
 
+def _blocks(n: int, chunk: int, half: int, keys: np.ndarray, counts: np.ndarray | None, parts: int) -> pa.RecordBatch:
+    """A chunk's keys, as distances, and what it counted for them; one row for each range of keys."""
+    cuts = np.searchsorted(keys, _bounds(parts))
+    rows = []
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        a, b = cuts[part], cuts[part + 1]
+        rows.append((part, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0)), 6), None if counts is None else _squeeze(counts[:, a:b].reshape(-1), 4)))
+    same = lambda x, kind: pa.array([x] * len(rows), kind)
+    columns = [same(n, pa.int32()), pa.array([r[0] for r in rows], pa.int32()), same(chunk, pa.int64()), same(half, pa.int32())]
+    return pa.record_batch([*columns, *[pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)]], names=["n", "part", "chunk", "half", "keys", "counts"])
 
-def _answers(folder: str, n: int, parts: int, number: int) -> dict[str, np.ndarray]:
-    found = pa.Table.from_batches([_read(f"{folder}/answer{n}/{p}", number) for p in range(parts)])
-    return {name: found[name].to_numpy().astype("i8") for name in found.column_names}
 
+def _sum_range(asked: pa.Table) -> pa.Table:
+    """Add up a range of keys over all chunks.
 
-def _reported(seqs: Sequences, n: int, own: np.ndarray) -> dict[str, np.ndarray]:
+    Each chunk gets the counts of the sequences that it owns.  The row without chunk
+    is the model's: keys, counts of both halves, and their counts of counts.
+    """
+    n, half = asked["n"][0].as_py(), asked["half"].to_numpy()
+    keys = [np.cumsum(_expand(x.as_py(), 6), dtype="u8") for x in asked["keys"]]
+    given = np.concatenate([_counts(x.as_py(), n) for x in asked["counts"]], axis=1)
+    sizes = [len(k) for k in keys]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    half = np.repeat(half, sizes)
+    own, model, stats = np.zeros(len(at), "i8"), [], []
+    for h in (0, 1):
+        for i, counts in enumerate(given):
+            some = np.flatnonzero((half == h) & (counts > 0))
+            total = np.bincount(at[some], counts[some], len(distinct)).astype("i8")
+            model.append(total)
+            if i == 0:
+                owner = some[np.unique(at[some], return_index=True)[1]]
+                own[owner] = total[at[owner]]
+                stats += [*[int((total == k).sum()) for k in (1, 2, 3, 4)], int((total > 0).sum()), int(total.sum())]
+    answers = [_squeeze(x, 4) for x in np.split(own, np.cumsum(sizes)[:-1])]
+    rows = len(answers)
+    return pa.table({
+        "n": pa.array([n] * (rows + 1), pa.int32()),
+        "part": pa.array([asked["part"][0].as_py()] * (rows + 1), pa.int32()),
+        "chunk": pa.array([*asked["chunk"].to_pylist(), None], pa.int64()),
+        "keys": pa.array([None] * rows + [_squeeze(np.diff(distinct, prepend=np.uint64(0)), 6)], pa.binary()),
+        "counts": pa.array([*answers, _squeeze(np.concatenate(model), 4)], pa.binary()),
+        "stats": pa.array([None] * rows + [stats], pa.list_(pa.int64())),
+    })
+
+
+def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Answer each chunk with the counts that the other half's model has for its keys of one range."""
+    answers = []
+    if asked.num_rows:
+        n = asked["n"][0].as_py()
+        width = 1 if n == ORDER else len(COUNTS)
+        known, counts = np.zeros(1, "u8"), np.zeros((2, width, 1), "i8")
+        if model.num_rows:
+            known = np.cumsum(_expand(model["keys"][0].as_py(), 6), dtype="u8")
+            counts = _expand(model["counts"][0].as_py(), 4).astype("i8").reshape(2, width, -1)
+        for half, keys in zip(asked["half"].to_pylist(), asked["keys"]):
+            keys = np.cumsum(_expand(keys.as_py(), 6), dtype="u8")
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            answers.append(_squeeze((counts[1 - half][:, at] * (known[at] == keys)).reshape(-1), 4))
+    return pa.table({"chunk": asked["chunk"], "n": asked["n"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
+
+
+def _reported(seqs: Sequences, n: int, own: np.ndarray) -> np.ndarray:
     """What the sequences of ``n + 1`` words that a chunk owns add to the counts of those of ``n`` words."""
     place = np.zeros(len(own), "i8")
     place[seqs.at[n + 1]] = np.arange(len(seqs.at[n + 1]))
     mine = np.flatnonzero(own)
     count, before = own[mine], seqs.before[n][place[mine]]
     size = len(seqs.keys[n])
-    kinds = {"once": count == 1, "twice": count == 2, "more": count > 2}
-    return {"n": np.bincount(seqs.at[n][place[mine]], minlength=size), "total": np.bincount(before, count, size)} | {
-        k: np.bincount(before[v], minlength=size) for k, v in kinds.items()
-    }
+    kinds = [np.bincount(before[some], minlength=size) for some in (count == 1, count == 2, count > 2)]
+    return np.array([np.bincount(seqs.at[n][place[mine]], minlength=size), np.bincount(before, count, size).astype("i8"), *kinds])
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -229,19 +256,18 @@ def _log_p(seqs: Sequences, answers: dict[int, dict[str, np.ndarray]], stats: di
 
 
 def _store_texts(folder: str):
-    """Store texts in chunks of one half each; returns ``chunk, half, place, doc_id, lang`` of every row."""
+    """Store documents in chunks of one half each; returns ``chunk, half`` of every chunk."""
+    kinds = {"doc_id": pa.int64(), "lang": pa.string(), "text": pa.large_string()}
 
     def save(rows: list[tuple], half: int) -> pa.RecordBatch:
-        name = uuid.uuid4().hex
-        _write(f"{folder}/texts/{name}", pa.table({"text": pa.array([r[2] for r in rows], pa.large_string())}), np.array([0, len(rows)]))
-        size = len(rows)
-        columns = [pa.array([name] * size), pa.array([half] * size, pa.int32()), pa.array(range(size), pa.int32()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())]
-        return pa.record_batch(columns, names=["chunk", "half", "place", "doc_id", "lang"])
+        chunk = secrets.randbits(63)
+        _save(folder, chunk, pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())}))
+        return pa.record_batch([pa.array([chunk], pa.int64()), pa.array([half], pa.int32())], names=["chunk", "half"])
 
     def run(batches):
         held, chars = ([], []), [0, 0]
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "lang", "text"))):
+            for row in zip(*(batch[c].to_pylist() for c in kinds)):
                 half = half_of(row[0])
                 held[half].append(row)
                 chars[half] += len(row[2])
@@ -256,70 +282,108 @@ def _store_texts(folder: str):
     return run
 
 
-def score_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_words, n_repeated, log_perplexity``, one row for each input row.
+def _save(folder: str, chunk: int, table: pa.Table) -> None:
+    store, path = open_store(f"{folder}/{chunk}")
+    with publish(store, path) as out, pa.ipc.new_file(out, table.schema, options=IPC) as writer:
+        writer.write_table(table)
 
-    ``trusted`` has the ``doc_id`` of the documents to learn from.  NULL texts and
-    those without words have no perplexity.
-    """
-    spark = documents.sparkSession
-    folder = run_dir(spark, "quality")
-    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    docs.mapInArrow(_store_texts(folder), "chunk string, half int, place int, doc_id bigint, lang string").write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    chunks = [(r["chunk"], r["half"]) for r in rows.select("chunk", "half").distinct().orderBy("chunk").collect()]
-    numbers = {name: i for i, (name, _) in enumerate(chunks)}
-    parts = len(chunks) // 2 + 1
-    good = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = rows.join(good, "doc_id", "left").repartition(2 * len(chunks) + 1, "chunk")
-    stats: dict[int, dict[int, list[int]]] = {}
-
-    def load(group: pa.Table, shortest: int) -> tuple[str, pa.Table, Sequences]:
-        group, name = group.sort_by("place"), group["chunk"][0].as_py()
-        return name, group, Sequences(pa.chunked_array([_read(f"{folder}/texts/{name}", 0)["text"]]), shortest)
-
-    def asking(n: int):
-        def run(group: pa.Table) -> pa.Table:
-            name, group, seqs = load(group, n)
-            if n == ORDER:
-                learned = np.repeat(group["good"].fill_null(False).to_numpy(), seqs.sizes)
-                counts = {"n": np.bincount(seqs.at[n][learned], minlength=len(seqs.keys[n]))}
-            else:
-                counts = _reported(seqs, n, _answers(folder, n + 1, parts, numbers[name])["own"])
-            _ask(f"{folder}/ask{n}/{name}", seqs.keys[n], counts, parts)
-            return pa.table({"n": pa.array([len(seqs.keys[n])], pa.int64())})
 
-        return run
+def _load(folder: str, chunk: int) -> pa.Table:
+    store, path = open_store(f"{folder}/{chunk}")
+    with store.open_input_file(path) as source:
+        return pa.ipc.open_file(source).read_all()
 
-    def answering(n: int):
-        def run(batches):
-            for batch in batches:
-                for part in batch["id"].to_pylist():
-                    found = np.array(_answer(folder, n, part, parts, chunks), "i8")
-                    yield pa.record_batch([pa.array([r.tolist() for r in found], pa.list_(pa.int64()))], names=["stats"])
+
+def _answers(rows: pa.Table, n: int) -> np.ndarray:
+    """The answers of all ranges to one chunk's sequences of ``n`` words, in the order of its keys."""
+    found = rows.filter(pc.equal(rows["n"], n)).sort_by("part")
+    return np.concatenate([_counts(x.as_py(), n) for x in found["counts"]], axis=1)
+
+
+def _learn(documents: DataFrame, folder: str) -> tuple[DataFrame, dict[int, np.ndarray], int]:
+    """The model of trusted documents by ranges of keys, its counts of counts by length and half, and the number of ranges."""
+    spark, texts = documents.sparkSession, f"{folder}/trusted"
+    documents.mapInArrow(_store_texts(texts), "chunk bigint, half int").write.parquet(f"{folder}/trusted-chunks")
+    chunks = spark.read.parquet(f"{folder}/trusted-chunks")
+    size = chunks.count()
+    parts = size // 4 + 1
+
+    def first(batches):
+        for batch in batches:
+            for chunk, half in zip(batch["chunk"].to_pylist(), batch["half"].to_pylist()):
+                seqs = Sequences(_load(texts, chunk)["text"], ORDER)
+                yield _blocks(ORDER, chunk, half, seqs.keys[ORDER], np.bincount(seqs.at[ORDER], minlength=len(seqs.keys[ORDER]))[None], parts)
+
+    def shorter(n: int):
+        def run(owned: pa.Table) -> pa.Table:
+            chunk = owned["chunk"][0].as_py()
+            table = _load(texts, chunk)
+            seqs = Sequences(table["text"], n)
+            own = np.concatenate([_expand(x.as_py(), 4) for x in owned.sort_by("part")["counts"]]).astype("i8")
+            return pa.Table.from_batches([_blocks(n, chunk, half_of(table["doc_id"][0].as_py()), seqs.keys[n], _reported(seqs, n, own), parts)])
 
         return run
 
-    def score(group: pa.Table) -> pa.Table:
-        name, group, seqs = load(group, 1)
-        answers = {n: _answers(folder, n, parts, numbers[name]) for n in range(1, ORDER + 1)}
-        other = 1 - group["half"][0].as_py()
-        sums = np.concatenate([[0.0], np.cumsum(_log_p(seqs, answers, {n: s[other] for n, s in stats.items()}))])
+    asked = chunks.repartition(size + 1, "chunk").mapInArrow(first, BLOCK)
+    stats = {}
+    for n in range(ORDER, 0, -1):
+        summed = asked.groupBy("n", "part").applyInArrow(_sum_range, "n int, part int, chunk bigint, keys binary, counts binary, stats array<bigint>")
+        summed.write.parquet(f"{folder}/sums/n={n}")
+        sums = spark.read.parquet(f"{folder}/sums/n={n}")
+        totals = sums.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy("pos").collect()
+        stats[n] = np.array([r["total"] for r in totals] or [0] * 12).reshape(2, 6)
+        asked = sums.where("chunk IS NOT NULL").select("chunk", "part", "counts").groupBy("chunk").applyInArrow(shorter(n - 1), BLOCK)
+    if size:
+        store, path = open_store(texts)
+        store.delete_dir(path)
+    return spark.read.parquet(f"{folder}/sums").where("chunk IS NULL").select("n", "part", "keys", "counts"), stats, parts
+
+
+def _score_wave(documents: DataFrame, model: DataFrame, stats: dict[int, np.ndarray], parts: int, folder: str, scores: str) -> None:
+    spark, texts = documents.sparkSession, f"{folder}/texts"
+    documents.mapInArrow(_store_texts(texts), "chunk bigint, half int").write.parquet(f"{folder}/chunks")
+    chunks = spark.read.parquet(f"{folder}/chunks")
+    size = chunks.count()
+
+    def ask(batches):
+        for batch in batches:
+            for chunk, half in zip(batch["chunk"].to_pylist(), batch["half"].to_pylist()):
+                seqs = Sequences(_load(texts, chunk)["text"], 1)
+                for n in range(1, ORDER + 1):
+                    yield _blocks(n, chunk, half, seqs.keys[n], None, parts)
+
+    def score(answers: pa.Table) -> pa.Table:
+        table = _load(texts, answers["chunk"][0].as_py())
+        seqs = Sequences(table["text"], 1)
+        found = {n: dict(zip(COUNTS, _answers(answers, n))) for n in range(1, ORDER + 1)}
+        other = 1 - half_of(table["doc_id"][0].as_py())
+        sums = np.concatenate([[0.0], np.cumsum(_log_p(seqs, found, {n: s[other].tolist() for n, s in stats.items()}))])
         ends = np.cumsum(seqs.sizes)
         value = -(sums[ends] - sums[ends - seqs.sizes]) / np.maximum(seqs.sizes, 1)
-        return pa.table({"doc_id": group["doc_id"], "lang": group["lang"], "n_words": seqs.sizes, "n_repeated": seqs.repeats, "log_perplexity": pa.array(value, mask=seqs.sizes == 0)})
-
-    store, path = open_store(folder)
-    if chunks:
-        for n in range(ORDER, 0, -1):
-            marked.groupBy("chunk").applyInArrow(asking(n), "n bigint").agg(F.sum("n")).collect()
-            found = [r["stats"] for r in spark.range(0, parts, 1, parts).mapInArrow(answering(n), "stats array<bigint>").collect()]
-            stats[n] = {h: np.sum([r[1:] for r in found if r[0] == h], axis=0).tolist() for h in (0, 1)}
-            store.delete_dir(f"{path}/ask{n}")
-    marked.groupBy("chunk").applyInArrow(score, "doc_id bigint, lang string, n_words bigint, n_repeated bigint, log_perplexity double").write.parquet(f"{folder}/scores")
-    if chunks:
-        for name in ["texts", *[f"answer{n}" for n in range(1, ORDER + 1)]]:
-            store.delete_dir(f"{path}/{name}")
+        return pa.table({"doc_id": table["doc_id"], "lang": table["lang"], "n_words": seqs.sizes, "n_repeated": seqs.repeats, "log_perplexity": pa.array(value, mask=seqs.sizes == 0)})
+
+    asked = chunks.repartition(size + 1, "chunk").mapInArrow(ask, BLOCK).drop("counts")
+    answers = asked.groupBy("n", "part").cogroup(model.groupBy("n", "part")).applyInArrow(_look_up, "chunk bigint, n int, part int, counts binary")
+    answers.groupBy("chunk").applyInArrow(score, "doc_id bigint, lang string, n_words bigint, n_repeated bigint, log_perplexity double").write.mode("append").parquet(scores)
+    if size:
+        store, path = open_store(texts)
+        store.delete_dir(path)
+
+
+def score_documents(documents: DataFrame, trusted: DataFrame, waves: int = WAVES) -> DataFrame:
+    """``doc_id, lang, n_words, n_repeated, log_perplexity``, one row for each input row.
+
+    ``trusted`` has the ``doc_id`` of the documents to learn from.  NULL texts and
+    those without words have no perplexity.  The number of ``waves`` changes no score.
+    """
+    spark = documents.sparkSession
+    folder = run_dir(spark, "quality")
+    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
+    with shuffles_deleted(spark):
+        model, stats, parts = _learn(docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns), folder)
+        wave = F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves))
+        for i in range(waves):
+            _score_wave(docs.where(wave == i), model, stats, parts, f"{folder}/wave-{i}", f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")
 
 

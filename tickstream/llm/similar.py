@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tickstream.llm.storage import slices
+from tickstream.llm.storage import shuffles_deleted, slices
 from tickstream.operators.graph import connected_components
 from tickstream.session import run_dir
 
@@ -331,7 +331,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     folder = run_dir(spark, "similar")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with shuffles_deleted(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     summaries = _summaries(documents, f"{folder}/summaries")

@@ -13,6 +13,9 @@ import uuid
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -34,6 +37,17 @@ def publish(store: fs.FileSystem, path: str):
     store.move(attempt, path)
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession):
+    """Delete the shuffle files of each query run in this block when it ends, not when the session gets to it."""
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+
+
 def slices(lengths, most: int):
     """``(start, end)`` runs of consecutive items whose lengths add up to about ``most`` (one item at least)."""
     start, total = 0, 0
