@@ -143,14 +143,16 @@ def _bounds(parts: int) -> np.ndarray:
 
 def _squeeze(values: np.ndarray, size: int) -> bytes:
     """The lowest ``size`` bytes of all values, compressed byte by byte: first the lowest of each, then the next."""
-    return zstandard.compress(values.astype("<u8").view("u1").reshape(-1, 8)[:, :size].T.tobytes(), 1)
+    width = 4 if size <= 4 else 8
+    return zstandard.compress(np.ascontiguousarray(values, f"<u{width}").view("u1").reshape(-1, width)[:, :size].T.tobytes(), 1)
 
 
 def _expand(data: bytes, size: int) -> np.ndarray:
+    width = 4 if size <= 4 else 8
     planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(size, -1)
-    values = np.zeros((planes.shape[1], 8), "u1")
+    values = np.zeros((planes.shape[1], width), "u1")
     values[:, :size] = planes.T
-    return values.view("<u8").reshape(-1)
+    return values.view(f"<u{width}").reshape(-1)
 
 
 def _counts(data: bytes, n: int) -> np.ndarray:
@@ -210,14 +212,17 @@ def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
     if asked.num_rows:
         n = asked["n"][0].as_py()
         width = 1 if n == ORDER else len(COUNTS)
-        known, counts = np.zeros(1, "u8"), np.zeros((2, width, 1), "i8")
+        known, counts = np.zeros(1, "u8"), np.zeros((2, width, 1), "u4")
         if model.num_rows:
             known = np.cumsum(_expand(model["keys"][0].as_py(), 6), dtype="u8")
-            counts = _expand(model["counts"][0].as_py(), 4).astype("i8").reshape(2, width, -1)
+            counts = _expand(model["counts"][0].as_py(), 4).reshape(2, width, -1)
         for half, keys in zip(asked["half"].to_pylist(), asked["keys"]):
             keys = np.cumsum(_expand(keys.as_py(), 6), dtype="u8")
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            answers.append(_squeeze((counts[1 - half][:, at] * (known[at] == keys)).reshape(-1), 4))
+            hit = np.flatnonzero(known[at] == keys)
+            answer = np.zeros((width, len(keys)), "u4")
+            answer[:, hit] = counts[1 - half][:, at[hit]]
+            answers.append(_squeeze(answer.reshape(-1), 4))
     return pa.table({"chunk": asked["chunk"], "n": asked["n"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
 
 
