@@ -83,3 +83,30 @@ def test_landing_again_changes_nothing_and_gaps_are_reported(spark, scratch_dir)
     ]
     for block in (1, 4, 1_000_000):
         assert sorted(map(tuple, restoring.missing_offsets(counting, block).collect())) == [(0, 1), (5, 8)]
+
+
+class Appender:
+    """A stand-in for a producer, which adds each value to the end of a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def send(self, name, value):
+        with open(self.path, "ab") as out:
+            out.write(value + b"\n")
+        return self
+
+    def get(self):
+        return None
+
+    def flush(self):
+        pass
+
+
+def test_records_are_sent_in_their_order(spark, scratch_dir):
+    path = f"{scratch_dir}/topic"
+    records = spark.range(60).selectExpr("id AS record_offset", "CAST(id AS string) AS record_value", "CAST(id DIV 25 AS int) AS part").repartition(7)
+    Appender.__module__ = "__main__"  # so that the class travels to the tasks by value
+    restoring.send_in_order(records, lambda: Appender(path), f"{scratch_dir}/refused")
+    with open(path) as sent:
+        assert [int(line) for line in sent] == list(range(60))
