@@ -87,6 +87,15 @@ def test_correlations_and_beta_match_brute_force(spark):
         x = np.array([rets[s][m] for m in both])
         y = np.array([rets["BTCUSDT"][m] for m in both])
         assert r.beta == pytest.approx(np.cov(x, y, bias=True)[0, 1] / np.var(y), rel=1e-9)
+        assert r.correlation == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+
+
+def test_a_price_that_never_moves_has_no_correlation(spark):
+    still = F.transform("payload", lambda t: F.when(t["symbol"] == "AUSDT", t.withField("close", F.lit("5"))).otherwise(t))
+    env = minute_envelopes(spark).withColumn("payload", still)
+    betas = {r.symbol: r for r in market.beta_to_btc(env).collect()}
+    assert (betas["AUSDT"].beta, betas["AUSDT"].correlation) == (0.0, None)
+    assert betas["BUSDT"].correlation < 0
 
 
 def test_components(spark):
