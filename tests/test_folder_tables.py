@@ -34,3 +34,7 @@ def same_rows(stream, batch, n=20):
 
 def test_frames_are_ingested(spark, folder):
     same_rows(jobs.ingest_frames_stream(spark, folder), jobs.ingest_frames(spark, folder))
+
+
+def test_records_are_landed(spark, folder):
+    same_rows(jobs.land_lake_stream(spark, folder), jobs.land_lake(spark, folder))
