@@ -38,3 +38,8 @@ def test_frames_are_ingested(spark, folder):
 
 def test_records_are_landed(spark, folder):
     same_rows(jobs.land_lake_stream(spark, folder), jobs.land_lake(spark, folder))
+
+
+def test_latest_prices_are_kept(spark, folder):
+    (row,) = jobs.latest_price_upsert(spark, folder).collect()
+    assert (row.symbol, row.last_close, row.updates) == ("A", 19.0, 20)
