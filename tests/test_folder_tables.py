@@ -43,3 +43,7 @@ def test_records_are_landed(spark, folder):
 def test_latest_prices_are_kept(spark, folder):
     (row,) = jobs.latest_price_upsert(spark, folder).collect()
     assert (row.symbol, row.last_close, row.updates) == ("A", 19.0, 20)
+
+
+def test_frames_are_published(spark, folder):
+    same_rows(jobs.publish_envelopes_stream(spark, folder), jobs.publish_envelopes(spark, folder))
