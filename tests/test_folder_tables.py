@@ -47,3 +47,7 @@ def test_latest_prices_are_kept(spark, folder):
 
 def test_frames_are_published(spark, folder):
     same_rows(jobs.publish_envelopes_stream(spark, folder), jobs.publish_envelopes(spark, folder))
+
+
+def test_lake_objects_refresh_the_table(spark, folder):
+    same_rows(jobs.refresh_envelope_table_stream(spark, folder), jobs.reload_envelope_table(spark, folder))
