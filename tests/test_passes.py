@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tickstream.operators import market
+from tickstream.operators import features, market
 from tickstream.schemas import ENVELOPE
 
 T0 = 1709510400000
@@ -33,3 +33,15 @@ def test_symbols_are_clustered_in_one_pass(counted):
     envelopes, n, seen = counted
     assert market.symbol_return_clusters(envelopes).count() == 3
     assert seen.value == n
+
+
+def test_averages_take_one_pass_and_run_on_across_batches(spark, counted):
+    envelopes, n, seen = counted
+    whole = {(r.symbol, r.t_ms): r.ewma_20 for r in features.ewma_prices(envelopes).collect()}
+    assert seen.value == n and len(whole) == 3 * n
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        parts = {(r.symbol, r.t_ms): r.ewma_20 for r in features.ewma_prices(envelopes).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert parts == pytest.approx(whole, rel=1e-12)

@@ -12,6 +12,7 @@ is chosen from the data so the busiest segment holds about 250,000 rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -32,6 +33,7 @@ from tickstream.operators.ordered import (
     with_halo,
 )
 from tickstream.operators.ticks import AS_OF_SQL, FLAT_CTE, FLAT_ORDER, flat_ticks_with_keys
+from tickstream.session import run_dir
 
 THRESHOLD = 0.0002
 FEATURES = ["close_24h", "base_volume_24h", "quote_volume_24h", "ret_5m_back", "sma_3", "sma_10", "vol_chg"]
@@ -40,6 +42,14 @@ TRAIN_COLUMNS = [*FEATURE_COLUMNS, "target"]
 TICK_FEATURE_COLUMNS = [*FEATURE_COLUMNS, "t_ms", "pos", "ret_5m_future", "target"]
 
 
+def written_ticks(envelopes: DataFrame) -> DataFrame:
+    """Flat ticks with their ordering keys, read back from a new run folder, so that several passes unpack the envelopes once."""
+    spark, flat = envelopes.sparkSession, flat_ticks_with_keys(envelopes)
+    folder = run_dir(spark, "flat_ticks")
+    flat.write.parquet(folder)
+    return spark.read.schema(flat.schema).parquet(folder)
+
+
 def _segment_width(flat: DataFrame, segment_ms: int | None) -> int:
     if segment_ms is None:
         return auto_segment_ms(flat, "symbol", F.col("ts_ms"), F.col("t_ms"))
@@ -106,8 +116,13 @@ def infer_features(
     the horizon has no previous row and is dropped; this is not a filter
     over the training rows.
     """
-    flat = flat_ticks_with_keys(envelopes).where(F.col("ts_ms") >= F.lit(as_of_ms - _ms(horizon)))
-    feats = drop_halo(_back_features(_segmented(flat, before=9, after=0, segment_ms=segment_ms)))
+    return infer_features_of(flat_ticks_with_keys(envelopes), as_of_ms, horizon, segment_ms)
+
+
+def infer_features_of(flat: DataFrame, as_of_ms: int, horizon=timedelta(days=2), segment_ms: int | None = None) -> DataFrame:
+    """:func:`infer_features` over flat ticks that carry their ordering keys."""
+    recent = flat.where(F.col("ts_ms") >= F.lit(as_of_ms - _ms(horizon)))
+    feats = drop_halo(_back_features(_segmented(recent, before=9, after=0, segment_ms=segment_ms)))
     complete = F.lit(True)
     for c in ("ret_5m_back", "sma_3", "sma_10", "vol_chg"):
         complete = complete & F.col(c).isNotNull()
@@ -159,25 +174,39 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = N
     recursion is linear, so it splits exactly over segments of a symbol:
     each segment computes its own average from zero in pandas, a pass over
     the one-row-per-segment summary carries the value each segment starts
-    from, and every row adds its decayed share of that carry.  No task ever
-    holds more than one segment of one symbol.
+    from, and every row adds its decayed share of that carry.  Sorted rows
+    pass through pandas in batches, each with many small segments or a part
+    of a large one, so memory does not depend on the size of a segment.
     """
     alpha = 2.0 / (span + 1)
     decay = 1.0 - alpha
-    flat = flat_ticks_with_keys(envelopes)
+    flat = written_ticks(envelopes)
     flat = flat.withColumn(SEG, time_segment(F.col("ts_ms"), F.col("t_ms"), _segment_width(flat, segment_ms)))
-    # Only the event time in milliseconds passes through pandas, whose own timestamps end in 2262.
-    cols = ["ts_ms", "symbol", "t_ms", "pos", "close_24h", SEG, *[c for c in FLAT_ORDER if c not in ("ts_ms", "t_ms", "pos", "close_24h")]]
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(FLAT_ORDER, na_position="first", kind="stable").reset_index(drop=True)
-        k = np.arange(len(pdf), dtype=np.float64)
-        started = pdf["close_24h"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        pdf["_k"] = k.astype(np.int64)
-        pdf["_local"] = started - np.power(decay, k + 1) * pdf["close_24h"].iloc[0]
-        return pdf[["ts_ms", "symbol", "t_ms", "pos", "close_24h", SEG, "_k", "_local"]]
+    ordered = flat.repartition("symbol", SEG).sortWithinPartitions("symbol", SEG, *FLAT_ORDER)
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_segment, rows_before, value_before = None, 0, 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            symbol, seg, close = pdf["symbol"], pdf[SEG], pdf["close_24h"]
+            starts = (symbol.ne(symbol.shift()) | seg.ne(seg.shift())).to_numpy()
+            run, first = starts.cumsum() - 1, np.flatnonzero(starts)
+            k = np.arange(len(pdf)) - first[run]
+            started = close.groupby(run).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+            value = started - np.power(decay, k + 1) * close.to_numpy()[first][run]
+            if open_segment == (symbol.iloc[0], seg.iloc[0]):
+                going_on = run == 0
+                value[going_on] += np.power(decay, k[going_on] + 1) * value_before
+                k[going_on] += rows_before
+            open_segment, rows_before, value_before = (symbol.iloc[-1], seg.iloc[-1]), k[-1] + 1, value[-1]
+            yield pdf.assign(_k=k, _local=value)
 
-    rows = flat.select(*cols).groupBy("symbol", SEG).applyInPandas(local, _EWMA_LOCAL)
+    # Only the event time in milliseconds passes through pandas, whose own timestamps end in 2262.
+    averaged = ordered.select("ts_ms", "symbol", "t_ms", "pos", "close_24h", SEG).mapInPandas(local, _EWMA_LOCAL)
+    folder = run_dir(envelopes.sparkSession, "segment_averages")
+    averaged.write.parquet(folder)
+    rows = envelopes.sparkSession.read.schema(_EWMA_LOCAL).parquet(folder)
     summary = rows.groupBy("symbol", SEG).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("_local", "_k").alias("_last"),
