@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tickstream.operators import features, market
+from tickstream.plans import jobs
 from tickstream.schemas import ENVELOPE
 
 T0 = 1709510400000
@@ -45,3 +46,10 @@ def test_averages_take_one_pass_and_run_on_across_batches(spark, counted):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert parts == pytest.approx(whole, rel=1e-12)
+
+
+def test_the_direction_model_is_trained_in_one_pass(spark, counted, monkeypatch):
+    envelopes, n, seen = counted
+    monkeypatch.setattr(jobs, "_envelopes", lambda *_: envelopes)
+    assert jobs.direction_model_train(spark, "").count() > 0
+    assert seen.value == n
