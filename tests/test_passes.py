@@ -53,3 +53,10 @@ def test_the_direction_model_is_trained_in_one_pass(spark, counted, monkeypatch)
     monkeypatch.setattr(jobs, "_envelopes", lambda *_: envelopes)
     assert jobs.direction_model_train(spark, "").count() > 0
     assert seen.value == n
+
+
+def test_direction_scores_take_one_pass_and_the_newest_receipt(spark, counted, monkeypatch):
+    envelopes, n, seen = counted
+    monkeypatch.setattr(jobs, "_envelopes", lambda *_: envelopes)
+    assert jobs.direction_model_score(spark, "").count() > 0
+    assert seen.value == 2 * n
