@@ -4,8 +4,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickstream.operators import features, market
+from tickstream.operators import candles, features, market
 from tickstream.plans import jobs
 from tickstream.schemas import ENVELOPE
 
@@ -60,3 +61,11 @@ def test_direction_scores_take_one_pass_and_the_newest_receipt(spark, counted, m
     monkeypatch.setattr(jobs, "_envelopes", lambda *_: envelopes)
     assert jobs.direction_model_score(spark, "").count() > 0
     assert seen.value == 2 * n
+
+
+def test_one_long_silence_is_filled_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(candles, "FILLED_PER_TASK", 10_000)
+    rows = [(t, [("AUSDT", "1", {"e": str(t)})], None) for t in (T0, T0 + 100_000 * 60_000)]
+    grid = candles.minute_price_grid(spark.createDataFrame(rows, ENVELOPE)).where("filled")
+    sizes = [r["count"] for r in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 99_999 and max(sizes) < 30_000
