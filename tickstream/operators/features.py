@@ -190,7 +190,7 @@ def ewma_prices(envelopes: DataFrame, span: int = 20, segment_ms: int | None = N
             if pdf.empty:
                 continue
             symbol, seg, close = pdf["symbol"], pdf[SEG], pdf["close_24h"]
-            starts = (symbol.ne(symbol.shift()) | seg.ne(seg.shift())).to_numpy()
+            starts = (symbol.ne(symbol.shift()) | seg.ne(seg.shift(fill_value=0))).to_numpy()
             run, first = starts.cumsum() - 1, np.flatnonzero(starts)
             k = np.arange(len(pdf)) - first[run]
             started = close.groupby(run).ewm(alpha=alpha, adjust=False).mean().to_numpy()
