@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.functions.numeric import safe_div, safe_log_ratio
 from tickstream.operators import candles, features, market
 from tickstream.plans import jobs
 from tickstream.schemas import ENVELOPE
@@ -69,3 +70,16 @@ def test_one_long_silence_is_filled_by_many_tasks(spark, monkeypatch):
     grid = candles.minute_price_grid(spark.createDataFrame(rows, ENVELOPE)).where("filled")
     sizes = [r["count"] for r in grid.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 99_999 and max(sizes) < 30_000
+
+
+def test_each_window_of_the_features_is_evaluated_once(spark, capsys):
+    features.tick_features(spark.createDataFrame([(T0, [("AUSDT", "1", {"e": str(T0)})], None)], ENVELOPE)).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(f"{f}#") for f in ("lag(close_24h", "lag(quote_volume_24h", "lead(close_24h", "avg(close_24h")] == [1, 1, 1, 2]
+
+
+def test_guarded_ratios(spark):
+    inf, nan = float("inf"), float("nan")
+    pairs = [(2.0, 1.0), (0.0, 1.0), (-1.0, 1.0), (1.0, 0.0), (inf, 1.0), (nan, 1.0), (1.0, nan), (1.0, inf), (None, 1.0), (1e300, 1e-300)]
+    rows = spark.createDataFrame(pairs, "a double, b double").select(safe_div(F.col("a"), F.col("b")), safe_log_ratio(F.col("a"), F.col("b")))
+    assert [tuple(r) for r in rows.collect()] == [(2.0, math.log(2.0)), (0.0, None), (-1.0, None), *[(None, None)] * 4, (0.0, None), *[(None, None)] * 2]

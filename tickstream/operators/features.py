@@ -61,16 +61,25 @@ def _segmented(flat: DataFrame, before: int, after: int, segment_ms: int | None)
     return with_halo(flat, "symbol", FLAT_ORDER, seg, before, after)
 
 
+# Guarded arithmetic names its arguments several times, and Spark evaluates a window
+# function wherever it is named.  So windows get columns of their own first.
+
 def _back_features(df: DataFrame) -> DataFrame:
     w = segment_window("symbol")
     close, quote = F.col("close_24h"), F.col("quote_volume_24h")
-    prev_close, prev_quote = F.lag(close).over(w), F.lag(quote).over(w)
-    return df.select(
+    seen = df.select(
+        "*",
+        F.lag(close).over(w).alias("_prev_close"),
+        F.lag(quote).over(w).alias("_prev_quote"),
+        F.avg(close).over(w.rowsBetween(-2, 0)).alias("_avg_3"),
+        F.avg(close).over(w.rowsBetween(-9, 0)).alias("_avg_10"),
+    )
+    return seen.select(
         "*",
-        safe_log_ratio(close, prev_close).alias("ret_5m_back"),
-        finite(F.avg(close).over(w.rowsBetween(-2, 0))).alias("sma_3"),
-        finite(F.avg(close).over(w.rowsBetween(-9, 0))).alias("sma_10"),
-        safe_div(quote - prev_quote, prev_quote).alias("vol_chg"),
+        safe_log_ratio(close, F.col("_prev_close")).alias("ret_5m_back"),
+        finite(F.col("_avg_3")).alias("sma_3"),
+        finite(F.col("_avg_10")).alias("sma_10"),
+        safe_div(quote - F.col("_prev_quote"), F.col("_prev_quote")).alias("vol_chg"),
     )
 
 
@@ -87,8 +96,8 @@ def tick_features_of(flat: DataFrame, threshold: float = THRESHOLD, segment_ms:
     """:func:`tick_features` over flat ticks that carry their ordering keys."""
     h = _segmented(flat, before=9, after=1, segment_ms=segment_ms)
     w = segment_window("symbol")
-    feats = _back_features(h).withColumn(
-        "ret_5m_future", safe_log_ratio(F.lead("close_24h").over(w), F.col("close_24h"))
+    feats = _back_features(h.withColumn("_next_close", F.lead("close_24h").over(w))).withColumn(
+        "ret_5m_future", safe_log_ratio(F.col("_next_close"), F.col("close_24h"))
     )
     return drop_halo(feats.withColumn("target", _label(F.col("ret_5m_future"), threshold))).select(*TICK_FEATURE_COLUMNS)
 
@@ -133,9 +142,9 @@ def rolling_volatility(envelopes: DataFrame, rows: int = 30, segment_ms: int | N
     """Sample standard deviation of the last ``rows`` tick log returns (this row included)."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=rows, after=0, segment_ms=segment_ms)
     w = segment_window("symbol")
-    ret = safe_log_ratio(F.col("close_24h"), F.lag("close_24h").over(w))
     frame = w.rowsBetween(-(rows - 1), 0)
-    with_ret = h.withColumn("_ret", ret)
+    seen = h.withColumn("_prev_close", F.lag("close_24h").over(w))
+    with_ret = seen.withColumn("_ret", safe_log_ratio(F.col("close_24h"), F.col("_prev_close")))
     out = with_ret.withColumn(
         "vol_30",
         F.when(F.count("_ret").over(frame) >= 2, F.stddev_samp("_ret").over(frame)),
@@ -149,7 +158,8 @@ def price_jumps(
     """Ticks whose return exceeds ``z`` standard deviations of the previous ``rows`` returns."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=rows + 1, after=0, segment_ms=segment_ms)
     w = segment_window("symbol")
-    with_ret = h.withColumn("ret_5m_back", safe_log_ratio(F.col("close_24h"), F.lag("close_24h").over(w)))
+    seen = h.withColumn("_prev_close", F.lag("close_24h").over(w))
+    with_ret = seen.withColumn("ret_5m_back", safe_log_ratio(F.col("close_24h"), F.col("_prev_close")))
     frame = w.rowsBetween(-rows, -1)
     sigma = F.when(F.count("ret_5m_back").over(frame) >= min_rows, F.stddev_samp("ret_5m_back").over(frame))
     scored = drop_halo(with_ret.withColumn("_sigma", sigma))
@@ -162,8 +172,9 @@ def volume_spikes(envelopes: DataFrame, threshold: float = 0.5, segment_ms: int
     """Ticks whose 24h quote volume rose by more than ``threshold`` (a fraction) over the previous tick."""
     h = _segmented(flat_ticks_with_keys(envelopes), before=1, after=0, segment_ms=segment_ms)
     w = segment_window("symbol")
-    prev = F.lag("quote_volume_24h").over(w)
-    out = drop_halo(h.withColumn("vol_chg", safe_div(F.col("quote_volume_24h") - prev, prev)))
+    prev = F.col("_prev_quote")
+    seen = h.withColumn("_prev_quote", F.lag("quote_volume_24h").over(w))
+    out = drop_halo(seen.withColumn("vol_chg", safe_div(F.col("quote_volume_24h") - prev, prev)))
     return out.where(F.col("vol_chg") > threshold).select("ts", "symbol", "t_ms", "pos", "quote_volume_24h", "vol_chg")
 
 
