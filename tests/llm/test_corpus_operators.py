@@ -112,6 +112,13 @@ def test_quality_model_sums_to_one_and_separates(spark):
                 assert abs(scores[i] + np.mean([np.log(p(x)) for x in zip(w, w[1:], w[2:])])) < 1e-9
 
 
+def test_quality_finds_distinct_sequences():
+    for top, n in ((1 << 44, 5000), (300, 5000), (1 << 63, 5000), (1, 1), (1, 0)):
+        keys = np.random.default_rng(n).integers(0, top, n, dtype="u8")
+        for got, want in zip(quality._distinct(keys), np.unique(keys, return_inverse=True)):
+            assert got.dtype == want.dtype and np.array_equal(got, want)
+
+
 def test_quality_sees_word_order_and_repeated_words(spark):
     names = [f"pre{a}{a}ing" for a in "abcdefghijkl"]
     runs = [[names[(i + j + j // (5 + i % 7)) % 12] for j in range(80 + i)] for i in range(80)]

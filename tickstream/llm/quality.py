@@ -37,9 +37,11 @@ from tickstream.llm.storage import open_store, publish, shuffles_deleted, slices
 from tickstream.session import run_dir
 
 ORDER = 3
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 5_000_000
+# How many chunks of trusted text a range of the model has the sequences of.
+CHUNKS_PER_RANGE = 6
 WAVES = 6
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 # Of a billion sequences, one in 16,000 unseen ones is taken for a seen one.
 KEY_BITS = 44
 # A language's threshold on the logarithm of the perplexity is its upper
@@ -108,6 +110,26 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - KEY_BITS)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each key its place among them.
+
+    Numbers that hold a key and its position are sorted several times faster than
+    positions by their keys; this takes keys and positions of 64 bits together.
+    """
+    least = keys.min() if len(keys) else np.uint64(0)
+    bits = len(keys).bit_length()
+    if not len(keys) or int(keys.max() - least).bit_length() + bits > 64:
+        return np.unique(keys, return_inverse=True)
+    both = ((keys - least) << np.uint64(bits)) | np.arange(len(keys), dtype="u8")
+    both.sort()
+    position = (both & np.uint64((1 << bits) - 1)).astype("i8")
+    both >>= np.uint64(bits)
+    new = np.concatenate([[True], both[1:] != both[:-1]])
+    at = np.empty(len(keys), "i8")
+    at[position] = np.cumsum(new) - 1
+    return both[new] + least, at
+
+
 class Sequences:
     """The distinct word sequences of a chunk, by length.
 
@@ -131,7 +153,7 @@ class Sequences:
                 start = np.uint64((int(start) + pow(FACTOR, n - 1, 1 << 64)) % (1 << 64))
             if n >= shortest:
                 # The sequence before a text's first word is made of start marks.
-                self.keys[n], at = np.unique(_key(np.append(hashes, start)), return_inverse=True)
+                self.keys[n], at = _distinct(_key(np.append(hashes, start)))
                 self.at[n] = at[:-1]
                 self.before[n] = np.concatenate([at[-1:], at[:-2]])[: len(last)]
                 self.before[n][first] = at[-1]
@@ -182,7 +204,7 @@ def _sum_range(asked: pa.Table) -> pa.Table:
     keys = [np.cumsum(_expand(x.as_py(), 6), dtype="u8") for x in asked["keys"]]
     given = np.concatenate([_counts(x.as_py(), n) for x in asked["counts"]], axis=1)
     sizes = [len(k) for k in keys]
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, at = _distinct(np.concatenate(keys))
     half = np.repeat(half, sizes)
     own, model, stats = np.zeros(len(at), "i8"), [], []
     for h in (0, 1):
@@ -191,8 +213,9 @@ def _sum_range(asked: pa.Table) -> pa.Table:
             total = np.bincount(at[some], counts[some], len(distinct)).astype("i8")
             model.append(total)
             if i == 0:
-                owner = some[np.unique(at[some], return_index=True)[1]]
-                own[owner] = total[at[owner]]
+                owner = np.full(len(distinct), -1)
+                owner[at[some[::-1]]] = some[::-1]  # the first to count it
+                own[owner[owner >= 0]] = total[owner >= 0]
                 stats += [*[int((total == k).sum()) for k in (1, 2, 3, 4)], int((total > 0).sum()), int(total.sum())]
     answers = [_squeeze(x, 4) for x in np.split(own, np.cumsum(sizes)[:-1])]
     rows = len(answers)
@@ -311,7 +334,7 @@ def _learn(documents: DataFrame, folder: str) -> tuple[DataFrame, dict[int, np.n
     documents.mapInArrow(_store_texts(texts), "chunk bigint, half int").write.parquet(f"{folder}/trusted-chunks")
     chunks = spark.read.parquet(f"{folder}/trusted-chunks")
     size = chunks.count()
-    parts = size // 4 + 1
+    parts = size // CHUNKS_PER_RANGE + 1
 
     def first(batches):
         for batch in batches:
