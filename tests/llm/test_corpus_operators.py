@@ -153,6 +153,31 @@ def test_similar_groups_equal_brute_force(spark):
     assert similar.similar_groups(docs(spark, [])).count() == 0
 
 
+def test_sketches_keep_similar_sets_together():
+    rnd = np.random.default_rng(3)
+    sets = []
+    for size in (1, 5, 6, 30, 50, 63, 64, 500, 1100):
+        base = rnd.integers(0, 2**63, size).astype("u8")
+        sets += [np.unique(np.concatenate([base[: size - cut], rnd.integers(0, 2**63, more).astype("u8")])) for cut, more in ((0, 0), (0, size // 4), (size // 9, size // 9), (size // 2, size // 2))]
+    alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    found = similar.sketch_clusters(np.array([len(s) for s in sets]), [similar.sketch(s) for s in sets]).tolist()
+    linked = [(i, j) for i, s in enumerate(sets) for j, t in enumerate(sets[:i]) if alike(s, t)]
+    assert len(linked) > 8 and all(found[i] == found[j] for i, j in linked)
+    assert found.count(found[-1]) == found.count(found[-5]) == 1
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rnd = random.Random(7)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, passage + " " + " ".join(f"w{rnd.randrange(10**6)}" for _ in range(160))) for i in range(40)]
+    rows.append((50, rows[3][1] + " more"))
+    pack, packed = similar._packed_sets, []
+    monkeypatch.setattr(similar, "_packed_sets", lambda documents: packed.extend(r.doc_id for r in documents.select("doc_id").collect()) or pack(documents))
+    got = {r.doc_id: r.component_id for r in similar.similar_groups(docs(spark, rows)).collect()}
+    assert got == {i: 3 if i == 50 else i for i, _ in rows}
+    assert sorted(packed) == [3, 50]
+
+
 def test_repeated_rows_are_dropped(spark):
     a, b, c = "one two three four five six", "sun moon star sky rain wind", "sea hill snow wind rain sun"
     frame = docs(spark, [(1, a), (1, a), (2, a), (3, b), (10, a), (11, c), (12, c)]).withColumn("doc_id", F.when(F.col("doc_id") < 10, F.col("doc_id")))

@@ -11,13 +11,14 @@ prefixes have two.  Small sets are therefore indexed by all pairs of shingles in
 their prefix, large sets by the single shingles; the size at which it changes is
 the one with the least estimated cost, and sets around it are indexed both ways.
 
-Candidates are not listed as pairs.  Every set goes to the largest of its lists,
-where whole sets are compared while the list's groups are traced: once a set has
-joined a group, no other set of that group is compared with it.  A second round
-does the same for lists that still hold sets of several groups.  Lists whose
-sets have met in neither round are then compared whole, so the result is
-complete.  Of lists that hold the same sets, as a shared passage makes them, only
-one is kept.
+Candidates are not listed as pairs.  Most sets of a list only share a passage.  They
+are told apart by sketches: bitmaps with one bit for each shingle, whose common bits
+tell how many shingles two sets can share at most.  Sets that may be similar by their
+sketches, directly or through others, form a cluster.  Only then do whole sets travel,
+each to its cluster, where the groups are traced: once a set has joined a group, no
+other set of that group is compared with it.  No two similar sets are in different
+clusters, so the result is complete.  Of lists that hold the same sets, as a shared
+passage makes them, only one is kept.
 
 Shingles and sets are named by 64-bit hashes.  To be compared, a set travels as
 its compressed text, which takes about a third of the room of its hashes.
@@ -114,6 +115,37 @@ def set_name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap with a bit for each shingle; several may share one.  Its length is a power of two above their number."""
+    bits = np.zeros(1 << max(6, len(shingles).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def sketch_clusters(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """For each set one of its cluster: sets that may be similar, as far as their sketches tell, are in the same."""
+    lengths = np.array([len(s) // 8 for s in sketches])
+    order = np.argsort(sizes, kind="stable")
+    cluster = np.arange(len(sizes))
+    for length in np.unique(lengths):
+        # Similar sets have sketches of the same length or of the next, which is folded.
+        own, longer = order[lengths[order] == length], order[lengths[order] == 2 * length]
+        bits = np.frombuffer(b"".join(sketches[i] for i in own), "u8").reshape(-1, length)
+        folded = np.frombuffer(b"".join(sketches[i] for i in longer), "u8").reshape(-1, 2, length)
+        bits, sets = np.concatenate([bits, folded[:, 0] | folded[:, 1]]), np.concatenate([own, longer])
+        n = sizes[sets]
+        hidden = n - np.bitwise_count(bits).sum(1, dtype="i8")
+        for i, end in enumerate(np.searchsorted(n, n[: len(own)] * 100 // PERCENT, "right").tolist()):
+            if end > i + 1:
+                others = slice(i + 1, end)
+                both = np.bitwise_count(bits[others] & bits[i]).sum(1, dtype="i8") + np.minimum(hidden[others], hidden[i])
+                near = both * 100 >= PERCENT * (n[others] + n[i] - both)
+                met = np.unique(cluster[np.append(sets[others][near], sets[i])])
+                if len(met) > 1:
+                    cluster[np.isin(cluster, met)] = met[0]
+    return cluster
+
+
 def prefix_length(n: np.ndarray | int, shared: int, percent: int = PERCENT):
     """How many of ``n`` ordered shingles hold at least ``shared`` common ones with any similar set."""
     return np.minimum(n, n - -(-n * percent // 100) + shared)
@@ -133,7 +165,7 @@ def _over_sets(documents: DataFrame, make, schema: str) -> DataFrame:
 
 
 def _summaries(documents: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, n_shingles, set_id, repeats``; ``repeats`` are shingles of several neighbouring documents."""
+    """``doc_id, n_shingles, set_id, sketch, repeats``; ``repeats`` are shingles of several neighbouring documents."""
 
     def make(ids, sets, texts):
         found, times = np.unique(np.concatenate(sets), return_counts=True)
@@ -143,10 +175,11 @@ def _summaries(documents: DataFrame, folder: str) -> DataFrame:
             ids,
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([set_name(s) for s in sets], pa.int64()),
+            pa.array([sketch(s) for s in sets], pa.binary()),
             pa.array(repeats, pa.list_(pa.int64())),
         ]
 
-    _over_sets(documents, make, "doc_id bigint, n_shingles bigint, set_id bigint, repeats array<bigint>").write.parquet(folder)
+    _over_sets(documents, make, "doc_id bigint, n_shingles bigint, set_id bigint, sketch binary, repeats array<bigint>").write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
 
@@ -272,8 +305,12 @@ def linked_roots(names: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
     return out
 
 
-def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src, dst`` links within each list of ``assigned`` (``set_id, list``), compared in blocks."""
+def _over_lists(assigned: DataFrame, sets: DataFrame, unpack, make, schema: str) -> DataFrame:
+    """Run ``make(names, sets)``, which returns columns, over each list of ``assigned`` (``set_id, list``), in blocks.
+
+    Two sets of a list meet in at least one block.  ``sets`` has ``set_id``, ``n`` and
+    what ``unpack`` takes from a batch, one item for each row.
+    """
     sizes = assigned.join(sets.select("set_id", "n").distinct(), "set_id")
     blocks = sizes.groupBy("list").agg((F.floor(F.sum("n") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).cast("int")
@@ -282,34 +319,55 @@ def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
         assigned.join(blocks, "list")
         .select("list", "set_id", own.alias("own"), other.alias("other"))
         .select("set_id", "list", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .join(sets.select("set_id", "packed"), "set_id")
+        .join(sets, "set_id")
     )
+    columns = [x.split()[0] for x in schema.split(", ")]
 
     def run(batches):
-        at, names, sets_ = None, [], []
+        at, names, held = None, [], []
 
-        def links():
-            found = linked_roots(np.array(names), sets_) if len(names) > 1 else []
-            return pa.record_batch([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["src", "dst"])
+        def made():
+            if len(names) > 1:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in make(np.array(names), held)], names=columns)
 
         for batch in batches:
-            rows = zip(zip(*(batch[c].to_pylist() for c in ("list", "a", "b"))), batch["set_id"].to_pylist(), _unpacked(batch["packed"]))
-            for key, name, shingles in rows:
+            rows = zip(zip(*(batch[c].to_pylist() for c in ("list", "a", "b"))), batch["set_id"].to_pylist(), unpack(batch))
+            for key, name, item in rows:
                 if key != at:
-                    if len(names) > 1:
-                        yield links()
-                    at, names, sets_ = key, [], []
+                    yield from made()
+                    at, names, held = key, [], []
                 names.append(name)
-                sets_.append(shingles)
-        yield links()
+                held.append(item)
+        yield from made()
+
+    return dealt.repartition("list", "a", "b").sortWithinPartitions("list", "a", "b", "set_id").mapInArrow(run, schema)
+
+
+def _compare_lists(assigned: DataFrame, sets: DataFrame) -> DataFrame:
+    """``src, dst`` links within each list of ``assigned`` (``set_id, list``)."""
+
+    def make(names, held):
+        found = linked_roots(names, held)
+        return [[x[i] for x in found] for i in (0, 1)]
+
+    return _over_lists(assigned, sets.select("set_id", "n", "packed"), lambda batch: _unpacked(batch["packed"]), make, "src bigint, dst bigint")
+
 
-    return dealt.repartition("list", "a", "b").sortWithinPartitions("list", "a", "b", "set_id").mapInArrow(run, "src bigint, dst bigint")
+def _clusters(lists: DataFrame, summaries: DataFrame, folder: str) -> DataFrame:
+    """``set_id, list``: the sets that may be similar to another one of their lists (``key, set_id``), by cluster."""
+    sketches = summaries.select("set_id", F.col("n_shingles").alias("n"), "sketch").join(lists.select("set_id").distinct(), "set_id", "left_semi")
 
+    def make(names, held):
+        first = names[sketch_clusters(np.array([n for n, _ in held]), [s for _, s in held])]
+        return [names[names != first], first[names != first]]
 
-def _largest_lists(lists: DataFrame) -> DataFrame:
-    """``set_id, list``: for each set the longest list that holds it."""
-    lengths = lists.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return lists.join(lengths, "key").groupBy("set_id").agg(F.max(F.struct("n", "key")).getField("key").alias("list"))
+    unpack = lambda batch: zip(batch["n"].to_pylist(), batch["sketch"].to_pylist())
+    found = _over_lists(lists.withColumnRenamed("key", "list"), sketches.dropDuplicates(["set_id"]), unpack, make, "src bigint, dst bigint")
+    with shuffles_deleted(lists.sparkSession):
+        found.distinct().write.parquet(folder)
+    links = lists.sparkSession.read.parquet(folder)
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    return connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("list"))
 
 
 def _distinct_lists(lists: DataFrame) -> DataFrame:
@@ -350,30 +408,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     by_size = Window.partitionBy("key").orderBy("n", "set_id")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * PERCENT) | (F.col("n") * 100 >= F.lead("n").over(by_size) * PERCENT)
     lists = written(_distinct_lists(written(entries.withColumn("near", near).where("near").select("key", "set_id"), "entries")), "lists")
+    clusters = written(_clusters(lists, summaries, f"{folder}/alike"), "clusters")
 
-    wanted = lists.select("set_id").distinct().join(distinct, "set_id").select("doc_id")
+    wanted = clusters.join(distinct, "set_id").select("doc_id")
     sets = written(_packed_sets(documents.join(wanted, "doc_id", "left_semi")), "sets")
 
-    nodes = lists.select(F.col("set_id").alias("node"))
-    first = written(_largest_lists(lists), "first")
-    links = written(_compare_lists(first, sets), "first-links")
-    groups = connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-
-    def mixed(rows: DataFrame) -> DataFrame:
-        """Rows of the lists whose sets belong to several groups and have not all met."""
-        several = rows.groupBy("key").agg(
-            (F.min("group") != F.max("group")).alias("a"), *[(F.min(c) != F.max(c)).alias(c) for c in ("list", "list2") if c in rows.columns]
-        )
-        met_all = functools.reduce(lambda x, y: x & y, [F.col(c) for c in several.columns if c != "key"])
-        return rows.join(several.where(met_all).select("key"), "key", "left_semi")
-
-    open_lists = written(mixed(lists.join(groups, "set_id").join(first, "set_id")), "open")
-    second = written(_largest_lists(open_lists.select("key", "set_id")).withColumnRenamed("list", "list2"), "second")
-    links = written(links.unionByName(_compare_lists(second.withColumnRenamed("list2", "list"), sets)), "second-links")
-    groups = connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-
-    left = written(mixed(open_lists.drop("group").join(groups, "set_id").join(second, "set_id")).select("set_id", F.col("key").alias("list")), "left")
-    return _finish(summaries, nodes, links.unionByName(_compare_lists(left, sets)))
+    links = written(_compare_lists(clusters, sets), "links")
+    return _finish(summaries, clusters.select(F.col("set_id").alias("node")), links)
 
 
 def _finish(summaries: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
