@@ -7,11 +7,14 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
@@ -119,6 +122,29 @@ def test_quality_finds_distinct_sequences():
             assert got.dtype == want.dtype and np.array_equal(got, want)
 
 
+def test_quality_sums_and_searches_a_range_in_little_memory():
+    """Made-up keys: ten chunks of each half, all in one range."""
+    rng = np.random.default_rng(1)
+    chunks = [np.unique(rng.integers(0, 1 << 20, 50_000, dtype="u8")) for _ in range(20)]
+    size = sum(len(k) for k in chunks)
+    blocks = [quality._blocks(2, c, c % 2, k, np.full((len(quality.COUNTS), len(k)), c + 1), 1) for c, k in enumerate(chunks)]
+    asked = pa.Table.from_batches(blocks)
+    tracemalloc.start()
+    sums = quality._sum_range(asked)
+    most = [tracemalloc.get_traced_memory()[1]]
+    tracemalloc.reset_peak()
+    found = quality._look_up(asked.drop_columns("counts"), sums.filter(pc.is_null(sums["chunk"])))
+    most.append(tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert max(most) < 80 * size
+    totals = [Counter(), Counter()]
+    for c, k in enumerate(chunks):
+        totals[c % 2].update(dict.fromkeys(k.tolist(), c + 1))
+    for c, (k, counts) in enumerate(zip(chunks, found["counts"])):
+        expected = [totals[1 - c % 2][x] for x in k.tolist()]
+        assert (quality._counts(counts.as_py(), 2) == expected).all()
+
+
 def test_quality_sees_word_order_and_repeated_words(spark):
     names = [f"pre{a}{a}ing" for a in "abcdefghijkl"]
     runs = [[names[(i + j + j // (5 + i % 7)) % 12] for j in range(80 + i)] for i in range(80)]

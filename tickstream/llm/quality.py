@@ -40,6 +40,8 @@ ORDER = 3
 CHUNK_CHARS = 5_000_000
 # How many chunks of trusted text a range of the model has the sequences of.
 CHUNKS_PER_RANGE = 6
+# A range is added up, stored and searched in so many pieces, of which a task expands one at a time.
+PIECES = 8
 WAVES = 6
 SLICE_CHARS = 500_000
 # Of a billion sequences, one in 16,000 unseen ones is taken for a seen one.
@@ -154,6 +156,7 @@ class Sequences:
             if n >= shortest:
                 # The sequence before a text's first word is made of start marks.
                 self.keys[n], at = _distinct(_key(np.append(hashes, start)))
+                at = at.astype("i4")
                 self.at[n] = at[:-1]
                 self.before[n] = np.concatenate([at[-1:], at[:-2]])[: len(last)]
                 self.before[n][first] = at[-1]
@@ -179,7 +182,7 @@ def _expand(data: bytes, size: int) -> np.ndarray:
 
 def _counts(data: bytes, n: int) -> np.ndarray:
     """One row for each of the counts kept for sequences of ``n`` words."""
-    return _expand(data, 4).astype("i8").reshape(1 if n == ORDER else len(COUNTS), -1)
+    return _expand(data, 4).reshape(1 if n == ORDER else len(COUNTS), -1)
 
 
 def _blocks(n: int, chunk: int, half: int, keys: np.ndarray, counts: np.ndarray | None, parts: int) -> pa.RecordBatch:
@@ -194,65 +197,80 @@ def _blocks(n: int, chunk: int, half: int, keys: np.ndarray, counts: np.ndarray
     return pa.record_batch([*columns, *[pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)]], names=["n", "part", "chunk", "half", "keys", "counts"])
 
 
-def _sum_range(asked: pa.Table) -> pa.Table:
-    """Add up a range of keys over all chunks.
-
-    Each chunk gets the counts of the sequences that it owns.  The row without chunk
-    is the model's: keys, counts of both halves, and their counts of counts.
-    """
-    n, half = asked["n"][0].as_py(), asked["half"].to_numpy()
-    keys = [np.cumsum(_expand(x.as_py(), 6), dtype="u8") for x in asked["keys"]]
-    given = np.concatenate([_counts(x.as_py(), n) for x in asked["counts"]], axis=1)
-    sizes = [len(k) for k in keys]
-    distinct, at = _distinct(np.concatenate(keys))
-    half = np.repeat(half, sizes)
-    own, model, stats = np.zeros(len(at), "i8"), [], []
+def _sum(keys: np.ndarray, half: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The distinct keys, what the owner of each gets, the sums of both halves, and their counts of counts."""
+    distinct, at = _distinct(keys)
+    own, model, stats = np.zeros(len(at), "u4"), [], []
     for h in (0, 1):
         for i, counts in enumerate(given):
             some = np.flatnonzero((half == h) & (counts > 0))
-            total = np.bincount(at[some], counts[some], len(distinct)).astype("i8")
+            total = np.bincount(at[some], counts[some], len(distinct)).astype("u4")
             model.append(total)
             if i == 0:
                 owner = np.full(len(distinct), -1)
                 owner[at[some[::-1]]] = some[::-1]  # the first to count it
                 own[owner[owner >= 0]] = total[owner >= 0]
                 stats += [*[int((total == k).sum()) for k in (1, 2, 3, 4)], int((total > 0).sum()), int(total.sum())]
-    answers = [_squeeze(x, 4) for x in np.split(own, np.cumsum(sizes)[:-1])]
-    rows = len(answers)
+    return distinct, own, np.concatenate(model), stats
+
+
+def _sum_range(asked: pa.Table) -> pa.Table:
+    """Add up a range of keys over all chunks.
+
+    Each chunk gets the counts of the sequences that it owns.  The rows without chunk
+    are the model's, one for each piece of the range: keys, counts of both halves, and
+    their counts of counts.
+    """
+    n, half = asked["n"][0].as_py(), asked["half"].to_numpy().astype("i1")
+    keys = [np.cumsum(_expand(x.as_py(), 6), dtype="u8") for x in asked["keys"]]
+    given = [_counts(x.as_py(), n) for x in asked["counts"]]
+    own = [np.zeros(len(k), "u4") for k in keys]
+    low, high = min(int(k[0]) for k in keys), max(int(k[-1]) for k in keys) + 1
+    edges = np.array([low + (high - low) * i // PIECES for i in range(PIECES + 1)], "u8")
+    cuts = np.array([np.searchsorted(k, edges) for k in keys])
+    model = []
+    for start, end in zip(cuts.T, cuts.T[1:]):
+        if (start == end).all():
+            continue
+        piece = [slice(a, b) for a, b in zip(start, end)]
+        distinct, mine, totals, stats = _sum(
+            np.concatenate([k[p] for k, p in zip(keys, piece)]), np.repeat(half, end - start), np.concatenate([g[:, p] for g, p in zip(given, piece)], axis=1)
+        )
+        for o, p, values in zip(own, piece, np.split(mine, np.cumsum(end - start)[:-1])):
+            o[p] = values
+        model.append((_squeeze(np.diff(distinct, prepend=np.uint64(0)), 6), _squeeze(totals, 4), stats))
+    rows, more = len(keys), len(model)
     return pa.table({
-        "n": pa.array([n] * (rows + 1), pa.int32()),
-        "part": pa.array([asked["part"][0].as_py()] * (rows + 1), pa.int32()),
-        "chunk": pa.array([*asked["chunk"].to_pylist(), None], pa.int64()),
-        "keys": pa.array([None] * rows + [_squeeze(np.diff(distinct, prepend=np.uint64(0)), 6)], pa.binary()),
-        "counts": pa.array([*answers, _squeeze(np.concatenate(model), 4)], pa.binary()),
-        "stats": pa.array([None] * rows + [stats], pa.list_(pa.int64())),
+        "n": pa.array([n] * (rows + more), pa.int32()),
+        "part": pa.array([asked["part"][0].as_py()] * (rows + more), pa.int32()),
+        "chunk": pa.array([*asked["chunk"].to_pylist(), *[None] * more], pa.int64()),
+        "keys": pa.array([*[None] * rows, *[m[0] for m in model]], pa.binary()),
+        "counts": pa.array([*[_squeeze(o, 4) for o in own], *[m[1] for m in model]], pa.binary()),
+        "stats": pa.array([*[None] * rows, *[m[2] for m in model]], pa.list_(pa.int64())),
     })
 
 
 def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
     """Answer each chunk with the counts that the other half's model has for its keys of one range."""
-    answers = []
-    if asked.num_rows:
-        n = asked["n"][0].as_py()
-        width = 1 if n == ORDER else len(COUNTS)
-        known, counts = np.zeros(1, "u8"), np.zeros((2, width, 1), "u4")
-        if model.num_rows:
-            known = np.cumsum(_expand(model["keys"][0].as_py(), 6), dtype="u8")
-            counts = _expand(model["counts"][0].as_py(), 4).reshape(2, width, -1)
-        for half, keys in zip(asked["half"].to_pylist(), asked["keys"]):
-            keys = np.cumsum(_expand(keys.as_py(), 6), dtype="u8")
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            hit = np.flatnonzero(known[at] == keys)
-            answer = np.zeros((width, len(keys)), "u4")
-            answer[:, hit] = counts[1 - half][:, at[hit]]
-            answers.append(_squeeze(answer.reshape(-1), 4))
-    return pa.table({"chunk": asked["chunk"], "n": asked["n"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
+    halves, sizes = asked["half"].to_pylist(), asked["n"].to_pylist()
+    keys = [np.cumsum(_expand(x.as_py(), 6), dtype="u8") for x in asked["keys"]]
+    answers = [np.zeros((1 if n == ORDER else len(COUNTS), len(k)), "u4") for n, k in zip(sizes, keys)]
+    for known, counts in zip(model["keys"], model["counts"]) if keys else ():
+        known = np.cumsum(_expand(known.as_py(), 6), dtype="u8")
+        counts = _expand(counts.as_py(), 4).reshape(2, len(answers[0]), -1)
+        for half, wanted, answer in zip(halves, keys, answers):
+            low, high = np.searchsorted(wanted, known[0]), np.searchsorted(wanted, known[-1], "right")
+            at = np.searchsorted(known, wanted[low:high])
+            hit = np.flatnonzero(known[at] == wanted[low:high])
+            answer[:, low + hit] = counts[1 - half][:, at[hit]]
+    found = pa.array([_squeeze(a.reshape(-1), 4) for a in answers], pa.binary())
+    return pa.table({"chunk": asked["chunk"], "n": asked["n"], "part": asked["part"], "counts": found})
 
 
 def _reported(seqs: Sequences, n: int, own: np.ndarray) -> np.ndarray:
     """What the sequences of ``n + 1`` words that a chunk owns add to the counts of those of ``n`` words."""
-    place = np.zeros(len(own), "i8")
-    place[seqs.at[n + 1]] = np.arange(len(seqs.at[n + 1]))
+    place = np.zeros(len(own), "i4")
+    place[seqs.at[n + 1]] = np.arange(len(seqs.at[n + 1]), dtype="i4")
     mine = np.flatnonzero(own)
     count, before = own[mine], seqs.before[n][place[mine]]
     size = len(seqs.keys[n])
@@ -347,7 +365,7 @@ def _learn(documents: DataFrame, folder: str) -> tuple[DataFrame, dict[int, np.n
             chunk = owned["chunk"][0].as_py()
             table = _load(texts, chunk)
             seqs = Sequences(table["text"], n)
-            own = np.concatenate([_expand(x.as_py(), 4) for x in owned.sort_by("part")["counts"]]).astype("i8")
+            own = np.concatenate([_expand(x.as_py(), 4) for x in owned.sort_by("part")["counts"]])
             return pa.Table.from_batches([_blocks(n, chunk, half_of(table["doc_id"][0].as_py()), seqs.keys[n], _reported(seqs, n, own), parts)])
 
         return run
