@@ -6,8 +6,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickstream.llm import attention, text_scores
@@ -131,5 +133,20 @@ def test_probabilities_of_all_words_add_up_to_one_at_most(spark, ranks):
     assert np.power(10, spelling.share[rest]).sum() == pytest.approx(1)
 
 
+def test_words_are_described_once_for_all_texts_of_a_task(spark, ranks, monkeypatch):
+    words = spark.createDataFrame([(bytearray(b"ab"), 50), (bytearray(b"abab"), 7), (bytearray(b"zebra"), 5)], "word binary, n bigint")
+    spelling, asked = text_scores.Spelling(words, {b"ab": 50}, ranks), []
+    describe = spelling.describe
+    monkeypatch.setattr(spelling, "describe", lambda w: asked.extend(w) or describe(w))
+    monkeypatch.setattr(text_scores, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    monkeypatch.setattr(text_scores, "SLICE_CHARS", 10)
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "fold": [1, 2, 3], "text": ["ab zebra ab", "zebra new", "Ab new abab"]})
+    run = lambda: pa.Table.from_batches(text_scores._describe_texts(spelling, 62, 3)([batch, batch])).to_pylist()
+    found = run()
+    assert sorted(asked) == [b"ab", b"abab", b"new", b"zebra"]
+    monkeypatch.setattr(text_scores, "WORDS_HELD", 0)
+    assert run() == found and len(asked) > 8
+
+
 def test_no_documents(spark, ranks):
     assert text_scores.score_texts(spark.createDataFrame([], DOCS), ranks).collect() == []

@@ -17,6 +17,8 @@ import numpy as np
 SPAN = 32
 WIDTH = 16
 WINDOWS = 64
+# To score, classes are chosen for so many batches of windows together.
+CHOSEN = 16
 MEMBERS = 32
 LEARNING_RATE = 0.01
 
@@ -106,10 +108,10 @@ def log_probabilities(model: dict, first: np.ndarray, last: np.ndarray, target:
     """Natural logarithm of the probability of ``target`` at each position of the texts between ``starts`` and ``ends``."""
     at, inside = windows(starts, ends)
     found = np.zeros(len(first))
-    for i in range(0, len(at), WINDOWS):
-        part, valid = at[i : i + WINDOWS], inside[i : i + WINDOWS]
-        run = _forward(model, first, last, part, valid, SPAN)
-        place, hidden = part[:, SPAN:][run["asked"]], run["hidden"]
+    for low in range(0, len(at), WINDOWS * CHOSEN):
+        high = min(low + WINDOWS * CHOSEN, len(at))
+        hidden = np.concatenate([_forward(model, first, last, at[i : min(i + WINDOWS, high)], inside[i : min(i + WINDOWS, high)], SPAN)["hidden"] for i in range(low, high, WINDOWS)])
+        place = at[low:high, SPAN:][inside[low:high, SPAN:]]
         wanted = target[place]
         picked = _choose(hidden, model["group"], wanted // MEMBERS)[1]
         for group, rows in _by_group(wanted, len(model["member"])):

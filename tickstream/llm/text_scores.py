@@ -27,7 +27,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -181,15 +181,16 @@ class Spelling:
         self.step = np.log10((steps + inner / inner.sum()) / (steps.sum(1, keepdims=True) + 1))
         self.spelled_share = np.log10((DISCOUNT * steps[MARK] + 1) / (self.first_counts + 1))
 
-    def describe(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def describe(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
         """Each word's first and last class, and log10 of the probability of the rest of it, given its first class.
 
         For words that are not frequent this is the probability of spelling them.
-        The last array has the logarithm of the count at which they would be as likely by their count alone.
+        Then come the logarithm of the count at which they would be as likely by their count alone,
+        and the counts of frequent words, -1 for others.
         """
         ids, sizes = subword_ids(words, self.ranks_path)
         if not len(ids):
-            return np.empty(0, "i2"), np.empty(0, "i2"), np.empty(0), np.empty(0, "f4")
+            return np.empty(0, "i2"), np.empty(0, "i2"), np.empty(0), np.empty(0, "f4"), np.empty(0, "i8")
         source, target = _steps(ids, sizes, self.classes)
         starts = np.cumsum(sizes + 1) - sizes - 1
         cost = self.step[source, target]
@@ -197,10 +198,10 @@ class Spelling:
         first = target[starts]
         rest = np.add.reduceat(cost, starts) + np.add.reduceat(self.share[ids], np.cumsum(sizes) - sizes) + self.spelled_share[first]
         even = rest + np.log10(self.first_counts[first] + 1)
-        count = np.fromiter((self.frequent.get(w, 0) for w in words), "i8", len(words))
-        known = np.flatnonzero(count)
+        count = np.fromiter((self.frequent.get(w, -1) for w in words), "i8", len(words))
+        known = np.flatnonzero(count > 0)
         rest[known] += _gain(np.log10(count[known] - DISCOUNT) - even[known])
-        return first.astype("i2"), source[starts + sizes].astype("i2"), rest, even.astype("f4")
+        return first.astype("i2"), source[starts + sizes].astype("i2"), rest, even.astype("f4"), count
 
 
 def _gain(odds: np.ndarray) -> np.ndarray:
@@ -211,21 +212,27 @@ def _gain(odds: np.ndarray) -> np.ndarray:
 def _describe_texts(spelling: Spelling, tokens: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
+        # Words are described when they first occur, and kept for the texts that follow.
+        place: defaultdict[bytes, int] = defaultdict()
+        place.default_factory = place.__len__
+        words, described = pa.array([], pa.binary()), spelling.describe([])
         for batch in batches:
             for low, texts in _slices(batch["text"]):
+                if len(place) > WORDS_HELD:
+                    place.clear()
+                    words, described = words[:0], spelling.describe([])
                 split = _words(texts)
-                place: defaultdict[bytes, int] = defaultdict()
-                place.default_factory = place.__len__
                 at = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), "i8")
-                words = list(place)
-                first, last, rest, even = spelling.describe(words)
-                count = np.fromiter((spelling.frequent.get(w, -1) for w in words), "i8", len(words))
+                new = list(islice(place, len(words), None))
+                words = pa.concat_arrays([words, pa.array(new, pa.binary())])
+                described = tuple(map(np.concatenate, zip(described, spelling.describe(new))))
+                first, last, rest, even, count = described
                 base = np.where(count < 0, 0.0, np.log10((np.maximum(count, 0) + PRIOR) / (tokens + PRIOR * (distinct + 1))))
                 ends = np.cumsum([len(w) for w in split])
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends], prepend=0)
                 offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
                 rare = count[at] < 0
-                rare_words = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(even)], ["word", "even"])
+                rare_words = pa.StructArray.from_arrays([words, pa.array(even)], ["word", "even"])
                 rare_offsets = pa.array(np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])], pa.int32())
                 ids = np.arange(number, number + len(split))
                 number += len(split)
